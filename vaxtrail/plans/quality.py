@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtrail.functions.dates import repair_date, shift_months
+from vaxtrail.plans.facts import REPAIRED_REPORTS_CTE
 from vaxtrail.operators.validation import check_not_null, check_primary_key, check_rules, orphan_counts
 from vaxtrail.schema import GENDER_CODES, REFERENCES, SHELF_LIFE_MONTHS, TABLE_ORDER, TABLES
 from vaxtrail.sources.tables import Tables, tables_of
@@ -158,3 +159,51 @@ def _orphan_sql(ref) -> str:
 
 
 ORPHAN_ROWS_SQL = "\nUNION ALL\n".join(_orphan_sql(ref) for ref in REFERENCES)
+
+
+def _missing_sql(table: str) -> str:
+    spec = TABLES[table]
+    parts = []
+    for c in spec.column_names():
+        if c in spec.flag_columns:
+            cond = f"{c} IS NULL OR {c} NOT IN (0, 1)"
+        elif c in spec.date_text_columns:
+            cond = "reportdate IS NULL"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS null_rows FROM repaired"
+            )
+            continue
+        else:
+            cond = f"{c} IS NULL"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+            f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS null_rows FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+REQUIRED_VALUE_VIOLATIONS_SQL = f"WITH {REPAIRED_REPORTS_CTE}\n" + "\nUNION ALL\n".join(
+    _missing_sql(name) for name in TABLE_ORDER
+)
+
+
+def _key_sql(table: str) -> str:
+    spec = TABLES[table]
+    cols = spec.column_names()
+    src = table
+    keyexpr = list(spec.key)
+    if table == "diagnosis":
+        src = "(SELECT patient, symptom, reportdate_raw AS reportdate, reportdate AS repaired FROM repaired)"
+        keyexpr = ["patient", "symptom", "repaired"]
+    key_text = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keyexpr)
+    any_null = " OR ".join(f"{k} IS NULL" for k in keyexpr)
+    row = ", ".join(cols)
+    return (
+        f"SELECT '{table}' AS table_name, {key_text} AS key_text, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(DISTINCT ({row})) AS BIGINT) AS distinct_rows "
+        f"FROM {src} GROUP BY {', '.join(keyexpr)} HAVING count(*) >= 2 OR bool_or({any_null})"
+    )
+
+
+KEY_VIOLATIONS_SQL = f"WITH {REPAIRED_REPORTS_CTE}\n" + "\nUNION ALL\n".join(_key_sql(name) for name in TABLE_ORDER)
