@@ -38,12 +38,14 @@ def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by two or more rows, or with a missing part.
 
     Output: the key columns, rows (holding that value, repeats counted) and
-    distinct_rows (distinct whole rows among them).
+    distinct_rows (distinct whole rows among them).  Whole rows are counted
+    first (combined map-side), then the much smaller distinct rows are
+    grouped by key, instead of a distinct count per key.
     """
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    grouped = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(whole).alias("distinct_rows"),
+    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    grouped = whole.groupBy(*keys).agg(
+        F.sum("__copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
     )
     partial = rows_with_nulls(grouped, keys)
     return grouped.filter((F.col("rows") >= 2) | partial)

@@ -26,9 +26,11 @@ def dose_facts_frame(t: Tables, with_batch_flag: bool = False) -> DataFrame:
 
     Sessions, batches and products are joined to each other before they meet
     the doses, so the large dose table is joined exactly once, on the session
-    key (vaccinationdate, location).  The session side is far smaller than
-    the dose side; adaptive execution broadcasts it when its measured size
-    allows and falls back to a sort-merge join otherwise.
+    key (vaccinationdate, location).  Exact repeats are removed after that
+    join: the session columns depend only on the join key, so the join's
+    hash partitioning already groups equal rows and the de-duplication needs
+    no shuffle of its own.  Adaptive execution broadcasts the session side
+    when its measured size allows and keeps the sort-merge join otherwise.
     """
     batches = t.vaccinebatch.select("batchid", "vaccineid", F.lit(True).alias("__batch_known"))
     products = t.vaccinetype.select(F.col("id").alias("vaccineid"), F.col("doses").alias("doses_required"))
@@ -37,11 +39,11 @@ def dose_facts_frame(t: Tables, with_batch_flag: bool = False) -> DataFrame:
         .join(batches, "batchid", "left")
         .join(products, "vaccineid", "left")
     )
-    facts = distinct_doses(t).join(sessions, ["vaccinationdate", "location"], "left")
+    doses = t.vaccinepatients.select(*DOSE_KEY)
     cols = ["patientssno", "vaccinationdate", "location", "batchid", "vaccineid", "doses_required"]
     if with_batch_flag:
         cols.append(F.coalesce(F.col("__batch_known"), F.lit(False)).alias("batch_known"))
-    return facts.select(*cols)
+    return doses.join(sessions, ["vaccinationdate", "location"], "left").select(*cols).distinct()
 
 
 def dose_facts(spark: SparkSession, source) -> DataFrame:
