@@ -56,6 +56,8 @@ CASES = [
     (logistics.product_mix_by_station, logistics.PRODUCT_MIX_BY_STATION_SQL),
     (logistics.station_daily_running_totals, logistics.STATION_DAILY_RUNNING_TOTALS_SQL),
     (logistics.top_stations_by_doses, logistics.TOP_STATIONS_BY_DOSES_SQL),
+    (logistics.session_staffing, logistics.SESSION_STAFFING_SQL),
+    (logistics.batch_remaining_doses, logistics.BATCH_REMAINING_DOSES_SQL),
     (contacts.patient_contacts, contacts.PATIENT_CONTACTS_SQL),
     (contacts.staff_contacts, contacts.STAFF_CONTACTS_SQL),
     (contacts.contact_counts_by_worker, contacts.CONTACT_COUNTS_BY_WORKER_SQL),

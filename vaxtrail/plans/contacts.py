@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtrail.operators.graph import connected_components, reachable_levels
+from vaxtrail.operators.relational import scalar_value
 from vaxtrail.plans.facts import distinct_doses
 from vaxtrail.sources.tables import Tables, tables_of
 
@@ -21,7 +22,7 @@ def _worker_value(t: Tables, worker: str | None) -> Column:
     """
     if worker is not None:
         return F.lit(worker)
-    return t.staffmembers.select(F.min("ssno")).scalar()
+    return scalar_value(t.staffmembers.select(F.min("ssno").alias("ssno")), "ssno")
 
 
 def _active_sites(t: Tables) -> DataFrame:

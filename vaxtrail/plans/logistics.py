@@ -101,6 +101,70 @@ def unvaccinated_staff_by_station(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def session_staffing(spark: SparkSession, source) -> DataFrame:
+    """For every session, the doctors and nurses rostered at its site on its weekday.
+
+    Sessions without a rostered doctor (``doctors = 0``) are staffing gaps.
+    Counts are distinct known workers; a session with nobody rostered gets
+    zeros.  Output: vaccinationdate, location, doctors, nurses.
+    """
+    t = tables_of(spark, source)
+    sessions = t.vaccinations.select(
+        "vaccinationdate", "location", weekday_name(F.col("vaccinationdate")).alias("weekday")
+    ).distinct()
+    shifts = t.shifts.select(F.col("station").alias("location"), "weekday", F.col("worker").alias("ssno")).distinct()
+    roles = t.staffmembers.select("ssno", "role")
+    # Roster per (site, weekday) first: far fewer rows than sessions x shifts.
+    roster = (
+        shifts.join(roles, "ssno")
+        .groupBy("location", "weekday")
+        .agg(
+            F.count_distinct(F.when(F.col("role") == "doctor", F.col("ssno"))).alias("doctors"),
+            F.count_distinct(F.when(F.col("role") == "nurse", F.col("ssno"))).alias("nurses"),
+        )
+    )
+    out = sessions.join(roster, ["location", "weekday"], "left")
+    return out.select(
+        "vaccinationdate",
+        "location",
+        F.coalesce(F.col("doctors"), F.lit(0)).cast("long").alias("doctors"),
+        F.coalesce(F.col("nurses"), F.lit(0)).cast("long").alias("nurses"),
+    )
+
+
+def batch_remaining_doses(spark: SparkSession, source) -> DataFrame:
+    """Per batch: its size, the doses given at sessions that used it, and what remains.
+
+    Doses are distinct dose records with a patient at a session whose batch
+    is this one.  ``remaining`` may be negative when a batch was over-used.
+    Output: batchid, location, numvaccines, used, remaining, expirationdate.
+    """
+    t = tables_of(spark, source)
+    attendees = (
+        distinct_doses(t)
+        .filter(F.col("patientssno").isNotNull())
+        .groupBy("vaccinationdate", "location")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    used = (
+        t.vaccinations.select("vaccinationdate", "location", "batchid")
+        .join(attendees, ["vaccinationdate", "location"])
+        .groupBy("batchid")
+        .agg(F.sum("n").alias("used"))
+    )
+    batches = t.vaccinebatch.select("batchid", "location", "numvaccines", "expirationdate")
+    out = batches.join(used, "batchid", "left")
+    used_col = F.coalesce(F.col("used"), F.lit(0)).cast("long")
+    return out.select(
+        "batchid",
+        "location",
+        F.col("numvaccines").cast("int"),
+        used_col.alias("used"),
+        (F.col("numvaccines") - used_col).cast("long").alias("remaining"),
+        "expirationdate",
+    )
+
+
 # ---------------------------------------------------------------- batch movements
 
 
@@ -489,6 +553,30 @@ SELECT location, vaccinationdate, CAST(doses AS BIGINT) AS doses, CAST(patients
 FROM daily
 """
 
+SESSION_STAFFING_SQL = """
+WITH s AS (SELECT DISTINCT vaccinationdate, location FROM vaccinations),
+r AS (SELECT DISTINCT sh.station, sh.weekday, st.ssno, st.role
+      FROM shifts sh JOIN staffmembers st ON st.ssno = sh.worker)
+SELECT s.vaccinationdate, s.location,
+  CAST(count(DISTINCT r.ssno) FILTER (WHERE r.role = 'doctor') AS BIGINT) AS doctors,
+  CAST(count(DISTINCT r.ssno) FILTER (WHERE r.role = 'nurse') AS BIGINT) AS nurses
+FROM s LEFT JOIN r ON r.station = s.location AND r.weekday = dayname(s.vaccinationdate)
+GROUP BY s.vaccinationdate, s.location
+"""
+
+BATCH_REMAINING_DOSES_SQL = """
+WITH a AS (
+  SELECT vaccinationdate, location, count(*) AS n
+  FROM (SELECT DISTINCT * FROM vaccinepatients WHERE patientssno IS NOT NULL) GROUP BY ALL
+),
+u AS (SELECT v.batchid, sum(a.n) AS used FROM vaccinations v
+      JOIN a ON a.vaccinationdate = v.vaccinationdate AND a.location = v.location GROUP BY v.batchid)
+SELECT b.batchid, b.location, CAST(b.numvaccines AS INTEGER) AS numvaccines,
+       CAST(coalesce(u.used, 0) AS BIGINT) AS used,
+       CAST(b.numvaccines - coalesce(u.used, 0) AS BIGINT) AS remaining, b.expirationdate
+FROM vaccinebatch b LEFT JOIN u ON u.batchid = b.batchid
+"""
+
 TOP_STATIONS_BY_DOSES_SQL = """
 WITH c AS (SELECT location, count(*) AS doses FROM (SELECT DISTINCT * FROM vaccinepatients) GROUP BY location)
 SELECT CAST(row_number() OVER (ORDER BY doses DESC, location COLLATE "C") AS INTEGER) AS rank, location,

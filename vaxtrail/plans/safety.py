@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxtrail.functions.labels import case_indicator, decimal_ratio, frequency_label
+from vaxtrail.operators.relational import on_or_after_join
 from vaxtrail.operators.stats import group_histogram, pairwise_proportion_tests
 from vaxtrail.operators.topk import top_k_per_group
 from vaxtrail.plans.facts import (
@@ -337,7 +336,7 @@ def single_dose_cohort(t: Tables) -> DataFrame:
         "ssno", "date1", "vaccinetype1"
     )
     reports = _dated_reports(t).select("patient", "reportdate")
-    later = cohort.join(reports, (cohort["ssno"] == reports["patient"]) & (reports["reportdate"] >= cohort["date1"]), "left")
+    later = on_or_after_join(cohort, reports, "ssno", "patient", "date1", "reportdate", how="left")
     return later.groupBy("ssno", "date1", "vaccinetype1").agg(F.count("patient").alias("count_"))
 
 
