@@ -57,7 +57,9 @@ def _reason(cond: Column, text: str) -> Column:
 def judge_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Distinct typed rows with a ``__reasons`` array (empty when the row loads)."""
     spec = TABLES[table]
-    rows = typed(table, raw.distinct()).distinct()
+    # Exact repeats of raw rows collapse; distinct raw rows stay distinct
+    # even when typing makes them equal (two invalid flags both become null).
+    rows = typed(table, raw.distinct())
     cols = spec.column_names()
     reasons = []
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
@@ -102,7 +104,11 @@ def load_vaccine_tables(spark: SparkSession, source, target: str | None = None)
         if table in EXEMPT_TABLES:
             typed(table, t[table]).write.mode("overwrite").parquet(path)
         else:
-            judged = judge_table(table, t[table], loaded)
+            # The judgement (joins to parents and key counts) runs once; clean
+            # rows and rejects are then split from its written result.
+            judged_path = os.path.join(run_dir, "_judged", table)
+            judge_table(table, t[table], loaded).write.mode("overwrite").parquet(judged_path)
+            judged = spark.read.parquet(judged_path)
             judged.filter(F.size("__reasons") == 0).drop("__reasons").write.mode("overwrite").parquet(path)
             rejected = judged.filter(F.size("__reasons") > 0).select(
                 F.lit(table).alias("table_name"),
