@@ -28,3 +28,15 @@ def test_sinks_round_trip(spark):
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "x"), (2, "y")]
     out = overwrite_table(spark.createDataFrame([(3, "z")], "a int, b string"), path)
     assert [tuple(r) for r in out.collect()] == [(3, "z")]
+
+
+def test_cli_lists_and_runs_analyses(spark, sf0001, capsys):
+    import tempfile as _tf
+
+    from vaxtrail import cli
+
+    names = cli.analyses()
+    assert {"symptom_frequency", "load_vaccine_tables", "stream_dose_dedup", "scan_workbook_sheets"} <= set(names)
+    out = _tf.mkdtemp(prefix="vaxtrail-cli-") + "/r"
+    cli.main(["staff_on_duty", sf0001, "--param", "d=2021-05-10", "--out", out])
+    assert spark.read.parquet(out).columns == ["ssno", "name", "phone", "role", "vaccinationstatus"]

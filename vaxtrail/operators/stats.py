@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxtrail.functions.stats import normal_two_sided_p
@@ -97,16 +97,21 @@ def pairwise_proportion_tests(df: DataFrame, group: str, outcome: str, alpha: fl
     The groups are first reduced to one (n, successes) row each, so the pair
     join works on aggregates whose number is the number of groups.
     """
-    summary = proportion_summary(df, group, outcome)
-    left = summary.select(F.col(group).alias("group_a"), F.col("n").alias("n_a"), F.col("successes").alias("x_a"))
+    # The group count rides on the per-group rows (one per group), so the
+    # input is aggregated once and both sides of the pair join reuse it.
+    summary = proportion_summary(df, group, outcome).withColumn(
+        "__groups", F.count(F.lit(1)).over(Window.partitionBy())
+    )
+    left = summary.select(
+        F.col(group).alias("group_a"), F.col("n").alias("n_a"), F.col("successes").alias("x_a"), "__groups"
+    )
     right = summary.select(F.col(group).alias("group_b"), F.col("n").alias("n_b"), F.col("successes").alias("x_b"))
     # The pair join runs over one aggregated row per group: its output, the
     # pairs of groups, is what the test is about.
     pairs = left.join(right, F.col("group_a") > F.col("group_b"), "inner")
     cols = z_test_columns(F.col("n_a"), F.col("x_a"), F.col("n_b"), F.col("x_b"))
-    tested = pairs.select("group_a", "group_b", "n_a", "n_b", *[v.alias(k) for k, v in cols.items()])
-    groups = summary.select(F.count(F.lit(1))).scalar()
-    n_pairs = groups * (groups - 1) / 2
+    tested = pairs.select("group_a", "group_b", "n_a", "n_b", "__groups", *[v.alias(k) for k, v in cols.items()])
+    n_pairs = F.col("__groups") * (F.col("__groups") - 1) / 2
     return tested.withColumn(
         "significant", F.when(F.col("p_value").isNotNull(), F.col("p_value") < F.lit(alpha) / n_pairs)
     ).select(
