@@ -24,13 +24,13 @@ def distinct_doses(t: Tables) -> DataFrame:
 def dose_facts_frame(t: Tables, with_batch_flag: bool = False) -> DataFrame:
     """Every distinct dose with its session's batch, product and course length.
 
-    Sessions, batches and products are joined to each other before they meet
-    the doses, so the large dose table is joined exactly once, on the session
-    key (vaccinationdate, location).  Exact repeats are removed after that
-    join: the session columns depend only on the join key, so the join's
-    hash partitioning already groups equal rows and the de-duplication needs
-    no shuffle of its own.  Adaptive execution broadcasts the session side
-    when its measured size allows and keeps the sort-merge join otherwise.
+    Doses are de-duplicated first: the distinct is combined map-side and its
+    shuffle is spread by person as well as session, so even a session holding
+    a large share of all doses is split across tasks.  Sessions, batches and
+    products are joined to each other before they meet the doses, so the
+    dose table is joined once, on the session key (vaccinationdate,
+    location); adaptive execution broadcasts the session side when its
+    measured size allows, or splits a hot session key in the sort-merge join.
     """
     batches = t.vaccinebatch.select("batchid", "vaccineid", F.lit(True).alias("__batch_known"))
     products = t.vaccinetype.select(F.col("id").alias("vaccineid"), F.col("doses").alias("doses_required"))
@@ -39,11 +39,11 @@ def dose_facts_frame(t: Tables, with_batch_flag: bool = False) -> DataFrame:
         .join(batches, "batchid", "left")
         .join(products, "vaccineid", "left")
     )
-    doses = t.vaccinepatients.select(*DOSE_KEY)
+    facts = distinct_doses(t).join(sessions, ["vaccinationdate", "location"], "left")
     cols = ["patientssno", "vaccinationdate", "location", "batchid", "vaccineid", "doses_required"]
     if with_batch_flag:
         cols.append(F.coalesce(F.col("__batch_known"), F.lit(False)).alias("batch_known"))
-    return doses.join(sessions, ["vaccinationdate", "location"], "left").select(*cols).distinct()
+    return facts.select(*cols)
 
 
 def dose_facts(spark: SparkSession, source) -> DataFrame:

@@ -277,30 +277,33 @@ def symptom_onset_days(spark: SparkSession, source) -> DataFrame:
     Each distinct report with a repaired date is matched to its person's most
     recent dose on or before it (same-day doses: the smallest site).  This
     is an as-of join written as one ordered window per person over the union
-    of doses and reports, so its cost is linear in both tables.
+    of doses and reports.  Both sides are first reduced to one row per
+    (person, day) -- the day's first dose by site, and the day's report
+    count -- so a window partition is bounded by the number of days even for
+    a person holding a large share of all records.
     """
     t = tables_of(spark, source)
     doses = dose_facts_frame(t).filter(F.col("patientssno").isNotNull())
     reports = repaired_reports(Tables.from_frames(spark, {"diagnosis": t.diagnosis.distinct()}))
     reports = reports.filter(F.col("reportdate").isNotNull() & F.col("patient").isNotNull())
-    dose_rows = doses.select(
-        F.col("patientssno").alias("person"),
-        F.col("vaccinationdate").alias("day"),
-        F.lit(0).alias("__kind"),
-        "location",
-        F.struct(F.col("vaccinationdate").alias("dose_day"), "vaccineid").alias("dose"),
+    dose_days = doses.groupBy(F.col("patientssno").alias("person"), F.col("vaccinationdate").alias("day")).agg(
+        F.min(F.struct("location", "vaccineid")).alias("__first")
     )
-    report_rows = reports.select(
-        F.col("patient").alias("person"),
-        F.col("reportdate").alias("day"),
-        F.lit(1).alias("__kind"),
-        F.lit(None).cast("string").alias("location"),
+    report_days = reports.groupBy(F.col("patient").alias("person"), F.col("reportdate").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    dose_rows = dose_days.select(
+        "person", "day", F.lit(0).alias("__kind"), F.lit(None).cast("long").alias("n"),
+        F.struct(F.col("day").alias("dose_day"), F.col("__first.vaccineid").alias("vaccineid")).alias("dose"),
+    )
+    report_rows = report_days.select(
+        "person", "day", F.lit(1).alias("__kind"), "n",
         F.lit(None).cast("struct<dose_day:date,vaccineid:string>").alias("dose"),
     )
-    # Same-day doses are ordered by site descending so the last one seen is the smallest site.
+    # A dose on the report's own day sorts before the report.
     w = (
         Window.partitionBy("person")
-        .orderBy(F.asc("day"), F.asc("__kind"), F.desc("location"))
+        .orderBy(F.asc("day"), F.asc("__kind"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matched = (
@@ -310,10 +313,10 @@ def symptom_onset_days(spark: SparkSession, source) -> DataFrame:
     )
     gap = F.datediff("day", "latest.dose_day")
     return matched.groupBy(F.col("latest.vaccineid").alias("vaccineid")).agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.avg(gap).cast("double").alias("mean_days"),
+        F.sum("n").cast("long").alias("reports"),
+        (F.sum(F.col("n") * gap) / F.sum("n")).cast("double").alias("mean_days"),
         F.max(gap).cast("int").alias("max_days"),
-        F.count_if(gap == 0).cast("long").alias("same_day"),
+        F.sum(F.when(gap == 0, F.col("n")).otherwise(0)).cast("long").alias("same_day"),
     )
 
 
