@@ -61,6 +61,10 @@ CASES = [
     (contacts.patient_contacts, contacts.PATIENT_CONTACTS_SQL),
     (contacts.staff_contacts, contacts.STAFF_CONTACTS_SQL),
     (contacts.contact_counts_by_worker, contacts.CONTACT_COUNTS_BY_WORKER_SQL),
+    (contacts.contact_exposure_closure, contacts.CONTACT_EXPOSURE_CLOSURE_SQL),
+    (contacts.staff_contact_components, contacts.STAFF_CONTACT_COMPONENTS_SQL),
+    (coverage.coverage_by_age_text, coverage.COVERAGE_BY_AGE_TEXT_SQL),
+    (safety.symptom_frequency_matrix, safety.SYMPTOM_FREQUENCY_MATRIX_SQL),
     (quality.orphan_rows, quality.ORPHAN_ROWS_SQL),
     (quality.rule_violations, quality.RULE_VIOLATIONS_SQL),
     (quality.required_value_violations, quality.REQUIRED_VALUE_VIOLATIONS_SQL),

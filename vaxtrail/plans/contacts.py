@@ -186,3 +186,44 @@ WITH c AS (
 SELECT s.ssno, s.hospital, CAST(coalesce(c.n, 0) AS BIGINT) AS contacts
 FROM staffmembers s LEFT JOIN c ON c.location = s.hospital
 """
+
+_CONTACT_EDGES_SQL = """
+edges AS (
+  SELECT DISTINCT a.ssno AS src, st.ssno AS dst
+  FROM staffmembers a
+  JOIN shifts mine ON mine.worker = a.ssno
+  JOIN shifts other ON other.station = a.hospital AND other.weekday = mine.weekday
+  JOIN staffmembers st ON st.ssno = other.worker
+  WHERE st.ssno <> a.ssno AND EXISTS (SELECT 1 FROM vaccinations v WHERE v.location = a.hospital)
+)"""
+
+CONTACT_EXPOSURE_CLOSURE_SQL = f"""
+WITH RECURSIVE w AS (SELECT {_DEFAULT_WORKER_SQL} AS ssno),
+{_CONTACT_EDGES_SQL},
+reach(ssno, level) AS (
+  SELECT ssno, 0 FROM w
+  UNION
+  SELECT e.dst, r.level + 1 FROM reach r JOIN edges e ON e.src = r.ssno
+  WHERE r.level < (SELECT count(*) FROM staffmembers)
+)
+SELECT DISTINCT r.ssno, s.name, CAST(min(r.level) AS INTEGER) AS level
+FROM reach r JOIN staffmembers s ON s.ssno = r.ssno
+WHERE r.ssno <> (SELECT ssno FROM w)
+GROUP BY r.ssno, s.name
+"""
+
+STAFF_CONTACT_COMPONENTS_SQL = """
+WITH RECURSIVE ks AS (
+  SELECT DISTINCT station, weekday, worker FROM shifts
+  WHERE worker IN (SELECT ssno FROM staffmembers) AND station IN (SELECT location FROM vaccinations)
+),
+links AS (SELECT DISTINCT a.worker AS x, b.worker AS y FROM ks a JOIN ks b ON a.station = b.station AND a.weekday = b.weekday),
+reach(start, node) AS (
+  SELECT ssno, ssno FROM staffmembers WHERE ssno IS NOT NULL
+  UNION
+  SELECT r.start, l.y FROM reach r JOIN links l ON l.x = r.node
+),
+comp AS (SELECT start AS ssno, min(node) AS component FROM reach GROUP BY start),
+sized AS (SELECT ssno, component, count(*) OVER (PARTITION BY component) AS size FROM comp)
+SELECT s.ssno, z.component, CAST(z.size AS BIGINT) AS size FROM staffmembers s LEFT JOIN sized z ON z.ssno = s.ssno
+"""

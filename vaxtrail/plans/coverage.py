@@ -242,6 +242,20 @@ SELECT s.vaccinationstatus,
 FROM statuses s
 """
 
+def _percent_text(x: str) -> str:
+    cents = f"CAST(round_even({x} * 100, 0) AS BIGINT)"
+    return (
+        f"(CAST({cents} // 100 AS VARCHAR) || '.' || CASE WHEN {cents} % 100 = 0 THEN '0' "
+        f"WHEN {cents} % 10 = 0 THEN CAST(({cents} % 100) // 10 AS VARCHAR) "
+        f"ELSE lpad(CAST({cents} % 100 AS VARCHAR), 2, '0') END || '%')"
+    )
+
+
+COVERAGE_BY_AGE_TEXT_SQL = f"""
+WITH pct AS ({COVERAGE_BY_AGE_SQL})
+SELECT vaccinationstatus, {", ".join(f"{_percent_text(c)} AS {c}" for c in AGE_COLUMNS)} FROM pct
+"""
+
 COVERAGE_OF_POPULATION_SQL = f"""
 WITH {_DOSE_COUNTS_CTE},
 b AS (SELECT * FROM pdc WHERE agegroup IS NOT NULL),

@@ -419,6 +419,20 @@ FROM counts c JOIN per_product p ON p.vaccineid = c.vaccineid
 ORDER BY id, count DESC, symptom
 """
 
+# Columns of the label matrix: the product ids of the programme's product table.
+MATRIX_PRODUCTS = ["V01", "V02", "V03", "V04", "V05"]
+
+_LABEL = (
+    "CASE WHEN frequency >= 0.10 THEN 'very common' WHEN frequency >= 0.05 THEN 'common' "
+    "WHEN frequency > 0 THEN 'rare' ELSE '-' END"
+)
+
+SYMPTOM_FREQUENCY_MATRIX_SQL = f"""
+WITH f AS ({SYMPTOM_FREQUENCY_SQL.replace("ORDER BY id, count DESC, symptom", "")})
+SELECT symptom, {", ".join(f"coalesce(max({_LABEL}) FILTER (WHERE id = '{p}'), '-') AS {p}" for p in MATRIX_PRODUCTS)}
+FROM f GROUP BY symptom
+"""
+
 CRITICAL_PATIENTS_SQL = f"""
 WITH {REPAIRED_REPORTS_CTE}
 SELECT patient FROM repaired
