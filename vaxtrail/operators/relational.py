@@ -68,3 +68,17 @@ def join_group_total(df: DataFrame, totals_of: DataFrame, keys: Sequence[str], n
 def scalar_value(df: DataFrame, column: str) -> Column:
     """An uncorrelated one-value subquery usable inside expressions (stays in the plan)."""
     return df.select(column).scalar()
+
+
+def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:
+    """Frequency of each non-null value of ``col``, largest first (ties by value).
+
+    A grouped count, combined map-side; only one row per value and partition
+    is shuffled.
+    """
+    return (
+        df.filter(F.col(col).isNotNull())
+        .groupBy(col)
+        .agg(F.count(F.lit(1)).alias(name))
+        .orderBy(F.desc(name), F.asc(col))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxtrail.functions.labels import case_indicator, decimal_ratio, frequency_label
-from vaxtrail.operators.relational import on_or_after_join
+from vaxtrail.operators.relational import join_group_total, on_or_after_join, value_counts
 from vaxtrail.operators.stats import group_histogram, pairwise_proportion_tests
 from vaxtrail.operators.topk import top_k_per_group
 from vaxtrail.plans.facts import (
@@ -114,8 +114,9 @@ def symptom_report_counts(spark: SparkSession, source) -> DataFrame:
 # ---------------------------------------------------------------- symptom frequency
 
 
-def _frequency_output(counts: DataFrame, doses: DataFrame) -> DataFrame:
-    out = counts.join(doses, "vaccineid").select(
+def _frequency_output(counts: DataFrame) -> DataFrame:
+    """Round count / doses (both columns of ``counts``) half away from zero; order by product."""
+    out = counts.select(
         F.col("vaccineid").alias("id"),
         "symptom",
         F.col("count").cast("long").alias("count"),
@@ -126,7 +127,6 @@ def _frequency_output(counts: DataFrame, doses: DataFrame) -> DataFrame:
 
 def symptom_frequency_frame(t: Tables) -> DataFrame:
     doses = batched_doses(t).join(t.vaccinetype.select(F.col("id").alias("vaccineid")), "vaccineid", "left_semi")
-    per_product = doses.groupBy("vaccineid").agg(F.count(F.lit(1)).alias("doses"))
     # Both sides are first reduced to counts per (person, product or symptom,
     # day): partial aggregation shrinks a hot person on the map side, and the
     # pairs below are then bounded by the number of days, not of records.
@@ -143,7 +143,8 @@ def symptom_frequency_frame(t: Tables) -> DataFrame:
         & (report_days["reportdate"] >= dose_days["vaccinationdate"]),
     )
     counts = pairs.groupBy("vaccineid", "symptom").agg(F.sum(F.col("nd") * F.col("nr")).alias("count"))
-    return _frequency_output(counts, per_product)
+    # Each product's dose count is attached as the denominator.
+    return _frequency_output(join_group_total(counts, doses, ["vaccineid"], "doses"))
 
 
 def symptom_frequency(spark: SparkSession, source) -> DataFrame:
@@ -236,7 +237,7 @@ def symptom_frequency_site_mode_frame(t: Tables) -> DataFrame:
         .groupBy("vaccineid", "symptom")
         .agg(F.sum("later").alias("count"))
     )
-    return _frequency_output(counts, per_product)
+    return _frequency_output(counts.join(per_product, "vaccineid"))
 
 
 def symptom_frequency_site_mode(spark: SparkSession, source) -> DataFrame:
@@ -352,12 +353,7 @@ def single_dose_symptom_counts(spark: SparkSession, source) -> DataFrame:
 
 def single_dose_cohort_sizes(spark: SparkSession, source) -> DataFrame:
     """Single-dose people per product of their dose, largest first."""
-    cohort = single_dose_cohort(tables_of(spark, source)).filter(F.col("vaccinetype1").isNotNull())
-    return (
-        cohort.groupBy("vaccinetype1")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.desc("count"), F.asc("vaccinetype1"))
-    )
+    return value_counts(single_dose_cohort(tables_of(spark, source)), "vaccinetype1")
 
 
 def symptom_count_histogram(spark: SparkSession, source) -> DataFrame:
