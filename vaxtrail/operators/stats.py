@@ -81,12 +81,19 @@ def z_test_columns(n_a, x_a, n_b, x_b) -> dict:
 
 
 def two_proportion_test(df: DataFrame, group: str, outcome: str, a: str, b: str) -> DataFrame:
-    """Test whether the share of outcome 1 differs between groups ``a`` and ``b``."""
+    """Test whether the share of outcome 1 differs between groups ``a`` and ``b``.
+
+    Both groups are summarised in one conditional aggregation (one row out),
+    so no join is needed.  No row when either group is empty.
+    """
     summary = proportion_summary(df.filter(F.col(group).isin(a, b)), group, outcome)
-    sa = summary.filter(F.col(group) == a).select(F.col("n").alias("n_a"), F.col("successes").alias("x_a"))
-    sb = summary.filter(F.col(group) == b).select(F.col("n").alias("n_b"), F.col("successes").alias("x_b"))
-    # Both sides hold at most one row (one group each).
-    pair = sa.join(sb, how="inner")
+    g = F.col(group)
+    pair = summary.agg(
+        F.max(F.when(g == a, F.col("n"))).alias("n_a"),
+        F.max(F.when(g == a, F.col("successes"))).alias("x_a"),
+        F.max(F.when(g == b, F.col("n"))).alias("n_b"),
+        F.max(F.when(g == b, F.col("successes"))).alias("x_b"),
+    ).filter(F.col("n_a").isNotNull() & F.col("n_b").isNotNull())
     cols = z_test_columns(F.col("n_a"), F.col("x_a"), F.col("n_b"), F.col("x_b"))
     return pair.select(F.lit(a).alias("group_a"), F.lit(b).alias("group_b"), "n_a", "n_b", *[v.alias(k) for k, v in cols.items()])
 
