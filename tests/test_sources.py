@@ -40,3 +40,13 @@ def test_cli_lists_and_runs_analyses(spark, sf0001, capsys):
     out = _tf.mkdtemp(prefix="vaxtrail-cli-") + "/r"
     cli.main(["staff_on_duty", sf0001, "--param", "d=2021-05-10", "--out", out])
     assert spark.read.parquet(out).columns == ["ssno", "name", "phone", "role", "vaccinationstatus"]
+
+
+def test_cluster_settings_scale_with_input():
+    from vaxtrail.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, cores=8)
+    big = cluster_settings(100 * 1024**4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.enabled"] == "true"

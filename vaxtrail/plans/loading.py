@@ -33,6 +33,22 @@ from vaxtrail.sources.tables import tables_of
 
 # Tables whose rows are all loaded as they are; violations are only reported.
 EXEMPT_TABLES = {"diagnosis"}
+# Large event tables are written range-partitioned and sorted by their date,
+# so each file covers a date range and Parquet min/max statistics let later
+# date filters skip whole files and row groups.
+CLUSTER_BY_DATE = {
+    "vaccinepatients": "vaccinationdate",
+    "vaccinations": "vaccinationdate",
+    "transportationlog": "arrivaldate",
+    "diagnosis": "reportdate",
+}
+
+
+def _clustered(table: str, df: DataFrame) -> DataFrame:
+    col = CLUSTER_BY_DATE.get(table)
+    if col is None:
+        return df
+    return df.repartitionByRange(F.col(col)).sortWithinPartitions(col)
 MARKER = "_published"
 
 
@@ -102,14 +118,15 @@ def load_vaccine_tables(spark: SparkSession, source, target: str | None = None)
     for table in TABLE_ORDER:
         path = os.path.join(run_dir, table)
         if table in EXEMPT_TABLES:
-            typed(table, t[table]).write.mode("overwrite").parquet(path)
+            _clustered(table, typed(table, t[table])).write.mode("overwrite").parquet(path)
         else:
             # The judgement (joins to parents and key counts) runs once; clean
             # rows and rejects are then split from its written result.
             judged_path = os.path.join(run_dir, "_judged", table)
             judge_table(table, t[table], loaded).write.mode("overwrite").parquet(judged_path)
             judged = spark.read.parquet(judged_path)
-            judged.filter(F.size("__reasons") == 0).drop("__reasons").write.mode("overwrite").parquet(path)
+            clean = judged.filter(F.size("__reasons") == 0).drop("__reasons")
+            _clustered(table, clean).write.mode("overwrite").parquet(path)
             rejected = judged.filter(F.size("__reasons") > 0).select(
                 F.lit(table).alias("table_name"),
                 F.to_json(F.struct(*TABLES[table].column_names())).alias("row"),

@@ -20,6 +20,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Suggested settings for a cluster job over ``input_bytes`` of Parquet on ``cores`` cores.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input (at least two per core) and adaptive execution coalesces them to
+    the advisory size at run time, so every task holds a slice that fits in
+    executor memory.  Scan splits use the same size.  Skewed join partitions
+    are split once they exceed five times the median and the target size.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+    }
+
+
 def build_session(
     master: str = "local[*]",
     shuffle_partitions: int = 8,
