@@ -40,7 +40,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
             .checkpoint(eager=True)
         )
         changed = updated.filter(F.col("new_label") < F.col("label")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label")).checkpoint(eager=True)
+        labels = updated.select("node", F.col("new_label").alias("label"))
         if changed == 0:
             break
     else:
@@ -69,18 +69,20 @@ def reachable_levels(
         seen = seen.unionByName(exclude.select("id")).distinct()
     seen = seen.checkpoint(eager=True)
     frontier = start.select("id").distinct()
-    found = None
+    levels: list[DataFrame] = []
     for level in range(1, max_levels + 1):
         reached = step(frontier).select("id").distinct().join(seen, "id", "left_anti").checkpoint(eager=True)
         if reached.limit(1).count() == 0:
             break
-        tagged = reached.withColumn("level", F.lit(level))
-        found = tagged if found is None else found.unionByName(tagged)
-        found = found.checkpoint(eager=True)
+        # Each level is checkpointed on its own; their union has a short lineage.
+        levels.append(reached.withColumn("level", F.lit(level)))
         seen = seen.unionByName(reached).checkpoint(eager=True)
         frontier = reached
     else:
         raise RuntimeError(f"search did not end within {max_levels} levels")
-    if found is None:
+    if not levels:
         return start.select("id", F.lit(1).cast("int").alias("level")).limit(0)
+    found = levels[0]
+    for part in levels[1:]:
+        found = found.unionByName(part)
     return found.select("id", F.col("level").cast("int"))

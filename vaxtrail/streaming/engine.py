@@ -28,7 +28,8 @@ from vaxtrail.session import scratch_path
 
 def stream_paths(spark: SparkSession, name: str, source: str) -> dict[str, str]:
     """Stable folders of one streaming job over one source: progress, rows, results."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12] if "://" not in source else hashlib.sha1(source.encode()).hexdigest()[:12]
+    key = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     base = scratch_path(spark, "streams", name, tag)
     return {
         "base": base,
