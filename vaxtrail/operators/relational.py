@@ -59,9 +59,16 @@ def filter_group_size(df: DataFrame, keys: Sequence[str], min_rows: int) -> Data
     return df.join(big, list(keys), "left_semi")
 
 
-def join_group_total(df: DataFrame, totals_of: DataFrame, keys: Sequence[str], name: str = "total") -> DataFrame:
-    """Attach the row count of each key group of ``totals_of`` as a denominator column."""
-    totals = totals_of.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+def join_group_total(
+    df: DataFrame, totals_of: DataFrame, keys: Sequence[str], name: str = "total", weight: str | None = None
+) -> DataFrame:
+    """Attach each key group's total in ``totals_of`` as a denominator column.
+
+    The total is the group's row count, or the sum of ``weight`` when
+    ``totals_of`` is already aggregated (rows carrying counts).
+    """
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    totals = totals_of.groupBy(*keys).agg(measure.alias(name))
     return df.join(totals, list(keys), "left")
 
 

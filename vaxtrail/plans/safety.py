@@ -143,8 +143,8 @@ def symptom_frequency_frame(t: Tables) -> DataFrame:
         & (report_days["reportdate"] >= dose_days["vaccinationdate"]),
     )
     counts = pairs.groupBy("vaccineid", "symptom").agg(F.sum(F.col("nd") * F.col("nr")).alias("count"))
-    # Each product's dose count is attached as the denominator.
-    return _frequency_output(join_group_total(counts, doses, ["vaccineid"], "doses"))
+    # Each product's dose count, summed from the per-day counts, is the denominator.
+    return _frequency_output(join_group_total(counts, dose_days, ["vaccineid"], "doses", weight="nd"))
 
 
 def symptom_frequency(spark: SparkSession, source) -> DataFrame:
