@@ -199,3 +199,18 @@ def test_row_ordinal_does_not_depend_on_layout(spark):
     t._frames["patients"] = df.selectExpr("ssno", "ssno AS name", "CAST(NULL AS DATE) AS dateofbirth", "'F' AS gender")
     rows = sorted((r["ssno"], r["index"]) for r in coverage.row_ordinal_index(spark, t).collect())
     assert rows == [(k, i) for i, k in enumerate(sorted("qwertyuiopasdfghjklzxcvbnm"))]
+
+
+def test_first_n_events_orders_by_date_then_site(spark):
+    from vaxtrail.operators.windows import first_n_events
+
+    ev = spark.createDataFrame(
+        [("A", d("2021-05-02"), "b", "V2"), ("A", d("2021-05-01"), "z", "V1"), ("A", d("2021-05-02"), "a", "V3"),
+         ("B", d("2021-05-09"), "x", None)],
+        "k string, day date, site string, product string",
+    )
+    rows = {r["k"]: r for r in first_n_events(ev, "k", ["day", "site"], ["product"], n=3).collect()}
+    assert [rows["A"][f"e{i}"]["product"] for i in (1, 2, 3)] == ["V1", "V3", "V2"]
+    assert rows["B"]["count"] == 1 and rows["B"]["e2"] is None and rows["B"]["e3"] is None
+    with pytest.raises(Exception):
+        first_n_events(ev, "k", ["day", "site"], ["product"], n=2).collect()

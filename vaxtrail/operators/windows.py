@@ -18,43 +18,59 @@ def running_sum(df: DataFrame, order: str, col: str, partition: Sequence[str] =
     return df.withColumn(name, F.sum(col).over(w))
 
 
-def first_two_events(
+def first_n_events(
     events: DataFrame,
     key: str,
     order: Sequence[str],
     payload: Sequence[str],
+    n: int = 2,
     overflow: str = "error",
 ) -> DataFrame:
-    """The first and second event of each key as one row of numbered columns.
+    """The first ``n`` events of each key as one row of numbered struct columns.
 
     ``events`` must hold distinct rows whose ``order`` columns give a strict
-    order within a key.  Output: ``key``, ``n`` (events of the key), ``first``
-    and ``second`` structs of ``order + payload`` (null when absent).
+    order within a key.  Output: ``key``, ``count`` (events of the key) and
+    ``e1`` .. ``en``, structs of ``order + payload`` (null when absent).
 
-    Both picks are grouped minima of structs, i.e. partial aggregates, so a
+    Each pick is a grouped minimum of structs, i.e. a partial aggregate, so a
     key holding many events is reduced on the map side instead of being
-    sorted whole in one window task.  With ``overflow="error"`` the job fails
-    when a key has a third event; with ``"ignore"`` later events are dropped.
+    sorted whole in one window task; pick k+1 takes the minimum of the
+    events after pick k.  With ``overflow="error"`` the job fails when a key
+    has more than ``n`` events; with ``"ignore"`` later events are dropped.
     """
     if overflow not in ("error", "ignore"):
         raise ValueError("overflow must be 'error' or 'ignore'")
     fields = list(order) + [c for c in payload if c not in order]
     ev = events.select(key, F.struct(*fields).alias("__e"))
-    first = ev.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("__e").alias("first"))
+    out = ev.groupBy(key).agg(F.count(F.lit(1)).alias("count"), F.min("__e").alias("e1"))
     if overflow == "error":
-        first = first.filter(
-            F.when(F.col("n") > 2, F.raise_error(F.concat(F.lit("more than two events for key "), F.col(key).cast("string"))))
-            .otherwise(F.lit(True))
-        )
-    order_first = F.struct(*[F.col(f"first.{c}") for c in order])
+        too_many = F.raise_error(F.concat(F.lit(f"more than {n} events for key "), F.col(key).cast("string")))
+        out = out.filter(F.when(F.col("count") > n, too_many).otherwise(F.lit(True)))
     order_ev = F.struct(*[F.col(f"__e.{c}") for c in order])
-    later = (
-        ev.join(first.select(key, "first"), key, "inner")
-        .filter(order_ev > order_first)
-        .groupBy(key)
-        .agg(F.min("__e").alias("second"))
-    )
-    return first.join(later, key, "left")
+    for k in range(2, n + 1):
+        prev = out.filter(F.col(f"e{k - 1}").isNotNull()).select(
+            key, F.struct(*[F.col(f"e{k - 1}.{c}") for c in order]).alias("__prev")
+        )
+        nxt = (
+            ev.join(prev, key, "inner")
+            .filter(order_ev > F.col("__prev"))
+            .groupBy(key)
+            .agg(F.min("__e").alias(f"e{k}"))
+        )
+        out = out.join(nxt, key, "left")
+    return out
+
+
+def first_two_events(
+    events: DataFrame,
+    key: str,
+    order: Sequence[str],
+    payload: Sequence[str],
+    overflow: str = "error",
+) -> DataFrame:
+    """First and second event per key: ``first_n_events`` with n = 2, columns ``n``, ``first``, ``second``."""
+    out = first_n_events(events, key, order, payload, 2, overflow)
+    return out.select(key, F.col("count").alias("n"), F.col("e1").alias("first"), F.col("e2").alias("second"))
 
 
 def row_ordinal(df: DataFrame, order: str, name: str = "index", partitions: int | None = None) -> DataFrame:
