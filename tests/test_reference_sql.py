@@ -17,6 +17,7 @@ CASES = [
     (facts.repair_report_dates, facts.REPAIR_REPORT_DATES_SQL),
     (safety.symptom_frequency, safety.SYMPTOM_FREQUENCY_SQL),
     (safety.symptom_frequency_site_mode, safety.SYMPTOM_FREQUENCY_SITE_MODE_SQL),
+    (safety.symptom_frequency_by_age_band, safety.SYMPTOM_FREQUENCY_BY_AGE_BAND_SQL),
     (safety.critical_patients, safety.CRITICAL_PATIENTS_SQL),
     (safety.critical_patient_doses, safety.CRITICAL_PATIENT_DOSES_SQL),
     (safety.patient_symptoms, safety.PATIENT_SYMPTOMS_SQL),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaxtrail.functions.labels import case_indicator, decimal_ratio, frequency_label
+from vaxtrail.functions.dates import age_in_years
+from vaxtrail.functions.labels import age_group, case_indicator, decimal_ratio, frequency_label
 from vaxtrail.operators.relational import join_group_total, on_or_after_join, value_counts
 from vaxtrail.operators.stats import group_histogram, pairwise_proportion_tests
 from vaxtrail.operators.topk import top_k_per_group
@@ -159,6 +160,52 @@ def symptom_frequency(spark: SparkSession, source) -> DataFrame:
     return symptom_frequency_frame(tables_of(spark, source))
 
 
+def symptom_frequency_by_age_band(spark: SparkSession, source) -> DataFrame:
+    """Symptom frequency per product and age band at the dose.
+
+    As ``symptom_frequency``, with doses split by the person's age band on
+    the dose date (0-10, 10-20, 20-40, 40-60, 60+; null for an unknown
+    person, a missing birth date or an age outside the bands, kept as its
+    own group).  The denominator is the doses of that product and band.
+    Output: id, agegroup, symptom, count, frequency; ordered by product,
+    band, then count descending.
+    """
+    t = tables_of(spark, source)
+    doses = batched_doses(t).join(t.vaccinetype.select(F.col("id").alias("vaccineid")), "vaccineid", "left_semi")
+    people = t.patients.select(F.col("ssno").alias("patientssno"), "dateofbirth")
+    banded = doses.join(people, "patientssno", "left").withColumn(
+        "agegroup", age_group(age_in_years(F.col("dateofbirth"), F.col("vaccinationdate")))
+    )
+    dose_days = banded.groupBy("patientssno", "vaccineid", "agegroup", "vaccinationdate").agg(
+        F.count(F.lit(1)).alias("nd")
+    )
+    report_days = (
+        _dated_reports(t)
+        .filter(F.col("patient").isNotNull())
+        .groupBy("patient", "symptom", "reportdate")
+        .agg(F.count(F.lit(1)).alias("nr"))
+    )
+    pairs = dose_days.join(
+        report_days,
+        (dose_days["patientssno"] == report_days["patient"])
+        & (report_days["reportdate"] >= dose_days["vaccinationdate"]),
+    )
+    keys = ["vaccineid", "agegroup"]
+    counts = pairs.groupBy(*keys, "symptom").agg(F.sum(F.col("nd") * F.col("nr")).alias("count"))
+    totals = dose_days.groupBy(*keys).agg(F.sum("nd").alias("doses"))
+    joined = counts.join(totals, [counts[k].eqNullSafe(totals[k]) for k in keys]).select(
+        counts["vaccineid"], counts["agegroup"], "symptom", "count", "doses"
+    )
+    out = joined.select(
+        F.col("vaccineid").alias("id"),
+        "agegroup",
+        "symptom",
+        F.col("count").cast("long").alias("count"),
+        decimal_ratio("count", "doses", 2).alias("frequency"),
+    )
+    return out.filter(F.col("count") > 0).orderBy("id", "agegroup", F.desc("count"), "symptom")
+
+
 def symptom_frequency_site_mode_frame(t: Tables) -> DataFrame:
     """Frequency with doses joined to every session of the same site (any date).
 
@@ -394,6 +441,35 @@ FROM counts c JOIN per_product p ON p.vaccineid = c.vaccineid
 ORDER BY id, count DESC, symptom
 """
 
+SYMPTOM_FREQUENCY_BY_AGE_BAND_SQL = f"""
+WITH {DOSE_FACTS_CTE}, {REPAIRED_REPORTS_CTE},
+doses AS (
+  SELECT d.*, p.dateofbirth,
+    year(d.vaccinationdate) - year(p.dateofbirth)
+      - CASE WHEN month(d.vaccinationdate) < month(p.dateofbirth)
+              OR (month(d.vaccinationdate) = month(p.dateofbirth) AND day(d.vaccinationdate) < day(p.dateofbirth))
+             THEN 1 ELSE 0 END AS age
+  FROM dose_facts d LEFT JOIN patients p ON p.ssno = d.patientssno
+  WHERE d.has_batch AND d.vaccineid IN (SELECT id FROM vaccinetype)
+),
+banded AS (
+  SELECT *, CASE WHEN age >= 0 AND age < 10 THEN '0-10' WHEN age >= 10 AND age < 20 THEN '10-20'
+                 WHEN age >= 20 AND age < 40 THEN '20-40' WHEN age >= 40 AND age < 60 THEN '40-60'
+                 WHEN age >= 60 AND age < 200 THEN '60+' END AS agegroup
+  FROM doses
+),
+per_band AS (SELECT vaccineid, agegroup, count(*) AS doses FROM banded GROUP BY ALL),
+counts AS (
+  SELECT b.vaccineid, b.agegroup, r.symptom, count(*) AS cnt
+  FROM banded b JOIN repaired r ON r.patient = b.patientssno AND r.reportdate >= b.vaccinationdate
+  GROUP BY ALL
+)
+SELECT c.vaccineid AS id, c.agegroup, c.symptom, CAST(c.cnt AS BIGINT) AS count,
+       CAST(((200 * c.cnt + p.doses) // (2 * p.doses)) / 100.0 AS DECIMAL(20,2)) AS frequency
+FROM counts c JOIN per_band p ON p.vaccineid = c.vaccineid AND p.agegroup IS NOT DISTINCT FROM c.agegroup
+ORDER BY id, agegroup, count DESC, symptom
+"""
+
 SYMPTOM_FREQUENCY_SITE_MODE_SQL = f"""
 WITH {REPAIRED_REPORTS_CTE},
 vp AS (SELECT DISTINCT vaccinationdate, location, patientssno FROM vaccinepatients),
