@@ -7,10 +7,12 @@ from vaxtrail.functions.dates import (
     parse_date,
     repair_date,
     repair_date_rule,
+    roll_invalid_date,
     serial_to_date,
     shift_months,
     week_start,
     weekday_name,
+    ymd_date,
 )
 from vaxtrail.functions.labels import (
     age_group,
@@ -41,8 +43,10 @@ __all__ = [
     "percent_label",
     "repair_date",
     "repair_date_rule",
+    "roll_invalid_date",
     "serial_to_date",
     "shift_months",
     "week_start",
     "weekday_name",
+    "ymd_date",
 ]

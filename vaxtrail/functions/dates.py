@@ -65,34 +65,41 @@ def repair_date_rule(text) -> Column:
     )
 
 
-def repair_date(text) -> Column:
-    """Turn a raw report-date text into a date by the loader's repair rules.
+def ymd_date(text) -> Column:
+    """A ``YYYY-M-D`` text that names a real calendar day, as a date; else null."""
+    t = _col(text)
+    y, m, d = _ymd_parts(t)
+    # make_date only ever sees a valid month and day 1, so it cannot raise.
+    first = F.make_date(y, F.least(F.greatest(m, F.lit(1)), F.lit(12)), F.lit(1))
+    return F.when(t.rlike(YMD_SHAPE) & is_real_ymd(y, m, d), F.date_add(first, F.greatest(d, F.lit(1)) - 1))
 
-    * a real ``YYYY-M-D`` date is parsed as is;
-    * five digits are a spreadsheet day number counted from 1899-12-30;
-    * an impossible ``YYYY-M-D`` date rolls forward to day 1 of the next
-      month (month 0 gives January), or to 1 January of the next year when
-      the month is 12 or more;
-    * anything else, and null, gives null.
+
+def roll_invalid_date(text) -> Column:
+    """A ``YYYY-M-D`` text naming no real day, rolled forward; else null.
+
+    Months below 12 give day 1 of the following month (month 0 gives
+    January); month 12 or more gives 1 January of the following year.
     """
     t = _col(text)
     y, m, d = _ymd_parts(t)
-    ymd = t.rlike(YMD_SHAPE)
-    safe_month = F.least(F.greatest(m, F.lit(1)), F.lit(12))
-    # Every make_date below gets arguments that are always valid, so no branch
-    # can raise under ANSI mode whatever order the branches are evaluated in.
-    parsed = F.date_add(F.make_date(y, safe_month, F.lit(1)), F.greatest(d, F.lit(1)) - 1)
-    serial = F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"), t.try_cast("int"))
     rolled = F.when(m < 12, F.make_date(y, F.least(F.greatest(m, F.lit(0)) + 1, F.lit(12)), F.lit(1))).otherwise(
         F.make_date(y + 1, F.lit(1), F.lit(1))
     )
-    return (
-        F.when(t.isNull(), F.lit(None).cast("date"))
-        .when(ymd & is_real_ymd(y, m, d), parsed)
-        .when(t.rlike(SERIAL_SHAPE), serial)
-        .when(ymd & (y >= 1), rolled)
-        .otherwise(F.lit(None).cast("date"))
-    )
+    return F.when(t.rlike(YMD_SHAPE) & ~is_real_ymd(y, m, d) & (y >= 1), rolled)
+
+
+def repair_date(text) -> Column:
+    """Turn a raw report-date text into a date by the loader's repair rules.
+
+    The first rule that applies wins, and the rules' text shapes do not
+    overlap, so the repair is a coalesce of the three:
+
+    * a real ``YYYY-M-D`` date is parsed as is;
+    * five digits are a spreadsheet day number counted from 1899-12-30;
+    * an impossible ``YYYY-M-D`` date rolls forward (``roll_invalid_date``);
+    * anything else, and null, gives null.
+    """
+    return F.coalesce(ymd_date(text), serial_to_date(text), roll_invalid_date(text))
 
 
 def parse_date(text) -> Column:
