@@ -169,3 +169,62 @@ def load_summary(spark: SparkSession, run_dir: str) -> DataFrame:
         F.col("loaded").cast("long"),
         F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _rule_sql(table: str) -> list[str]:
+    """Row rules as DuckDB predicates that are true when a row fails."""
+    if table == "vaccinebatch":
+        return ["coalesce(expirationdate < dateproduced + INTERVAL 6 MONTH, false)"]
+    if table == "transportationlog":
+        return ["coalesce(arrivaldate < departuredate, false)"]
+    if table == "patients":
+        return ["coalesce(gender NOT IN ('F', 'M'), false)"]
+    return []
+
+
+def _load_ctes() -> list[str]:
+    ctes = []
+    for table in TABLE_ORDER:
+        if table in EXEMPT_TABLES:
+            continue
+        spec = TABLES[table]
+        cols = spec.column_names()
+        typed_cols = ", ".join(
+            f"CASE WHEN {c} = 1 THEN true WHEN {c} = 0 THEN false END AS {c}" if c in spec.flag_columns else c
+            for c in cols
+        )
+        keys = ", ".join(spec.key)
+        fails = [" OR ".join(f"{c} IS NULL" for c in cols), "key_rows > 1", *_rule_sql(table)]
+        for ref in REFERENCES:
+            if ref.child_table == table:
+                fails.append(
+                    f"({ref.child_column} IS NOT NULL AND {ref.child_column} NOT IN "
+                    f"(SELECT {ref.parent_column} FROM {ref.parent_table}_ok WHERE {ref.parent_column} IS NOT NULL))"
+                )
+        ctes.append(
+            f"{table}_j AS (SELECT *, count(*) OVER (PARTITION BY {keys}) AS key_rows "
+            f"FROM (SELECT {typed_cols} FROM (SELECT DISTINCT * FROM {table})))"
+        )
+        ctes.append(f"{table}_ok AS (SELECT * FROM {table}_j WHERE NOT ({' OR '.join(f'({x})' for x in fails)}))")
+    return ctes
+
+
+def _load_counts() -> str:
+    parts = []
+    for table in TABLE_ORDER:
+        if table in EXEMPT_TABLES:
+            parts.append(
+                f"SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS loaded, CAST(0 AS BIGINT) AS rejected FROM {table}"
+            )
+        else:
+            parts.append(
+                f"SELECT '{table}' AS table_name, CAST((SELECT count(*) FROM {table}_ok) AS BIGINT) AS loaded, "
+                f"CAST((SELECT count(*) FROM {table}_j) - (SELECT count(*) FROM {table}_ok) AS BIGINT) AS rejected"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_VACCINE_TABLES_SQL = "WITH " + ",\n".join(_load_ctes()) + "\n" + _load_counts()
