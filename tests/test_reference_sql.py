@@ -27,6 +27,7 @@ CASES = [
     (safety.single_dose_symptom_counts, safety.SINGLE_DOSE_SYMPTOM_COUNTS_SQL),
     (safety.single_dose_cohort_sizes, safety.SINGLE_DOSE_COHORT_SIZES_SQL),
     (safety.symptom_count_histogram, safety.SYMPTOM_COUNT_HISTOGRAM_SQL),
+    (safety.symptom_rate_tests, safety.SYMPTOM_RATE_TESTS_SQL),
     (coverage.course_completion, coverage.COURSE_COMPLETION_SQL),
     (coverage.two_dose_patients, coverage.TWO_DOSE_PATIENTS_SQL),
     (coverage.dose_interval_summary, coverage.DOSE_INTERVAL_SUMMARY_SQL),

@@ -605,3 +605,37 @@ SELECT vaccineid, CAST(count(*) AS BIGINT) AS reports,
        CAST(count(*) FILTER (WHERE reportdate = dose_day) AS BIGINT) AS same_day
 FROM matched GROUP BY vaccineid
 """
+
+# Two-sided normal tail for DuckDB, which has no erf: with x = z^2 / 2,
+# p = 1 - exp(-x) * sum_{k=0}^{119} x^(k + 1/2) / Gamma(k + 3/2), and 0 beyond |z| = 8.
+_NORMAL_TAIL = (
+    "CASE WHEN z IS NULL THEN NULL WHEN z = 0 THEN 1.0 WHEN abs(z) > 8 THEN 0.0 ELSE 1 - exp(-z * z / 2) * "
+    "(SELECT sum(exp((k + 0.5) * ln(z * z / 2) - lgamma(k + 1.5))) FROM range(0, 120) r(k)) END"
+)
+
+SYMPTOM_RATE_TESTS_SQL = f"""
+WITH {_COHORT},
+g AS (
+  SELECT vaccinetype1 AS grp, count(*) AS n, sum(CASE WHEN count_ > 0 THEN 1 ELSE 0 END) AS x
+  FROM cohort_counts WHERE vaccinetype1 IS NOT NULL GROUP BY vaccinetype1
+),
+pairs AS (
+  SELECT a.grp AS group_a, b.grp AS group_b, a.n AS n_a, b.n AS n_b, a.x AS x_a, b.x AS x_b
+  FROM g a JOIN g b ON a.grp > b.grp
+),
+rates AS (
+  SELECT *, CAST(x_a AS DOUBLE) / n_a AS rate_a, CAST(x_b AS DOUBLE) / n_b AS rate_b,
+         CAST(x_a + x_b AS DOUBLE) / (n_a + n_b) AS pooled
+  FROM pairs
+),
+zs AS (
+  SELECT *, CASE WHEN pooled > 0 AND pooled < 1
+            THEN (rate_a - rate_b) / sqrt(pooled * (1 - pooled) * (1.0 / n_a + 1.0 / n_b)) END AS z
+  FROM rates
+),
+ps AS (SELECT *, {_NORMAL_TAIL} AS p_value FROM zs)
+SELECT group_a, group_b, CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b, rate_a, rate_b, z, p_value,
+       CASE WHEN p_value IS NOT NULL THEN p_value < 0.05 / (SELECT count(*) FROM pairs) END AS significant,
+       (x_a <= 5 OR n_a - x_a <= 5 OR x_b <= 5 OR n_b - x_b <= 5) AS small_sample
+FROM ps
+"""
