@@ -99,7 +99,7 @@ def two_proportion_test(df: DataFrame, group: str, outcome: str, a: str, b: str)
 
 
 def pairwise_proportion_tests(df: DataFrame, group: str, outcome: str, alpha: float = 0.05) -> DataFrame:
-    """Two-proportion tests for every pair of groups ``a > b``, judged at ``alpha / pairs``.
+    """Two-proportion tests for every pair of groups ``a > b``, decided at ``alpha / pairs``.
 
     The groups are first reduced to one (n, successes) row each, so the pair
     join works on aggregates whose number is the number of groups.

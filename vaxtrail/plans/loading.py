@@ -3,7 +3,7 @@
 The loader reads every raw table with its declared schema, maps 1/0 flags
 to booleans, repairs report dates, and rejects rows that are incomplete,
 share a primary key, break a row rule or name a parent row that was not
-loaded.  Tables are judged parents first.  Rejected rows go to a
+loaded.  Tables are checked parents first.  Rejected rows go to a
 quarantine table with their reasons.
 
 Publishing is all-or-nothing: each run writes into a fresh run folder and
@@ -70,7 +70,7 @@ def _reason(cond: Column, text: str) -> Column:
     return F.when(cond, F.lit(text))
 
 
-def judge_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def check_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Distinct typed rows with a ``__reasons`` array (empty when the row loads)."""
     spec = TABLES[table]
     # Exact repeats of raw rows collapse; distinct raw rows stay distinct
@@ -120,14 +120,14 @@ def load_vaccine_tables(spark: SparkSession, source, target: str | None = None)
         if table in EXEMPT_TABLES:
             _clustered(table, typed(table, t[table])).write.mode("overwrite").parquet(path)
         else:
-            # The judgement (joins to parents and key counts) runs once; clean
+            # The check (joins to parents and key counts) runs once; clean
             # rows and rejects are then split from its written result.
-            judged_path = os.path.join(run_dir, "_judged", table)
-            judge_table(table, t[table], loaded).write.mode("overwrite").parquet(judged_path)
-            judged = spark.read.parquet(judged_path)
-            clean = judged.filter(F.size("__reasons") == 0).drop("__reasons")
+            checked_path = os.path.join(run_dir, "_checked", table)
+            check_table(table, t[table], loaded).write.mode("overwrite").parquet(checked_path)
+            checked = spark.read.parquet(checked_path)
+            clean = checked.filter(F.size("__reasons") == 0).drop("__reasons")
             _clustered(table, clean).write.mode("overwrite").parquet(path)
-            rejected = judged.filter(F.size("__reasons") > 0).select(
+            rejected = checked.filter(F.size("__reasons") > 0).select(
                 F.lit(table).alias("table_name"),
                 F.to_json(F.struct(*TABLES[table].column_names())).alias("row"),
                 F.array_join("__reasons", "; ").alias("reasons"),

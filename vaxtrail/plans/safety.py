@@ -413,7 +413,7 @@ def symptom_count_histogram(spark: SparkSession, source) -> DataFrame:
 def symptom_rate_tests(spark: SparkSession, source, alpha: float = 0.05) -> DataFrame:
     """Pairwise two-proportion z-tests of any-report shares among single-dose people.
 
-    Groups are products; pairs are a > b.  Verdicts use a Bonferroni level
+    Groups are products; pairs are a > b.  Decisions use a Bonferroni level
     ``alpha / pairs``; ``small_sample`` flags any success or failure count of
     5 or less.
     """
