@@ -1,5 +1,7 @@
 """Hand-built tables for the semantic corner cases of the analyses."""
 
+# Every person, site, batch and report below is made up for these tests.
+
 from __future__ import annotations
 
 import pytest

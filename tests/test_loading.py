@@ -1,5 +1,7 @@
 """The loader publishes only clean tables and reports consistent counts."""
 
+# Every person, site, batch and report below is made up for these tests.
+
 from __future__ import annotations
 
 import os
