@@ -43,20 +43,34 @@ def _daily_grid(locations: DataFrame, counts: DataFrame, lo: Column, days: int)
     )
 
 
+HISTORY_WEEKS = 16
+
+
 def _weekday_profiles(history: DataFrame, t0: Column) -> DataFrame:
-    """Per (location, weekday): candidate forecasts from the weeks before ``t0``."""
+    """Per (location, weekday): candidate forecasts from the weeks before ``t0``.
+
+    Means and medians of the same weekday over the last 16, 8 and 4 weeks,
+    and last week's value.
+    """
     weeks_back = F.floor(F.datediff(t0, F.col("date")) / 7)
-    recent = history.filter((F.col("date") < t0) & (weeks_back < 8)).withColumn("__wb", weeks_back)
+    recent = history.filter((F.col("date") < t0) & (weeks_back < HISTORY_WEEKS)).withColumn("__wb", weeks_back)
+
+    def within(weeks: int):
+        return F.when(F.col("__wb") < weeks, F.col("n"))
+
     return recent.groupBy("location", F.dayofweek("date").alias("dow")).agg(
-        F.avg("n").alias("mean8"),
-        F.percentile("n", 0.5).alias("median8"),
-        F.avg(F.when(F.col("__wb") < 4, F.col("n"))).alias("mean4"),
-        F.percentile(F.when(F.col("__wb") < 4, F.col("n")), 0.5).alias("median4"),
+        F.avg("n").alias("mean16"),
+        F.percentile("n", 0.5).alias("median16"),
+        F.avg(within(8)).alias("mean8"),
+        F.percentile(within(8), 0.5).alias("median8"),
+        F.avg(within(4)).alias("mean4"),
+        F.percentile(within(4), 0.5).alias("median4"),
         F.max(F.when(F.col("__wb") == 0, F.col("n"))).alias("last1"),
     )
 
 
-CANDIDATES = ["mean8", "median8", "mean4", "median4", "last1"]
+# Candidate profiles; on equal back-test error the earlier one wins.
+CANDIDATES = ["mean8", "mean16", "median8", "median16", "mean4", "median4", "last1"]
 
 
 def attendance_forecast(
@@ -65,8 +79,8 @@ def attendance_forecast(
     """Forecast daily distinct dose records per site for ``days`` days from ``start``.
 
     Only records dated before ``start`` are used.  Several weekday profiles
-    (mean and median of the same weekday over the last 8 or 4 weeks, and
-    last week's value) are back-tested on the ``days`` days before
+    (mean and median of the same weekday over the last 16, 8 or 4 weeks,
+    and last week's value) are back-tested on the ``days`` days before
     ``start``, each fitted on the weeks before that window; the profile with
     the smallest total absolute error then forecasts the horizon from the
     weeks just before ``start``.  Sites are those with a session before
@@ -75,7 +89,7 @@ def attendance_forecast(
     t = tables_of(spark, source)
     t_start = F.lit(start).cast("date")
     back_start = F.date_sub(t_start, days)
-    history_lo = F.date_sub(back_start, 8 * 7)
+    history_lo = F.date_sub(back_start, HISTORY_WEEKS * 7)
     locations = t.vaccinations.filter(F.col("vaccinationdate") < t_start).select("location").distinct()
     counts = (
         distinct_doses(t)
@@ -83,7 +97,7 @@ def attendance_forecast(
         .groupBy("location", F.col("vaccinationdate").alias("date"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    history = _daily_grid(locations, counts, history_lo, 8 * 7 + days)
+    history = _daily_grid(locations, counts, history_lo, HISTORY_WEEKS * 7 + days)
 
     # Back-test every candidate on the window just before the horizon.
     back_profiles = _weekday_profiles(history, back_start)
@@ -211,7 +225,7 @@ def symptom_report_classifier(
         StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_vec" for c in cats], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(score)
