@@ -72,12 +72,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and derived tables.
 
     It is read from ``spark.checkpoint.dir``.  On a cluster that setting must
-    name shared storage.  Only when it is unset (a local session, as in
-    tests) is a private folder created and recorded in the session.
+    name shared storage, and a cluster session without it is refused.  Only
+    a local session (as in tests) without it gets a private folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; a machine-local folder is unsafe on a cluster")
         root = tempfile.mkdtemp(prefix="vaxtrail-checkpoints-")
         _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
