@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same
-from vaxtrail.plans import contacts, coverage, facts, loading, logistics, quality, safety
+from vaxtrail.plans import approx, contacts, coverage, facts, loading, logistics, quality, safety
 from vaxtrail.streaming import doses as dose_streams
 from vaxtrail.streaming import reports as report_streams
 
@@ -70,6 +70,7 @@ CASES = [
     (quality.orphan_rows, quality.ORPHAN_ROWS_SQL),
     (quality.rule_violations, quality.RULE_VIOLATIONS_SQL),
     (loading.load_vaccine_tables, loading.LOAD_VACCINE_TABLES_SQL),
+    (approx.approx_top_symptoms, approx.APPROX_TOP_SYMPTOMS_SQL),
     (quality.required_value_violations, quality.REQUIRED_VALUE_VIOLATIONS_SQL),
     (quality.key_violations, quality.KEY_VIOLATIONS_SQL),
     (dose_streams.stream_dose_dedup, dose_streams.STREAM_DOSE_DEDUP_SQL),

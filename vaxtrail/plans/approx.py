@@ -60,3 +60,12 @@ def approx_top_symptoms(spark: SparkSession, source, k: int = 10) -> DataFrame:
     counts = d.groupBy("symptom").agg(F.count(F.lit(1)).alias("reports"))
     top = top_k(counts, [F.desc("reports"), F.asc("symptom")], k)
     return top.select("symptom", F.col("reports").cast("double").alias("reports_estimate"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# The top-k list is computed exactly, so exact SQL states its result.
+APPROX_TOP_SYMPTOMS_SQL = """
+SELECT symptom, CAST(count(*) AS DOUBLE) AS reports_estimate
+FROM diagnosis GROUP BY symptom ORDER BY count(*) DESC, symptom LIMIT 10
+"""
