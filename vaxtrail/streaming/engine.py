@@ -11,6 +11,15 @@ between writing and committing) changes nothing:
 * aggregates are recomputed only for the date partitions a batch touched,
   from the rows written so far, and replace exactly those partitions
   (dynamic partition overwrite).
+
+Why not a native streaming aggregation: in append mode a day's count is
+emitted only once the watermark passes it, so the last ``lateness`` of days
+would never be written when the input stops; update mode needs a sink that
+can upsert, which plain Parquet cannot; and distinct-person counts would need
+a second de-duplication per measure.  Replacing touched partitions gives an
+always-current table with the same exactly-once guarantee.  The plain
+de-duplication stream does use Spark's stateful ``dropDuplicates`` with a
+watermark and the file sink.
 """
 
 from __future__ import annotations
