@@ -80,6 +80,30 @@ def two_dose_patients(spark: SparkSession, source) -> DataFrame:
     return hist.filter(F.col("vaccinetype2").isNotNull())
 
 
+def second_dose_follow_up(
+    spark: SparkSession, source, max_days: int = 42, as_of: str = "2022-07-02"
+) -> DataFrame:
+    """People on a two-dose product whose second dose is late or overdue.
+
+    From the dose histories (later doses ignored): the first dose's product
+    needs two doses, and either the second dose came more than ``max_days``
+    after the first ('late'), or there is none and ``as_of`` is more than
+    ``max_days`` after the first ('overdue').  Output: ssno, vaccinetype1,
+    date1, date2, gap_days (to the second dose, or to ``as_of``), status.
+    """
+    t = tables_of(spark, source)
+    hist = patient_dose_history_frame(t, overflow="ignore")
+    two_dose = t.vaccinetype.filter(F.col("doses") == 2).select(F.col("id").alias("vaccinetype1"))
+    day = F.lit(as_of).cast("date")
+    gap = F.datediff(F.coalesce(F.col("date2"), day), F.col("date1"))
+    status = F.when(F.col("date2").isNotNull(), F.lit("late")).otherwise(F.lit("overdue"))
+    return (
+        hist.join(two_dose, "vaccinetype1", "left_semi")
+        .filter(gap > max_days)
+        .select("ssno", "vaccinetype1", "date1", "date2", gap.cast("int").alias("gap_days"), status.alias("status"))
+    )
+
+
 def dose_interval_summary(spark: SparkSession, source) -> DataFrame:
     """Days between first and second dose per (first product, second product) pair."""
     hist = patient_dose_history_frame(tables_of(spark, source), overflow="ignore")
@@ -300,6 +324,17 @@ PATIENT_DOSE_HISTORY_IGNORE_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history"
 
 TWO_DOSE_PATIENTS_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history WHERE vaccinetype2 IS NOT NULL"
 
+SECOND_DOSE_FOLLOW_UP_SQL = f"""
+WITH {_HISTORY_CTE},
+g AS (
+  SELECT h.*, CAST(coalesce(date2, DATE '2022-07-02') - date1 AS INTEGER) AS gap_days
+  FROM history h WHERE vaccinetype1 IN (SELECT id FROM vaccinetype WHERE doses = 2)
+)
+SELECT ssno, vaccinetype1, date1, date2, gap_days,
+       CASE WHEN date2 IS NOT NULL THEN 'late' ELSE 'overdue' END AS status
+FROM g WHERE gap_days > 42
+"""
+
 DOSE_INTERVAL_SUMMARY_SQL = f"""
 WITH {_HISTORY_CTE}
 SELECT vaccinetype1, vaccinetype2, CAST(count(*) AS BIGINT) AS people,

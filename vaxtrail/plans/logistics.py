@@ -165,6 +165,20 @@ def batch_remaining_doses(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def expired_unused_doses(spark: SparkSession, source, as_of: str = "2022-07-02") -> DataFrame:
+    """Doses left unused in batches that expired before ``as_of``, per site and month of expiry.
+
+    Remaining doses are as in ``batch_remaining_doses`` (size less doses
+    given at sessions that used the batch); only batches with doses left
+    count.  Output: location, expiry_month (first day), batches, wasted.
+    """
+    remaining = batch_remaining_doses(spark, source)
+    expired = remaining.filter((F.col("expirationdate") < F.lit(as_of).cast("date")) & (F.col("remaining") > 0))
+    return expired.groupBy("location", F.trunc("expirationdate", "month").alias("expiry_month")).agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("remaining").cast("long").alias("wasted")
+    )
+
+
 # ---------------------------------------------------------------- batch movements
 
 
@@ -577,6 +591,14 @@ SELECT b.batchid, b.location, CAST(b.numvaccines AS INTEGER) AS numvaccines,
 FROM vaccinebatch b LEFT JOIN u ON u.batchid = b.batchid
 """
 
+EXPIRED_UNUSED_DOSES_SQL = f"""
+WITH r AS ({BATCH_REMAINING_DOSES_SQL})
+SELECT location, CAST(date_trunc('month', expirationdate) AS DATE) AS expiry_month,
+       CAST(count(*) AS BIGINT) AS batches, CAST(sum(remaining) AS BIGINT) AS wasted
+FROM r WHERE expirationdate < DATE '2022-07-02' AND remaining > 0
+GROUP BY ALL
+"""
+
 TOP_STATIONS_BY_DOSES_SQL = """
 WITH c AS (SELECT location, count(*) AS doses FROM (SELECT DISTINCT * FROM vaccinepatients) GROUP BY location)
 SELECT CAST(row_number() OVER (ORDER BY doses DESC, location COLLATE "C") AS INTEGER) AS rank, location,
