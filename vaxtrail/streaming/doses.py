@@ -22,7 +22,9 @@ from vaxtrail.streaming.engine import (
 DOSE_LATENESS = "17 weeks"
 
 
-def stream_dose_dedup(spark: SparkSession, source: str, lateness: str = DOSE_LATENESS) -> DataFrame:
+def stream_dose_dedup(
+    spark: SparkSession, source: str, lateness: str = DOSE_LATENESS, files_per_trigger: int = 1
+) -> DataFrame:
     """Write each distinct dose record exactly once to a clean dose table as records stream in.
 
     Duplicates are dropped by Structured Streaming's stateful de-duplication
@@ -33,7 +35,7 @@ def stream_dose_dedup(spark: SparkSession, source: str, lateness: str = DOSE_LAT
     """
     paths = stream_paths(spark, "dose_dedup", source)
     stream = (
-        read_table_stream(spark, source, "vaccinepatients")
+        read_table_stream(spark, source, "vaccinepatients", files_per_trigger)
         .withColumn("__event", F.col("vaccinationdate").cast("timestamp"))
         .withWatermark("__event", lateness)
         .dropDuplicates([*DOSE_KEY, "__event"])
@@ -53,7 +55,7 @@ def stream_dose_dedup(spark: SparkSession, source: str, lateness: str = DOSE_LAT
     )
 
 
-def stream_daily_dose_counts(spark: SparkSession, source: str) -> DataFrame:
+def stream_daily_dose_counts(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Keep per-day dose and distinct-person counts current as dose records stream in.
 
     Each micro-batch appends its new distinct records (compared with those
@@ -71,14 +73,14 @@ def stream_daily_dose_counts(spark: SparkSession, source: str) -> DataFrame:
         )
         replace_partitions(counts, paths["result"], "vaccinationdate")
 
-    run_until_caught_up(read_table_stream(spark, source, "vaccinepatients"), paths["checkpoint"], process)
+    run_until_caught_up(read_table_stream(spark, source, "vaccinepatients", files_per_trigger), paths["checkpoint"], process)
     result = read_result(spark, paths["result"], "doses bigint, patients bigint, vaccinationdate date")
     return result.select(
         F.col("vaccinationdate").cast("date"), F.col("doses").cast("long"), F.col("patients").cast("long")
     )
 
 
-def stream_session_overuse(spark: SparkSession, source: str) -> DataFrame:
+def stream_session_overuse(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Flag sessions whose distinct attendees exceed their batch's size, as dose records stream in.
 
     Sessions and batches are static tables; attendee sets are maintained per
@@ -105,7 +107,7 @@ def stream_session_overuse(spark: SparkSession, source: str) -> DataFrame:
         # this batch without any flagged session simply write nothing.
         replace_partitions(flagged, paths["result"], "vaccinationdate")
 
-    run_until_caught_up(read_table_stream(spark, source, "vaccinepatients"), paths["checkpoint"], process)
+    run_until_caught_up(read_table_stream(spark, source, "vaccinepatients", files_per_trigger), paths["checkpoint"], process)
     result = read_result(
         spark, paths["result"], "location string, batchid string, attendees bigint, numvaccines int, vaccinationdate date"
     )

@@ -53,7 +53,9 @@ def read_table_stream(spark: SparkSession, source: str, table: str, files_per_tr
 
     The table may be one file or a folder that new files arrive in; each
     micro-batch takes at most ``files_per_trigger`` new files and reads their
-    rows in stored order.
+    rows in stored order.  One file per trigger follows the arrival order
+    file by file; a larger value catches up on a backlog in fewer, larger
+    micro-batches (the jobs' results do not depend on it).
     """
     path = os.path.join(source, f"{table}.parquet")
     reader = spark.readStream.schema(TABLES[table].raw_ddl).option("maxFilesPerTrigger", files_per_trigger)

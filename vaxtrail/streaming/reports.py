@@ -22,7 +22,7 @@ from vaxtrail.streaming.engine import (
 )
 
 
-def stream_weekly_symptom_reports(spark: SparkSession, source: str) -> DataFrame:
+def stream_weekly_symptom_reports(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Weekly report counts per symptom, kept current as reports stream in.
 
     Distinct reports with a repairable date are kept once each (compared with
@@ -45,14 +45,14 @@ def stream_weekly_symptom_reports(spark: SparkSession, source: str) -> DataFrame
         )
         replace_partitions(counts, paths["result"], "week_start")
 
-    run_until_caught_up(read_table_stream(spark, source, "diagnosis"), paths["checkpoint"], process)
+    run_until_caught_up(read_table_stream(spark, source, "diagnosis", files_per_trigger), paths["checkpoint"], process)
     result = read_result(spark, paths["result"], "symptom string, reports bigint, patients bigint, week_start date")
     return result.select(
         F.col("week_start").cast("date"), "symptom", F.col("reports").cast("long"), F.col("patients").cast("long")
     )
 
 
-def stream_critical_alerts(spark: SparkSession, source: str) -> DataFrame:
+def stream_critical_alerts(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Raise one alert per distinct critical symptom report as reports stream in.
 
     Symptoms and patients are static tables.  Each micro-batch keeps the
@@ -81,7 +81,7 @@ def stream_critical_alerts(spark: SparkSession, source: str) -> DataFrame:
         )
         alerts.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
 
-    run_until_caught_up(read_table_stream(spark, source, "diagnosis"), paths["checkpoint"], process)
+    run_until_caught_up(read_table_stream(spark, source, "diagnosis", files_per_trigger), paths["checkpoint"], process)
     result = read_result(spark, alerts_path, "patient string, symptom string, reportdate date, known_patient boolean")
     return result.select("patient", "symptom", F.col("reportdate").cast("date"), "known_patient")
 
