@@ -35,15 +35,9 @@ def _ymd_parts(text: Column) -> tuple[Column, Column, Column]:
     return tuple(F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
 
 
-def is_real_ymd(year: Column, month: Column, day: Column) -> Column:
-    """True when year, month and day form a real calendar date."""
-    first_of_month = F.make_date(year, F.least(F.greatest(month, F.lit(1)), F.lit(12)), F.lit(1))
-    return (
-        (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= F.dayofmonth(F.last_day(first_of_month)))
-    )
+def _strict_ymd(text: Column) -> Column:
+    """The real calendar date a ``YYYY-M-D`` text names, or null (strict: no lenient roll-over)."""
+    return F.when(text.rlike(YMD_SHAPE), F.try_to_date(text, "yyyy-M-d"))
 
 
 def repair_date_rule(text) -> Column:
@@ -54,24 +48,18 @@ def repair_date_rule(text) -> Column:
     (anything else) and ``missing`` (null).
     """
     t = _col(text)
-    y, m, d = _ymd_parts(t)
-    ymd = t.rlike(YMD_SHAPE)
     return (
         F.when(t.isNull(), F.lit(RULE_MISSING))
-        .when(ymd & is_real_ymd(y, m, d), F.lit(RULE_PARSED))
+        .when(_strict_ymd(t).isNotNull(), F.lit(RULE_PARSED))
         .when(t.rlike(SERIAL_SHAPE), F.lit(RULE_SERIAL))
-        .when(ymd & (y >= 1), F.lit(RULE_ROLLED))
+        .when(t.rlike(YMD_SHAPE), F.lit(RULE_ROLLED))
         .otherwise(F.lit(RULE_INVALID))
     )
 
 
 def ymd_date(text) -> Column:
     """A ``YYYY-M-D`` text that names a real calendar day, as a date; else null."""
-    t = _col(text)
-    y, m, d = _ymd_parts(t)
-    # make_date only ever sees a valid month and day 1, so it cannot raise.
-    first = F.make_date(y, F.least(F.greatest(m, F.lit(1)), F.lit(12)), F.lit(1))
-    return F.when(t.rlike(YMD_SHAPE) & is_real_ymd(y, m, d), F.date_add(first, F.greatest(d, F.lit(1)) - 1))
+    return _strict_ymd(_col(text))
 
 
 def roll_invalid_date(text) -> Column:
@@ -81,25 +69,33 @@ def roll_invalid_date(text) -> Column:
     January); month 12 or more gives 1 January of the following year.
     """
     t = _col(text)
-    y, m, d = _ymd_parts(t)
+    y, m, _ = _ymd_parts(t)
+    # make_date only ever sees a month from 1 to 12 and day 1, so it cannot raise.
     rolled = F.when(m < 12, F.make_date(y, F.least(F.greatest(m, F.lit(0)) + 1, F.lit(12)), F.lit(1))).otherwise(
         F.make_date(y + 1, F.lit(1), F.lit(1))
     )
-    return F.when(t.rlike(YMD_SHAPE) & ~is_real_ymd(y, m, d) & (y >= 1), rolled)
+    return F.when(t.rlike(YMD_SHAPE) & _strict_ymd(t).isNull(), rolled)
 
 
 def repair_date(text) -> Column:
     """Turn a raw report-date text into a date by the loader's repair rules.
 
-    The first rule that applies wins, and the rules' text shapes do not
-    overlap, so the repair is a coalesce of the three:
+    The first rule that applies wins:
 
-    * a real ``YYYY-M-D`` date is parsed as is;
+    * a real ``YYYY-M-D`` date is parsed as is (strictly: no such day, no date);
     * five digits are a spreadsheet day number counted from 1899-12-30;
     * an impossible ``YYYY-M-D`` date rolls forward (``roll_invalid_date``);
     * anything else, and null, gives null.
+
+    The expression is kept small (one strict parse, the split parts only for
+    the roll-forward) so that it stays inside whole-stage code generation.
     """
-    return F.coalesce(ymd_date(text), serial_to_date(text), roll_invalid_date(text))
+    t = _col(text)
+    y, m, _ = _ymd_parts(t)
+    rolled = F.when(m < 12, F.make_date(y, F.least(F.greatest(m, F.lit(0)) + 1, F.lit(12)), F.lit(1))).otherwise(
+        F.make_date(y + 1, F.lit(1), F.lit(1))
+    )
+    return F.coalesce(_strict_ymd(t), serial_to_date(t), F.when(t.rlike(YMD_SHAPE), rolled))
 
 
 def parse_date(text) -> Column:

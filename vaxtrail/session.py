@@ -47,17 +47,21 @@ def build_session(
     shuffle_partitions: int = 8,
     app: str = "vaxtrail",
     checkpoint_dir: str | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings.
 
     ``checkpoint_dir`` sets ``spark.checkpoint.dir``; on a cluster it must be
-    shared storage.
+    shared storage.  ``driver_memory`` matters in local mode, where the
+    driver's JVM also runs every task.
     """
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
