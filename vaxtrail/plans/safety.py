@@ -290,12 +290,11 @@ def symptom_frequency_site_mode_frame(t: Tables) -> DataFrame:
 def symptom_frequency_site_mode(spark: SparkSession, source) -> DataFrame:
     """Symptom frequency with every dose at a session's site counted for that session.
 
-    Reproduces the original programme report, which matched each session's
-    date with itself and so linked a session to every dose at its site on
-    any date, and whose denominator also counted chains ending early (an
-    unused batch, a session without doses).  See
-    ``symptom_frequency_site_mode_frame`` for how this is computed without
-    building the chains.
+    A variant of the programme's side-effect report that links a session to
+    every dose at its site on any date (not only on the session's date), and
+    whose denominator also counts chains that end early (an unused batch, a
+    session without doses).  See ``symptom_frequency_site_mode_frame`` for
+    how this is computed without building the chains.
     """
     return symptom_frequency_site_mode_frame(tables_of(spark, source))
 
