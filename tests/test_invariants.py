@@ -47,3 +47,17 @@ def test_repartitioned_input_gives_the_same_result(spark, sf001):
         a = sorted(tuple(r) for r in query(spark, plain).collect())
         b = sorted(tuple(r) for r in query(spark, shuffled).collect())
         assert a == b, query.__name__
+
+
+def test_stored_dose_facts_give_the_same_results(spark, sf001):
+    import tempfile
+
+    from vaxtrail.plans import facts
+
+    target = tempfile.mkdtemp(prefix="vaxtrail-facts-") + "/dose_facts"
+    stored = facts.store_dose_facts(spark, sf001, target)
+    for query in (safety.symptom_frequency, coverage.course_completion, logistics.product_mix_by_station,
+                  safety.single_dose_symptom_counts):
+        a = sorted((tuple(r) for r in query(spark, sf001).collect()), key=repr)
+        b = sorted((tuple(r) for r in query(spark, stored).collect()), key=repr)
+        assert a == b, query.__name__

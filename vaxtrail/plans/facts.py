@@ -14,6 +14,8 @@ from vaxtrail.functions.dates import repair_date, repair_date_rule
 from vaxtrail.sources.tables import Tables, tables_of
 
 DOSE_KEY = ["vaccinationdate", "location", "patientssno"]
+# Name under which a Tables object serves stored dose facts.
+STORED_DOSE_FACTS = "dose_facts"
 
 
 def distinct_doses(t: Tables) -> DataFrame:
@@ -32,6 +34,10 @@ def dose_facts_frame(t: Tables, with_batch_flag: bool = False) -> DataFrame:
     location); adaptive execution broadcasts the session side when its
     measured size allows, or splits a hot session key in the sort-merge join.
     """
+    cols = ["patientssno", "vaccinationdate", "location", "batchid", "vaccineid", "doses_required"]
+    if t.has(STORED_DOSE_FACTS):
+        stored = t[STORED_DOSE_FACTS]
+        return stored.select(*cols, "batch_known") if with_batch_flag else stored.select(*cols)
     batches = t.vaccinebatch.select("batchid", "vaccineid", F.lit(True).alias("__batch_known"))
     products = t.vaccinetype.select(F.col("id").alias("vaccineid"), F.col("doses").alias("doses_required"))
     sessions = (
@@ -40,7 +46,6 @@ def dose_facts_frame(t: Tables, with_batch_flag: bool = False) -> DataFrame:
         .join(products, "vaccineid", "left")
     )
     facts = distinct_doses(t).join(sessions, ["vaccinationdate", "location"], "left")
-    cols = ["patientssno", "vaccinationdate", "location", "batchid", "vaccineid", "doses_required"]
     if with_batch_flag:
         cols.append(F.coalesce(F.col("__batch_known"), F.lit(False)).alias("batch_known"))
     return facts.select(*cols)
@@ -63,6 +68,22 @@ def dose_facts(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def store_dose_facts(spark: SparkSession, source, target: str) -> Tables:
+    """Compute the dose facts once, store them, and return tables that reuse them.
+
+    The facts are written range-partitioned and sorted by vaccinationdate,
+    so date filters skip files.  Every analysis run on the returned
+    ``Tables`` reads the stored facts instead of joining doses to sessions
+    again, which at scale saves a shuffle of the dose table per analysis.
+    """
+    t = tables_of(spark, source)
+    facts = dose_facts_frame(t, with_batch_flag=True)
+    facts.repartitionByRange("vaccinationdate").sortWithinPartitions("vaccinationdate").write.mode(
+        "overwrite"
+    ).parquet(target)
+    return t.with_frame(STORED_DOSE_FACTS, spark.read.parquet(target))
+
+
 def batched_doses(t: Tables) -> DataFrame:
     """Dose facts that have a session and a batch known to vaccinebatch."""
     return dose_facts_frame(t, with_batch_flag=True).filter(F.col("batch_known")).drop("batch_known")

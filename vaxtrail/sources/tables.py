@@ -39,6 +39,14 @@ class Tables:
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
         return cls(spark, None, frames)
 
+    def has(self, name: str) -> bool:
+        """Whether a frame was supplied under ``name`` (derived tables such as stored dose facts)."""
+        return name in self._frames
+
+    def with_frame(self, name: str, frame: DataFrame) -> "Tables":
+        """A copy that also serves ``frame`` under ``name``."""
+        return Tables(self.spark, self.source, {**self._frames, name: frame})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.source is None:
