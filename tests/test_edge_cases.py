@@ -216,3 +216,31 @@ def test_first_n_events_orders_by_date_then_site(spark):
     assert rows["B"]["count"] == 1 and rows["B"]["e2"] is None and rows["B"]["e3"] is None
     with pytest.raises(Exception):
         first_n_events(ev, "k", ["day", "site"], ["product"], n=2).collect()
+
+
+def test_approx_distinct_on_small_rows_with_nulls_and_repeats(spark):
+    from vaxtrail.plans import approx
+
+    doses = [(d("2021-05-01"), SITE, f"P{i}") for i in range(50)]
+    doses += doses[:10] + [(d("2021-05-02"), SITE, None), (d("2021-05-02"), "Other", None)]
+    t = make_tables(spark, vaccinepatients=doses)
+    got = {r["location"]: r["patients_estimate"] for r in approx.approx_distinct_patients_by_station(spark, t).collect()}
+    assert got == {SITE: 50.0, "Other": 0.0}
+
+
+def test_approx_age_quartiles_on_small_rows(spark):
+    from vaxtrail.plans import approx
+
+    people = [(f"P{i}", "p", d(f"{2021 - 10 * (i + 1)}-01-01"), "F") for i in range(8)]  # ages 10, 20, ... 80
+    people.append(("PX", "x", None, "M"))  # no birth date: left out
+    doses = [(d("2021-05-01"), SITE, p[0]) for p in people] + [(d("2021-05-01"), SITE, "P0")]
+    t = make_tables(
+        spark,
+        vaccinetype=PRODUCTS,
+        vaccinebatch=[("B1", 10, "V01", "M1", d("2021-01-01"), d("2022-01-01"), SITE)],
+        vaccinations=[(d("2021-05-01"), SITE, "B1")],
+        vaccinepatients=doses,
+        patients=people,
+    )
+    got = {r["quantile"]: r["age"] for r in approx.approx_age_quantiles(spark, t).collect()}
+    assert got == {0.25: 20, 0.5: 40, 0.75: 60}
