@@ -244,3 +244,53 @@ def test_approx_age_quartiles_on_small_rows(spark):
     )
     got = {r["quantile"]: r["age"] for r in approx.approx_age_quantiles(spark, t).collect()}
     assert got == {0.25: 20, 0.5: 40, 0.75: 60}
+
+
+def test_forecast_repeats_a_steady_weekly_pattern(spark):
+    import datetime as dt
+
+    from vaxtrail.plans import models
+
+    start = d("2022-06-05")  # a Sunday
+    mondays = [start - dt.timedelta(days=6 + 7 * w) for w in range(20)]
+    doses = [(m, SITE, f"P{w}-{i}") for w, m in enumerate(mondays) for i in range(5)]
+    doses += [(d("2022-06-06"), SITE, "future")]  # after the start: never used for training
+    t = make_tables(spark, vaccinations=[(m, SITE, "B1") for m in mondays], vaccinepatients=doses)
+    rows = models.attendance_forecast(spark, t).collect()
+    assert len(rows) == 28
+    for r in rows:
+        assert r["forecast"] == (5.0 if r["date"].weekday() == 0 else 0.0), r
+
+
+def test_classifier_learns_a_product_effect(spark):
+    import datetime as dt
+
+    from vaxtrail.plans import models
+
+    sessions, doses, people, reports = [], [], [], []
+    days = [d("2021-06-01") + dt.timedelta(days=3 * i) for i in range(120)]  # to 2022-05-24
+    for i, day in enumerate(days):
+        batch = "B1" if i % 2 == 0 else "B2"
+        sessions.append((day, SITE, batch))
+        for j in range(4):
+            p = f"P{i:03d}{j}"
+            people.append((p, "p", d("1980-01-01"), "F" if j % 2 else "M"))
+            doses.append((day, SITE, p))
+            if batch == "B1":  # every dose of the first product is followed by a report
+                reports.append((p, "fever", (day + dt.timedelta(days=2)).isoformat()))
+    t = make_tables(
+        spark,
+        vaccinetype=PRODUCTS,
+        vaccinebatch=[("B1", 10, "V01", "M1", d("2021-01-01"), d("2023-01-01"), SITE),
+                      ("B2", 10, "V02", "M1", d("2021-01-01"), d("2023-01-01"), SITE)],
+        vaccinations=sessions,
+        vaccinepatients=doses,
+        patients=people,
+        diagnosis=reports,
+    )
+    scored = models.symptom_report_classifier(spark, t).collect()
+    assert scored and all(0.0 <= r["probability"] <= 1.0 for r in scored)
+    batch_of = {s[0]: s[2] for s in sessions}
+    high = [r["probability"] for r in scored if batch_of[r["vaccinationdate"]] == "B1"]
+    low = [r["probability"] for r in scored if batch_of[r["vaccinationdate"]] == "B2"]
+    assert min(high) > 0.8 and max(low) < 0.2
