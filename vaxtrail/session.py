@@ -28,6 +28,8 @@ def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int =
     the advisory size at run time, so every task holds a slice that fits in
     executor memory.  Scan splits use the same size.  Skewed join partitions
     are split once they exceed five times the median and the target size.
+    Streaming state (the de-duplication keys of weeks of late data) is kept
+    in RocksDB off the JVM heap, with changelog checkpoints.
     """
     partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
     size = str(target_partition_bytes)
@@ -39,6 +41,10 @@ def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int =
         "spark.sql.files.maxPartitionBytes": size,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
