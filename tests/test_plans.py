@@ -49,3 +49,25 @@ def test_date_filters_reach_the_parquet_scan(spark, sf0001):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(logistics.stock_by_station(spark, sf0001))
     assert "ReadSchema: struct<numvaccines:int,location:string>" in plan
+
+
+def test_dose_report_pairs_are_formed_from_aggregated_rows(spark, sf0001):
+    # Both inputs of the date-conditioned pair join are grouped counts, not raw records.
+    plan = safety.symptom_frequency(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join Inner" in line and "reportdate" in line)
+    below = "\n".join(lines[join + 1 :])
+    assert "Aggregate [patientssno" in below and "Aggregate [patient" in below
+
+
+def test_cluster_session_without_checkpoint_dir_is_refused():
+    from types import SimpleNamespace
+
+    from vaxtrail.session import checkpoint_root
+
+    fake = SimpleNamespace(
+        sparkContext=SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None),
+        conf=SimpleNamespace(get=lambda key, default=None: default),
+    )
+    with pytest.raises(RuntimeError):
+        checkpoint_root(fake)
