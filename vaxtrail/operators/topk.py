@@ -28,5 +28,6 @@ def top_k(df: DataFrame, order: Sequence, k: int) -> DataFrame:
     ``k`` rows per partition cross the network.
     """
     limited = df.orderBy(*order).limit(k)
+    # Numbers only the k rows kept by the limit, so one partition suffices.
     w = Window.orderBy(*order)
     return limited.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -99,6 +99,7 @@ def row_ordinal(df: DataFrame, order: str, name: str = "index", partitions: int
     # also when a lost task is recomputed.
     ranged = ranged.checkpoint(eager=True)
     offsets = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__count"))
+    # One row per partition, so the running sum over all of them is tiny.
     offsets = offsets.withColumn(
         "__offset",
         F.sum("__count").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),

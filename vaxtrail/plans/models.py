@@ -109,6 +109,7 @@ def attendance_forecast(
     ranked = errors.unpivot([], CANDIDATES, "candidate", "sae")
     order = {c: i for i, c in enumerate(CANDIDATES)}
     prio = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
+    # One row per candidate profile: a window without partitions is fine here.
     best = ranked.withColumn(
         "__r", F.row_number().over(Window.orderBy(F.col("sae"), prio[F.col("candidate")]))
     ).filter(F.col("__r") == 1).select("candidate")
