@@ -41,6 +41,7 @@ CASES = [
     (logistics.staff_on_duty, logistics.STAFF_ON_DUTY_SQL),
     (logistics.staff_available, logistics.STAFF_AVAILABLE_SQL),
     (logistics.duty_roster_by_date, logistics.DUTY_ROSTER_BY_DATE_SQL),
+    (logistics.staff_exposure_by_day, logistics.STAFF_EXPOSURE_BY_DAY_SQL),
     (logistics.staff_shift_matrix, logistics.STAFF_SHIFT_MATRIX_SQL),
     (logistics.unvaccinated_staff_by_station, logistics.UNVACCINATED_STAFF_BY_STATION_SQL),
     (logistics.batch_locations, logistics.BATCH_LOCATIONS_SQL),

@@ -75,6 +75,24 @@ def duty_roster_by_date(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def staff_exposure_by_day(spark: SparkSession, source) -> DataFrame:
+    """Per staff member and session date, the distinct people dosed where they were rostered.
+
+    A worker counts as present at a session when rostered at its site on its
+    weekday (as in ``duty_roster_by_date``); exposure is the number of
+    distinct known-or-unknown people (non-null ssno) dosed at those sessions
+    that day.  Output: ssno, vaccinationdate, sessions, patients.
+    """
+    t = tables_of(spark, source)
+    roster = duty_roster_by_date(spark, t).select("vaccinationdate", "location", "ssno")
+    doses = distinct_doses(t).filter(F.col("patientssno").isNotNull())
+    exposed = roster.join(doses, ["vaccinationdate", "location"], "left")
+    return exposed.groupBy("ssno", "vaccinationdate").agg(
+        F.count_distinct("location").alias("sessions"),
+        F.count_distinct("patientssno").alias("patients"),
+    )
+
+
 def staff_shift_matrix(spark: SparkSession, source) -> DataFrame:
     """Distinct workers rostered at each station on each weekday (0 if none)."""
     shifts = tables_of(spark, source).shifts.filter(F.col("weekday").isin(WEEKDAYS))
@@ -434,6 +452,20 @@ JOIN shifts sh ON sh.station = v.location AND sh.weekday = dayname(v.vaccination
 JOIN staffmembers st ON st.ssno = sh.worker
 """
 
+STAFF_EXPOSURE_BY_DAY_SQL = """
+WITH roster AS (
+  SELECT DISTINCT v.vaccinationdate, v.location, st.ssno
+  FROM vaccinations v
+  JOIN shifts sh ON sh.station = v.location AND sh.weekday = dayname(v.vaccinationdate)
+  JOIN staffmembers st ON st.ssno = sh.worker
+),
+d AS (SELECT DISTINCT vaccinationdate, location, patientssno FROM vaccinepatients WHERE patientssno IS NOT NULL)
+SELECT r.ssno, r.vaccinationdate, CAST(count(DISTINCT r.location) AS BIGINT) AS sessions,
+       CAST(count(DISTINCT d.patientssno) AS BIGINT) AS patients
+FROM roster r LEFT JOIN d ON d.vaccinationdate = r.vaccinationdate AND d.location = r.location
+GROUP BY r.ssno, r.vaccinationdate
+"""
+
 STAFF_SHIFT_MATRIX_SQL = "SELECT station, " + ", ".join(
     f"CAST(count(DISTINCT worker) FILTER (WHERE weekday = '{w}') AS BIGINT) AS {w}" for w in WEEKDAYS
 ) + " FROM shifts GROUP BY station"
