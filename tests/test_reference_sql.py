@@ -51,6 +51,7 @@ CASES = [
     (logistics.stock_by_station, logistics.STOCK_BY_STATION_SQL),
     (logistics.stock_by_station_type, logistics.STOCK_BY_STATION_TYPE_SQL),
     (logistics.unexpired_stock_by_station, logistics.UNEXPIRED_STOCK_BY_STATION_SQL),
+    (logistics.site_weekly_utilisation, logistics.SITE_WEEKLY_UTILISATION_SQL),
     (logistics.session_batch_usage, logistics.SESSION_BATCH_USAGE_SQL),
     (logistics.reserve_estimate, logistics.RESERVE_ESTIMATE_SQL),
     (logistics.sessions_without_attendees, logistics.SESSIONS_WITHOUT_ATTENDEES_SQL),

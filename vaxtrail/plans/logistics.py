@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaxtrail.functions.dates import weekday_name
+from vaxtrail.functions.dates import week_start, weekday_name
 from vaxtrail.functions.labels import flag_to_boolean
 from vaxtrail.operators.relational import latest_per_key
 from vaxtrail.operators.stats import mean_plus_stddev
@@ -277,6 +277,42 @@ def batch_movement_summary(spark: SparkSession, source) -> DataFrame:
 # ---------------------------------------------------------------- stock
 
 
+def site_weekly_utilisation(spark: SparkSession, source) -> DataFrame:
+    """Per site and week with doses: doses given against the stock usable that week.
+
+    Doses are distinct dose records at the site (location as stored) in the
+    week starting on Monday ``week_start``.  Stock is the sum of numvaccines
+    of batches recorded at the site that were produced on or before
+    ``week_start`` and expire on or after it (a null expiry does not count).
+    ``utilisation`` = doses / stock, null without stock.  The batch side is
+    joined on site and filtered by date per week, so the work per site is
+    weeks x batches, not doses x batches.
+    """
+    t = tables_of(spark, source)
+    weekly = (
+        distinct_doses(t)
+        .withColumn("week_start", week_start("vaccinationdate"))
+        .groupBy("location", "week_start")
+        .agg(F.count(F.lit(1)).alias("doses"))
+    )
+    batches = t.vaccinebatch.select("location", "numvaccines", "dateproduced", "expirationdate")
+    usable = (
+        weekly.select("location", "week_start")
+        .join(batches, "location")
+        .filter((F.col("dateproduced") <= F.col("week_start")) & (F.col("expirationdate") >= F.col("week_start")))
+        .groupBy("location", "week_start")
+        .agg(F.sum("numvaccines").alias("stock"))
+    )
+    out = weekly.join(usable, ["location", "week_start"], "left")
+    return out.select(
+        "location",
+        "week_start",
+        F.col("doses").cast("long"),
+        F.col("stock").cast("long"),
+        F.when(F.col("stock") > 0, F.col("doses") / F.col("stock")).cast("double").alias("utilisation"),
+    )
+
+
 def stock_by_station(spark: SparkSession, source) -> DataFrame:
     """Total doses in batches recorded at each site; null for a site without batches.
 
@@ -525,6 +561,22 @@ SELECT b.batchid, b.location, CAST(coalesce(a.legs, 0) AS BIGINT) AS legs, a.fd
 FROM vaccinebatch b LEFT JOIN agg a ON a.batchid = b.batchid LEFT JOIN sites s ON s.batchid = b.batchid
 """
 
+SITE_WEEKLY_UTILISATION_SQL = """
+WITH w AS (
+  SELECT location, CAST(date_trunc('week', vaccinationdate) AS DATE) AS week_start, count(*) AS doses
+  FROM (SELECT DISTINCT * FROM vaccinepatients) GROUP BY ALL
+),
+s AS (
+  SELECT w.location, w.week_start, sum(b.numvaccines) AS stock
+  FROM w JOIN vaccinebatch b ON b.location = w.location
+  WHERE b.dateproduced <= w.week_start AND b.expirationdate >= w.week_start
+  GROUP BY ALL
+)
+SELECT w.location, w.week_start, CAST(w.doses AS BIGINT) AS doses, CAST(s.stock AS BIGINT) AS stock,
+       CASE WHEN s.stock > 0 THEN CAST(w.doses AS DOUBLE) / s.stock END AS utilisation
+FROM w LEFT JOIN s ON s.location = w.location AND s.week_start = w.week_start
+"""
+
 STOCK_BY_STATION_SQL = """
 SELECT vs.name, CAST(sum(b.numvaccines) AS BIGINT) AS totalnoofvaccines
 FROM vaccinationstations vs LEFT JOIN vaccinebatch b ON b.location = vs.name GROUP BY vs.name
