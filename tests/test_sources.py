@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from vaxtrail.sources.sinks import append_table, overwrite_table, recreate_table
+from vaxtrail.sources.sinks import append_table, read_current, recreate_table, write_version
 from vaxtrail.sources.sql import sql_source
 
 
@@ -21,13 +21,17 @@ def test_sql_source_binds_parameters(spark, sf0001):
 
 def test_sinks_round_trip(spark):
     path = tempfile.mkdtemp(prefix="vaxtrail-sink-") + "/t"
-    empty = recreate_table(spark, path, "a int, b string")
+    empty = recreate_table(spark, path + "_empty", "a int, b string")
     assert empty.count() == 0 and empty.columns == ["a", "b"]
     append_table(spark.createDataFrame([("x", 1)], "b string, a int"), path)
     append_table(spark.createDataFrame([(2, "y")], "a int, b string"), path)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "x"), (2, "y")]
-    out = overwrite_table(spark.createDataFrame([(3, "z")], "a int, b string"), path)
+    # The first append fixes the column order; later appends are matched by name.
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("x", 1), ("y", 2)]
+    versioned = path + "_versions"
+    recreate_table(spark, versioned, "a int, b string")
+    out = write_version(spark.createDataFrame([(3, "z")], "a int, b string"), versioned)
     assert [tuple(r) for r in out.collect()] == [(3, "z")]
+    assert [tuple(r) for r in read_current(spark, versioned).collect()] == [(3, "z")]
 
 
 def test_cli_lists_and_runs_analyses(spark, sf0001, capsys):

@@ -12,7 +12,7 @@ from vaxtrail.operators.reshape import crosstab_column_percent, crosstab_count,
 from vaxtrail.operators.windows import first_two_events, row_ordinal, running_sum
 from vaxtrail.plans.facts import DOSE_FACTS_CTE, distinct_doses, dose_facts_frame
 from vaxtrail.session import scratch_path
-from vaxtrail.sources.sinks import overwrite_table
+from vaxtrail.sources.sinks import write_version
 from vaxtrail.sources.tables import Tables, tables_of
 
 DEFAULT_AS_OF = "2021-06-01"
@@ -65,13 +65,13 @@ def patient_dose_history(spark: SparkSession, source, overflow: str = "error", t
 
     Doses are ordered by date, then site.  With ``overflow="error"`` a
     patient with a third dose fails the job and nothing is written; with
-    ``"ignore"`` later doses are left out.  The result is stored at
-    ``target`` (default ``derived/patientvaccineinfo`` below the shared
-    checkpoint folder) and read back from there.
+    ``"ignore"`` later doses are left out.  The result is stored as a new
+    version of the table at ``target`` (default ``derived/patientvaccineinfo``
+    below the shared checkpoint folder) and read back from there.
     """
     df = patient_dose_history_frame(tables_of(spark, source), overflow)
     path = target or scratch_path(spark, "derived", "patientvaccineinfo")
-    return overwrite_table(df, path)
+    return write_version(df, path)
 
 
 def two_dose_patients(spark: SparkSession, source) -> DataFrame:

@@ -7,9 +7,10 @@ loaded.  Tables are checked parents first.  Rejected rows go to a
 quarantine table with their reasons.
 
 Publishing is all-or-nothing: each run writes into a fresh run folder and
-only after every table has been written is a small marker table pointing at
-that run overwritten.  An interrupted run leaves an unpublished folder
-behind and a rerun starts a new one, so rows are never duplicated.
+only after every table has been written adds a small marker naming that
+run; the newest marker is the published run.  An interrupted run leaves an
+unpublished folder behind and a rerun starts a new one, so rows are never
+duplicated, and nothing that exists is ever deleted.
 Children are validated against the parents as written, which also cuts
 the lineage between tables.
 """
@@ -105,7 +106,7 @@ def load_vaccine_tables(spark: SparkSession, source, target: str | None = None)
     ``target`` (default ``vaccine_tables`` below the shared checkpoint folder)
     receives ``runs/<run id>/<table>`` for clean tables,
     ``runs/<run id>/_quarantine`` for rejected rows and their reasons, and
-    the ``_published`` marker naming the published run.  Exact repeated rows
+    a ``_published/<run id>`` marker once the run is complete.  Exact repeated rows
     collapse to one and count nowhere; diagnosis rows all load (repeats and
     nulls included) with 0 rejected.
     """
@@ -118,15 +119,15 @@ def load_vaccine_tables(spark: SparkSession, source, target: str | None = None)
     for table in TABLE_ORDER:
         path = os.path.join(run_dir, table)
         if table in EXEMPT_TABLES:
-            _clustered(table, typed(table, t[table])).write.mode("overwrite").parquet(path)
+            _clustered(table, typed(table, t[table])).write.mode("errorifexists").parquet(path)
         else:
             # The check (joins to parents and key counts) runs once; clean
             # rows and rejects are then split from its written result.
             checked_path = os.path.join(run_dir, "_checked", table)
-            check_table(table, t[table], loaded).write.mode("overwrite").parquet(checked_path)
+            check_table(table, t[table], loaded).write.mode("errorifexists").parquet(checked_path)
             checked = spark.read.parquet(checked_path)
             clean = checked.filter(F.size("__reasons") == 0).drop("__reasons")
-            _clustered(table, clean).write.mode("overwrite").parquet(path)
+            _clustered(table, clean).write.mode("errorifexists").parquet(path)
             rejected = checked.filter(F.size("__reasons") > 0).select(
                 F.lit(table).alias("table_name"),
                 F.to_json(F.struct(*TABLES[table].column_names())).alias("row"),
@@ -134,15 +135,17 @@ def load_vaccine_tables(spark: SparkSession, source, target: str | None = None)
             )
             rejected.write.mode("append").parquet(quarantine_dir)
         loaded[table] = spark.read.parquet(path)
-    # Publish: the marker is overwritten only after every table is written.
+    # Publish: a run's marker is written only after all its tables; the newest
+    # marker names the published run.  Markers are only ever added.
     marker = spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("published_at"))
-    marker.write.mode("overwrite").json(os.path.join(root, MARKER))
+    marker.write.mode("errorifexists").json(os.path.join(root, MARKER, run_id))
     return load_summary(spark, run_dir)
 
 
 def published_run(spark: SparkSession, target: str) -> str:
     """Folder of the currently published run below ``target``."""
-    run_id = spark.read.json(os.path.join(target, MARKER)).first()["run_id"]
+    markers = spark.read.json(os.path.join(target, MARKER, "*"))
+    run_id = markers.orderBy(F.desc("published_at"), F.desc("run_id")).first()["run_id"]
     return os.path.join(target, "runs", run_id)
 
 

@@ -18,7 +18,7 @@ from vaxtrail.plans.facts import (
     repaired_reports,
 )
 from vaxtrail.session import scratch_path
-from vaxtrail.sources.sinks import overwrite_table
+from vaxtrail.sources.sinks import write_version
 from vaxtrail.sources.tables import Tables, tables_of
 
 DEFAULT_AFTER = "2021-05-10"
@@ -84,12 +84,13 @@ def patient_symptoms(spark: SparkSession, source, target: str | None = None) ->
     """Every symptom report with the reporter's gender and birth date, stored as a table.
 
     Unknown reporters keep their report with null demographics.  The result
-    is written to ``target`` (default: ``derived/patientsymptoms`` below the
-    shared checkpoint folder) and read back from there.
+    is stored as a new version of the table at ``target`` (default:
+    ``derived/patientsymptoms`` below the shared checkpoint folder) and read
+    back from there.
     """
     df = patient_symptoms_frame(tables_of(spark, source))
     path = target or scratch_path(spark, "derived", "patientsymptoms")
-    return overwrite_table(df, path)
+    return write_version(df, path)
 
 
 def top_symptoms_by_gender(spark: SparkSession, source, k: int = 3) -> DataFrame:

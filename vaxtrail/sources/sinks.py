@@ -1,22 +1,51 @@
-"""Table sinks: overwrite, append, typed empty tables and named views."""
+"""Table sinks: versioned replacement, append, typed empty tables and named views.
+
+Writers never delete: replacing a table writes a new ``version=<id>``
+folder below its path, and readers take the newest version.  Earlier
+versions stay until an operator removes them, so a failed or concurrent
+write can never destroy the table a reader is using.
+"""
 
 from __future__ import annotations
 
+import os
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "version"
+
 
+def new_version_id() -> str:
+    """A version id that sorts by creation time (UTC), with a random suffix."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` (rows and schema) and return it read back."""
-    writer = df.write.mode("overwrite")
+
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as a new version of the table at ``path`` and return that version.
+
+    This is how a table is replaced (rows and schema): the new version
+    becomes the current one; nothing is deleted.
+    """
+    target = os.path.join(path, f"{VERSION}={new_version_id()}")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a versioned table."""
+    versions = spark.read.parquet(path)
+    latest = versions.select(F.max(VERSION)).scalar()
+    return versions.filter(F.col(VERSION) == latest).drop(VERSION)
 
 
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to the Parquet table at ``path``, matching columns by name."""
-    existing_cols = None
     spark = df.sparkSession
     try:
         existing_cols = spark.read.parquet(path).columns
@@ -28,9 +57,8 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def recreate_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Drop the table at ``path`` if present and create it empty with ``schema``."""
-    empty = spark.createDataFrame([], schema)
-    return overwrite_table(empty, path)
+    """Make an empty table with ``schema`` the current version at ``path``."""
+    return write_version(spark.createDataFrame([], schema), path)
 
 
 def define_view(df: DataFrame, name: str) -> DataFrame:

@@ -12,10 +12,10 @@ from vaxtrail.streaming.engine import (
     append_new_distinct,
     read_result,
     read_table_stream,
-    replace_partitions,
     rows_in,
     run_until_caught_up,
     stream_paths,
+    write_batch,
 )
 
 # Dose records may arrive this long after records with later dates.
@@ -60,7 +60,8 @@ def stream_daily_dose_counts(spark: SparkSession, source: str, files_per_trigger
 
     Each micro-batch appends its new distinct records (compared with those
     already written, so repeats are caught however late they come) and then
-    recomputes the counts of only the days it touched.  Late records of any
+    recomputes the counts of only the days it touched; a day's current
+    counts are those of the newest batch that touched it.  Late records of any
     age are included.  Returns: vaccinationdate, doses, patients.
     """
     paths = stream_paths(spark, "daily_dose_counts", source)
@@ -71,10 +72,10 @@ def stream_daily_dose_counts(spark: SparkSession, source: str, files_per_trigger
         counts = rows.groupBy("vaccinationdate").agg(
             F.count(F.lit(1)).alias("doses"), F.count_distinct("patientssno").alias("patients")
         )
-        replace_partitions(counts, paths["result"], "vaccinationdate")
+        write_batch(counts, paths["result"], batch_id, "vaccinationdate")
 
     run_until_caught_up(read_table_stream(spark, source, "vaccinepatients", files_per_trigger), paths["checkpoint"], process)
-    result = read_result(spark, paths["result"], "doses bigint, patients bigint, vaccinationdate date")
+    result = read_result(spark, paths["result"], "doses bigint, patients bigint, vaccinationdate date", "vaccinationdate")
     return result.select(
         F.col("vaccinationdate").cast("date"), F.col("doses").cast("long"), F.col("patients").cast("long")
     )
@@ -103,13 +104,16 @@ def stream_session_overuse(spark: SparkSession, source: str, files_per_trigger:
             .filter(F.col("attendees") > F.col("numvaccines"))
             .select("location", "batchid", "attendees", "numvaccines", "vaccinationdate")
         )
-        # Attendee sets only grow, so a flagged session stays flagged; days of
-        # this batch without any flagged session simply write nothing.
-        replace_partitions(flagged, paths["result"], "vaccinationdate")
+        # Attendee sets only grow, so a flagged session stays flagged: the
+        # newest batch that wrote a day holds all of that day's flags.
+        write_batch(flagged, paths["result"], batch_id, "vaccinationdate")
 
     run_until_caught_up(read_table_stream(spark, source, "vaccinepatients", files_per_trigger), paths["checkpoint"], process)
     result = read_result(
-        spark, paths["result"], "location string, batchid string, attendees bigint, numvaccines int, vaccinationdate date"
+        spark,
+        paths["result"],
+        "location string, batchid string, attendees bigint, numvaccines int, vaccinationdate date",
+        "vaccinationdate",
     )
     return result.select(
         F.col("vaccinationdate").cast("date"),

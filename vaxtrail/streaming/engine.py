@@ -7,10 +7,13 @@ between writing and committing) changes nothing:
 
 * new distinct rows are found by an anti join with the rows already
   written by *earlier* batches, and are written to a folder named by the
-  batch id, which a replay overwrites;
+  batch id; a replayed batch whose folder was already committed writes
+  nothing (Spark only publishes a write's files when the write commits);
 * aggregates are recomputed only for the date partitions a batch touched,
-  from the rows written so far, and replace exactly those partitions
-  (dynamic partition overwrite).
+  from the rows written so far, and written under the batch id; readers take
+  each partition's rows from the newest batch that wrote it.
+
+Nothing is ever overwritten or deleted.
 
 Why not a native streaming aggregation: in append mode a day's count is
 emitted only once the watermark passes it, so the last ``lateness`` of days
@@ -31,6 +34,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaxtrail.operators.relational import latest_per_key
 from vaxtrail.schema import TABLES
 from vaxtrail.session import scratch_path
 
@@ -107,22 +111,35 @@ def append_new_distinct(
         )
         cond = [fresh[k].eqNullSafe(earlier[k]) for k in keys]
         fresh = fresh.join(earlier, cond, "left_anti")
-    fresh.write.mode("overwrite").partitionBy(partition).parquet(os.path.join(rows_path, f"batch_id={batch_id}"))
+    write_batch(fresh, rows_path, batch_id, partition)
     return touched
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None = None) -> None:
+    """Write a micro-batch's rows under ``batch_id=<n>`` unless an earlier attempt committed them."""
+    target = os.path.join(path, f"batch_id={batch_id}")
+    if table_exists(df.sparkSession, target):
+        return
+    writer = df.write.mode("append")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(target)
+
+
 def rows_in(spark: SparkSession, rows_path: str, touched: DataFrame, partition: str) -> DataFrame:
     """All rows written so far in the touched partitions."""
     return spark.read.parquet(rows_path).join(touched, partition, "left_semi").drop("batch_id")
 
 
-def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+def read_result(spark: SparkSession, path: str, schema: str, partition: str | None = None) -> DataFrame:
+    """The maintained result table, or an empty frame before the first batch.
 
-
-def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The maintained result table, or an empty frame before the first batch."""
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+    With ``partition``, every partition value's rows come from the newest
+    batch that wrote it (a grouped maximum joined back).
+    """
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(path)
+    if partition is None:
+        return rows.drop("batch_id")
+    return latest_per_key(rows, [partition], "batch_id").drop("batch_id")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +9,14 @@ from vaxtrail.functions.dates import repair_date, week_start
 from vaxtrail.plans.facts import REPAIRED_REPORTS_CTE
 from vaxtrail.sources.tables import table_scan
 from vaxtrail.streaming.engine import (
-    table_exists,
     append_new_distinct,
     read_result,
     read_table_stream,
-    replace_partitions,
     rows_in,
     run_until_caught_up,
     stream_paths,
+    table_exists,
+    write_batch,
 )
 
 
@@ -43,10 +41,12 @@ def stream_weekly_symptom_reports(spark: SparkSession, source: str, files_per_tr
         counts = rows.groupBy("week_start", "symptom").agg(
             F.count(F.lit(1)).alias("reports"), F.count_distinct("patient").alias("patients")
         )
-        replace_partitions(counts, paths["result"], "week_start")
+        write_batch(counts, paths["result"], batch_id, "week_start")
 
     run_until_caught_up(read_table_stream(spark, source, "diagnosis", files_per_trigger), paths["checkpoint"], process)
-    result = read_result(spark, paths["result"], "symptom string, reports bigint, patients bigint, week_start date")
+    result = read_result(
+        spark, paths["result"], "symptom string, reports bigint, patients bigint, week_start date", "week_start"
+    )
     return result.select(
         F.col("week_start").cast("date"), "symptom", F.col("reports").cast("long"), F.col("patients").cast("long")
     )
@@ -79,7 +79,7 @@ def stream_critical_alerts(spark: SparkSession, source: str, files_per_trigger:
         alerts = fresh.join(people, "patient", "left").select(
             "patient", "symptom", "reportdate", F.coalesce(F.col("__known"), F.lit(False)).alias("known_patient")
         )
-        alerts.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
+        write_batch(alerts, alerts_path, batch_id)
 
     run_until_caught_up(read_table_stream(spark, source, "diagnosis", files_per_trigger), paths["checkpoint"], process)
     result = read_result(spark, alerts_path, "patient string, symptom string, reportdate date, known_patient boolean")
