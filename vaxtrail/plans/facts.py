@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtrail.functions.dates import repair_date, repair_date_rule
+from vaxtrail.sources.sinks import write_version
 from vaxtrail.sources.tables import Tables, tables_of
 
 DOSE_KEY = ["vaccinationdate", "location", "patientssno"]
@@ -71,17 +72,16 @@ def dose_facts(spark: SparkSession, source) -> DataFrame:
 def store_dose_facts(spark: SparkSession, source, target: str) -> Tables:
     """Compute the dose facts once, store them, and return tables that reuse them.
 
-    The facts are written range-partitioned and sorted by vaccinationdate,
-    so date filters skip files.  Every analysis run on the returned
+    The facts are written as a new version of the table at ``target``,
+    range-partitioned and sorted by vaccinationdate, so date filters skip
+    files.  Every analysis run on the returned
     ``Tables`` reads the stored facts instead of joining doses to sessions
     again, which at scale saves a shuffle of the dose table per analysis.
     """
     t = tables_of(spark, source)
     facts = dose_facts_frame(t, with_batch_flag=True)
-    facts.repartitionByRange("vaccinationdate").sortWithinPartitions("vaccinationdate").write.mode(
-        "overwrite"
-    ).parquet(target)
-    return t.with_frame(STORED_DOSE_FACTS, spark.read.parquet(target))
+    clustered = facts.repartitionByRange("vaccinationdate").sortWithinPartitions("vaccinationdate")
+    return t.with_frame(STORED_DOSE_FACTS, write_version(clustered, target))
 
 
 def batched_doses(t: Tables) -> DataFrame:
