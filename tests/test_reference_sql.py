@@ -64,6 +64,7 @@ CASES = [
     (logistics.batch_remaining_doses, logistics.BATCH_REMAINING_DOSES_SQL),
     (logistics.expired_unused_doses, logistics.EXPIRED_UNUSED_DOSES_SQL),
     (coverage.second_dose_follow_up, coverage.SECOND_DOSE_FOLLOW_UP_SQL),
+    (coverage.booster_due, coverage.BOOSTER_DUE_SQL),
     (contacts.patient_contacts, contacts.PATIENT_CONTACTS_SQL),
     (contacts.staff_contacts, contacts.STAFF_CONTACTS_SQL),
     (contacts.contact_counts_by_worker, contacts.CONTACT_COUNTS_BY_WORKER_SQL),

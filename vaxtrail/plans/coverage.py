@@ -104,6 +104,29 @@ def second_dose_follow_up(
     )
 
 
+def booster_due(spark: SparkSession, source, months: int = 6, as_of: str = "2022-07-02") -> DataFrame:
+    """People whose latest dose is more than ``months`` months before ``as_of``, per age band and product.
+
+    A person's latest dose is their greatest distinct dose record by date
+    (then site), taken with a grouped maximum; its product may be null (no
+    session or batch).  Age bands are at ``as_of``; a null band is its own
+    group.  Output: agegroup, vaccineid, people.
+    """
+    t = tables_of(spark, source)
+    day = F.lit(as_of).cast("date")
+    facts = dose_facts_frame(t).select("patientssno", "vaccinationdate", "location", "vaccineid")
+    latest = facts.groupBy("patientssno").agg(
+        F.max(F.struct("vaccinationdate", "location", "vaccineid")).alias("__last")
+    )
+    people = patient_age_groups_frame(t, as_of).select("ssno", "agegroup")
+    due = latest.filter(F.col("__last.vaccinationdate") < F.add_months(day, -months)).join(
+        people, F.col("patientssno") == F.col("ssno")
+    )
+    return due.groupBy("agegroup", F.col("__last.vaccineid").alias("vaccineid")).agg(
+        F.count(F.lit(1)).alias("people")
+    )
+
+
 def dose_interval_summary(spark: SparkSession, source) -> DataFrame:
     """Days between first and second dose per (first product, second product) pair."""
     hist = patient_dose_history_frame(tables_of(spark, source), overflow="ignore")
@@ -335,6 +358,20 @@ SELECT ssno, vaccinetype1, date1, date2, gap_days,
 FROM g WHERE gap_days > 42
 """
 
+BOOSTER_DUE_SQL = f"""
+WITH {DOSE_FACTS_CTE},
+{_DOSE_COUNTS_CTE.replace(DEFAULT_AS_OF, "2022-07-02")},
+latest AS (
+  SELECT patientssno, arg_max_null(vaccineid, (vaccinationdate, location)) AS vaccineid,
+         max(vaccinationdate) AS last_date
+  FROM dose_facts GROUP BY patientssno
+)
+SELECT b.agegroup, l.vaccineid, CAST(count(*) AS BIGINT) AS people
+FROM latest l JOIN banded b ON b.ssno = l.patientssno
+WHERE l.last_date < DATE '2022-07-02' - INTERVAL 6 MONTH
+GROUP BY ALL
+"""
+
 DOSE_INTERVAL_SUMMARY_SQL = f"""
 WITH {_HISTORY_CTE}
 SELECT vaccinetype1, vaccinetype2, CAST(count(*) AS BIGINT) AS people,
