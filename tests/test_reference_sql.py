@@ -48,6 +48,7 @@ CASES = [
     (logistics.misplaced_batches, logistics.MISPLACED_BATCHES_SQL),
     (logistics.transit_days_by_route, logistics.TRANSIT_DAYS_BY_ROUTE_SQL),
     (logistics.batch_movement_summary, logistics.BATCH_MOVEMENT_SUMMARY_SQL),
+    (logistics.cold_chain_risk, logistics.COLD_CHAIN_RISK_SQL),
     (logistics.stock_by_station, logistics.STOCK_BY_STATION_SQL),
     (logistics.stock_by_station_type, logistics.STOCK_BY_STATION_TYPE_SQL),
     (logistics.unexpired_stock_by_station, logistics.UNEXPIRED_STOCK_BY_STATION_SQL),

@@ -237,6 +237,31 @@ def transit_days_by_route(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def cold_chain_risk(spark: SparkSession, source, max_days: int = 1, below_celsius: int = 0) -> DataFrame:
+    """Transport legs of frozen products that took longer than ``max_days``.
+
+    A product counts as frozen when its storage range ends below
+    ``below_celsius`` (tempmax).  Exact repeated legs count once; legs of
+    unknown batches or products are left out.  Output: batchid, vaccineid,
+    departuredestination, arrivaldestination, departuredate, arrivaldate,
+    transit_days.
+    """
+    t = tables_of(spark, source)
+    frozen = t.vaccinetype.filter(F.col("tempmax") < below_celsius).select(F.col("id").alias("vaccineid"))
+    batches = t.vaccinebatch.select("batchid", "vaccineid").join(frozen, "vaccineid", "left_semi")
+    legs = t.transportationlog.distinct().join(batches, "batchid")
+    days = F.datediff("arrivaldate", "departuredate")
+    return legs.filter(days > max_days).select(
+        "batchid",
+        "vaccineid",
+        "departuredestination",
+        "arrivaldestination",
+        "departuredate",
+        "arrivaldate",
+        days.cast("int").alias("transit_days"),
+    )
+
+
 def batch_movement_summary(spark: SparkSession, source) -> DataFrame:
     """Per batch: legs, first departure, last arrival, sites touched and whether it ends at its location."""
     t = tables_of(spark, source)
@@ -577,6 +602,15 @@ SELECT w.location, w.week_start, CAST(w.doses AS BIGINT) AS doses, CAST(s.stock
 FROM w LEFT JOIN s ON s.location = w.location AND s.week_start = w.week_start
 """
 
+COLD_CHAIN_RISK_SQL = """
+SELECT t.batchid, b.vaccineid, t.departuredestination, t.arrivaldestination, t.departuredate, t.arrivaldate,
+       CAST(t.arrivaldate - t.departuredate AS INTEGER) AS transit_days
+FROM (SELECT DISTINCT * FROM transportationlog) t
+JOIN vaccinebatch b ON b.batchid = t.batchid
+WHERE b.vaccineid IN (SELECT id FROM vaccinetype WHERE tempmax < 0)
+  AND t.arrivaldate - t.departuredate > 1
+"""
+
 STOCK_BY_STATION_SQL = """
 SELECT vs.name, CAST(sum(b.numvaccines) AS BIGINT) AS totalnoofvaccines
 FROM vaccinationstations vs LEFT JOIN vaccinebatch b ON b.location = vs.name GROUP BY vs.name
