@@ -45,8 +45,10 @@ def base_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     })
     rows = rows.withColumn("two", joined_hashes(F.col("one"), F.col("one"), 1, F.col("n_words") - 1))
     rows = rows.withColumn("four", joined_hashes(F.col("two"), F.col("two"), 2, F.col("n_words") - 3))
-    rows = rows.withColumn("five", joined_hashes(F.col("four"), F.col("one"), 4, F.col("n_words") - 4))
-    return rows.withColumn("n_repeat_words", _repeated_words(F.col("five"))).select(
+    five = joined_hashes(F.col("four"), F.col("one"), 4, F.col("n_words") - 4)
+    # Most texts repeat no four words, and so no five.
+    repeated = F.when(F.size(F.array_distinct("four")) < F.size("four"), _repeated_words(five)).otherwise(0)
+    return rows.withColumn("n_repeat_words", repeated).select(
         "key", "text", "rare", "words", "n_words", "word_chars",
         F.length(F.regexp_replace("rare", r"[^#*$%&|<>]+", "")).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"), "n_repeat_words",
@@ -72,8 +74,8 @@ def _repeated_words(windows: Column) -> Column:
             lambda acc: acc["n"],
         )
 
-    once = F.transform(F.array(placed), lambda values: covered(F.array_sort(F.array_distinct(pairs(values)))))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(once[0])
+    # The array of one element gives the sorted windows a name: they are sorted once.
+    return F.transform(F.array(placed), lambda values: covered(F.array_sort(F.array_distinct(pairs(values)))))[0]
 
 
 def rare_characters(text: Column) -> Column:
@@ -95,18 +97,22 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple
     by the number of languages: ``COMMON_WORDS`` words for each.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    known = known.withColumns({"words": words(F.col("text")), "rare": rare_characters(F.col("text"))})
-    measured = known.select("lang", class_shares("rare", "text").alias("s"), F.size("words").alias("n"))
-    totals = measured.groupBy("lang").agg(F.sum("n"), *[F.avg(F.col("s")[i]) for i in range(len(CLASSES) + 1)]).collect()
-    classes = {row[0]: list(row[2:]) for row in totals}
-    size = {row[0]: max(row[1], 1) for row in totals}
-    every = known.select("lang", F.explode("words").alias("word"))
-    counts = every.where(F.length("word") <= COMMON_LENGTH).groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    measured = known.withColumn("rare", rare_characters(F.col("text"))).select("lang", class_shares("rare", "text").alias("s"))
+    averages = measured.groupBy("lang").agg(*[F.avg(F.col("s")[i]) for i in range(len(CLASSES) + 1)]).collect()
+    classes = {row[0]: list(row[1:]) for row in averages}
+    # Longer words only count towards the total, under the empty word.
+    every = known.select("lang", F.explode(words(F.col("text"))).alias("word"))
+    short = F.when(F.length("word") <= COMMON_LENGTH, F.col("word")).otherwise("")
+    counts = every.groupBy("lang", short.alias("word")).count()
+    by_lang = Window.partitionBy("lang")
+    ranked = counts.withColumns({
+        "total": F.sum("count").over(by_lang),
+        "place": F.row_number().over(by_lang.orderBy(F.col("word") == "", F.desc("count"), "word")),
+    })
     langs = sorted(classes)
     common: dict[str, list[float]] = {}
-    for name, word, count, _ in counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).collect():
-        common.setdefault(word, [0.0] * len(langs))[langs.index(name)] = count / size[name]
+    for row in ranked.where((F.col("place") <= COMMON_WORDS) & (F.col("word") != "")).collect():
+        common.setdefault(row["word"], [0.0] * len(langs))[langs.index(row["lang"])] = row["count"] / row["total"]
     return [classes[x] for x in langs], common
 
 
@@ -140,7 +146,7 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     table = F.create_map(*[x for w, q in common.items() for x in (F.lit(w), F.array(*map(F.lit, q)))])
     rest = F.array(*[F.lit(1.0 - sum(q[i] for q in common.values())) for i in range(len(shares))])
     rows = rows.withColumn("found", F.filter("words", lambda w: w.isin(*common))).withColumn("bins", F.transform(F.array_distinct("found"), lambda w: F.struct(
-        (F.size(F.filter("found", lambda x: x == w)) / F.col("n_words")).alias("p"), F.element_at(table, w).alias("q"),
+        ((F.size("found") - F.size(F.array_remove("found", w))) / F.col("n_words")).alias("p"), F.element_at(table, w).alias("q"),
     ))).withColumn("shares", class_shares("rare", "text"))
 
     def distances(i: Column, reference: Column) -> Column:

@@ -21,7 +21,9 @@ def fold(key: str, folds: int) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text, between runs of ASCII white space; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE), lambda w: w != "")
+    # Without white space at the ends, the cut leaves no empty words.
+    bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, WHITE))
 
 
 def joined_hashes(left: Column, right: Column, shift: int, count: Column) -> Column:
