@@ -211,8 +211,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
             counts = {0: Counter(), 1: Counter()}
             for value, toxic in set(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
                 words = distinct_words(value or "")
-                for word in words - known.keys():
-                    known[word] = plain_word(word, shared.value)
+                for word in words:
+                    if word not in known:
+                        known[word] = plain_word(word, shared.value)
                 counts[toxic].update(_features({known[w] for w in words} - {""}))
                 counts[toxic][""] += 1
             keys = list(counts[0] | counts[1])
