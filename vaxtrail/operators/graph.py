@@ -10,6 +10,7 @@ lost executor be recovered from the last round instead of from the start.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,42 +18,51 @@ from pyspark.sql import functions as F
 from vaxtrail.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as edges ``a, b``.
+
+    Output: node, component (the smallest node of the component) for every
+    node that has an edge to another.  Each round points the neighbours of a
+    node at the smallest node around it, first the larger ones, then the
+    smaller ones, until every node points at its component's smallest node.
+    Path lengths shrink by a factor each round, so long chains settle in
+    about log n rounds.  Minima are combined before they are shuffled, and
+    the joins can be split where one node has very many neighbours.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    before = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        links = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        low = links.groupBy("a").agg(F.min("b").alias("low"))
+        joined = links.join(low, "a")
+        links = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(low).where("a <> b").distinct().checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+        before = state
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
     ``nodes`` has a ``node`` column (string, distinct); ``memberships`` has
     ``node`` and ``group`` columns: nodes sharing a group are linked.  Output:
     node, component (the smallest node id of its component, in code-point
-    order).  Labels are propagated node -> group -> node with grouped minima
-    until no label changes; the number of rounds is about the diameter.
+    order).  Every member is linked to its group's smallest member only.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    members = memberships.select("node", "group").distinct()
-    members = members.join(nodes.select("node"), "node", "left_semi").checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = members.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        node_min = members.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
-        updated = (
-            labels.join(node_min, "node", "left")
-            .select("node", "label", F.least("label", F.coalesce("nlabel", "label")).alias("new_label"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.filter(F.col("new_label") < F.col("label")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    members = memberships.select("node", "group").distinct().join(nodes.select("node"), "node", "left_semi")
+    first = members.groupBy("group").agg(F.min("node").alias("first"))
+    found = edge_components(members.join(first, "group").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    return nodes.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def reachable_levels(
     start: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     exclude: DataFrame | None = None,
-    max_levels: int = 10000,
 ) -> DataFrame:
     """Breadth-first levels from a start set.
 
@@ -70,16 +80,14 @@ def reachable_levels(
     seen = seen.checkpoint(eager=True)
     frontier = start.select("id").distinct()
     levels: list[DataFrame] = []
-    for level in range(1, max_levels + 1):
+    for level in count(1):
         reached = step(frontier).select("id").distinct().join(seen, "id", "left_anti").checkpoint(eager=True)
-        if reached.limit(1).count() == 0:
+        if reached.isEmpty():
             break
         # Each level is checkpointed on its own; their union has a short lineage.
         levels.append(reached.withColumn("level", F.lit(level)))
         seen = seen.unionByName(reached).checkpoint(eager=True)
         frontier = reached
-    else:
-        raise RuntimeError(f"search did not end within {max_levels} levels")
     if not levels:
         return start.select("id", F.lit(1).cast("int").alias("level")).limit(0)
     found = levels[0]
