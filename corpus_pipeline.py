@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxtrail.llm import contamination, pieces, surrogates, toxicity
-from vaxtrail.llm.text import read_table
+from vaxtrail.llm import contamination, jaccard, pieces, surrogates, toxicity
+from vaxtrail.llm.text import read_table, without
 from vaxtrail.session import scratch_path
 
 
@@ -24,10 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.append_score(docs, model, "toxicity_score").where(F.col("toxicity_score") < toxicity.THRESHOLD).drop("toxicity_score")
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near copies."""
+    return without(docs, "doc_id", jaccard.near_copies(docs).where("component_id <> doc_id"))
+
+
 def drop_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark question."""
-    found = contamination.find_questions(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, "doc_id", contamination.find_questions(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,6 +47,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
     ("benchmark questions", drop_questions),
     ("personal data", replace_personal_data),
     ("token ids", encode),

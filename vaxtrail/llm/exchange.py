@@ -76,30 +76,43 @@ def chunked(rows: DataFrame, build: Callable[[list, list[str | None], list[int]]
     return rows.sparkSession.read.parquet(path)
 
 
-def answer(chunks: DataFrame, ask: Callable[[int, object], Iterator[tuple[int, np.ndarray, np.ndarray]]], combine: np.ufunc) -> DataFrame:
+def _cut(chunk: int, asked: Iterator[tuple[int, np.ndarray, np.ndarray]], parts: int) -> Iterator[dict]:
+    """Rows of a chunk's questions, one for each kind and key range."""
+    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    for kind, keys, values in asked:
+        cuts = np.searchsorted(keys, bounds)
+        for part, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts), strict=True)):
+            steps = np.diff(k, prepend=np.uint64(0)).view(np.int64)
+            yield {"chunk": chunk, "kind": kind, "part": part, "keys": squeeze(steps), "values": squeeze(v.reshape(-1))}
+
+
+ASKED = pa.schema([("chunk", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())])
+ASKED_COLUMNS = "chunk long, kind int, part int, keys binary, values binary"
+
+
+def part_count(chunks: DataFrame) -> int:
+    return max(1, -(-(chunks.agg(F.sum("keys")).first()[0] or 0) // PART_KEYS))
+
+
+def answer(
+    chunks: DataFrame, ask: Callable[..., Iterator[tuple[int, np.ndarray, np.ndarray]]], combine: np.ufunc,
+    answers: DataFrame | None = None,
+) -> DataFrame:
     """Combine the values of equal keys over all chunks.
 
     ``ask(role, data)`` yields (kind, sorted distinct keys, values); values
-    have one row per key.  The result has, per chunk, kind and part, the
-    combined values in the order asked, and a row for chunk -1 with the sum
-    of the combined values of all keys and how many keys have a value.
+    have one row per key.  With earlier ``answers`` it gets these as well.
+    The result has, per chunk, kind and part, the combined values in the
+    order asked, and a row for chunk -1 with the sum of the combined values
+    of all keys and how many keys have a value.
     """
-    total = chunks.agg(F.sum("keys")).first()[0] or 0
-    parts = max(1, -(-total // PART_KEYS))
+    parts = part_count(chunks)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
         for batch in batches:
             for chunk, role, data in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                for kind, keys, values in ask(role, unpack(data)):
-                    cuts = np.searchsorted(keys, bounds)
-                    for part, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts), strict=True)):
-                        steps = np.diff(k, prepend=np.uint64(0)).view(np.int64)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([chunk]), pa.array([kind], pa.int32()), pa.array([part], pa.int32()),
-                             pa.array([squeeze(steps)], pa.binary()), pa.array([squeeze(v.reshape(-1))], pa.binary())],
-                            ["chunk", "kind", "part", "keys", "values"],
-                        )
+                for row in _cut(chunk, ask(role, unpack(data)), parts):
+                    yield pa.RecordBatch.from_pylist([row], ASKED)
 
     def merge(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(unsqueeze(k).view(np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
@@ -117,20 +130,30 @@ def answer(chunks: DataFrame, ask: Callable[[int, object], Iterator[tuple[int, n
             "part": pa.array([table["part"][0].as_py()] * n, pa.int32()), "answer": pa.array([*back, squeeze(totals)], pa.binary()),
         })
 
-    asked = chunks.select("chunk", "role", "data").mapInArrow(send, "chunk long, kind int, part int, keys binary, values binary")
+    if answers is None:
+        asked = chunks.select("chunk", "role", "data").mapInArrow(send, ASKED_COLUMNS)
+    else:
+        # The chunk's number comes with the rows, so questions are cut here.
+        again = lambda chunk, role, data, given: pa.Table.from_pylist([*_cut(chunk, ask(role, data, given), parts)], ASKED)
+        asked = _meet(chunks, answers, again, ASKED_COLUMNS)
     path = scratch_path(chunks.sparkSession, f"answers-{uuid.uuid4().hex}")
     asked.groupBy("kind", "part").applyInArrow(merge, ANSWERS).write.parquet(path)
     return chunks.sparkSession.read.parquet(path)
 
 
-def with_answers(chunks: DataFrame, answers: DataFrame, use: Callable[[int, object, dict[int, np.ndarray]], pa.Table], schema: str) -> DataFrame:
-    """Run ``use(role, data, answers by kind)`` for every chunk."""
-
+def _meet(chunks: DataFrame, answers: DataFrame, use: Callable[..., pa.Table], schema: str) -> DataFrame:
     def run(own: pa.Table, given: pa.Table) -> pa.Table:
         parts: dict[int, list] = {}
         for row in sorted(given.select(["kind", "part", "answer"]).to_pylist(), key=lambda r: (r["kind"], r["part"])):
             parts.setdefault(row["kind"], []).append(unsqueeze(row["answer"]))
-        return use(own["role"][0].as_py(), unpack(own["data"][0].as_py()), {k: np.concatenate(v) for k, v in parts.items()})
+        known = {k: np.concatenate(v) for k, v in parts.items()}
+        return use(own["chunk"][0].as_py(), own["role"][0].as_py(), unpack(own["data"][0].as_py()), known)
 
+    # Totals and answers to other chunks have nothing to meet.
     mine = answers.join(chunks.select("chunk"), "chunk", "left_semi")
     return chunks.select("chunk", "role", "data").groupBy("chunk").cogroup(mine.groupBy("chunk")).applyInArrow(run, schema)
+
+
+def with_answers(chunks: DataFrame, answers: DataFrame, use: Callable[[int, object, dict[int, np.ndarray]], pa.Table], schema: str) -> DataFrame:
+    """Run ``use(role, data, answers by kind)`` for every chunk."""
+    return _meet(chunks, answers, lambda chunk, role, data, given: use(role, data, given), schema)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vaxtrail.llm.text import byte_texts, read_table
 from vaxtrail.operators.graph import edge_components
+from vaxtrail.session import checkpoint_root
 
 SHINGLE = 5
 # Similarity 0.8 as whole numbers: 100 * common >= 80 * union, that is
@@ -211,6 +212,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     all blocks.  Pairs inside one component need no comparison, so no link
     between components is lost and no task holds more than a block and these.
     """
+    checkpoint_root(docs.sparkSession)
     rows = _prefixes(docs, key, text).checkpoint()
     kind = rows.schema["id"].dataType.simpleString()
     first = rows.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first"))

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaxtrail.session import checkpoint_root
+
 # ASCII white space separates words; nothing else does.
 WHITE = r"[\x20\x09-\x0D]+"
 
@@ -39,3 +41,18 @@ def byte_texts(column: pa.Array) -> list[bytes]:
     the operators' definition of a word asks for.
     """
     return [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
+
+
+# Keys that are sent to every task, at most; more are joined by shuffling.
+MAX_BROADCAST = 1_000_000
+
+
+def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """Rows whose key is not among the dropped ones; rows with a null key stay.
+
+    ``dropped`` is computed once, as its size decides how it is joined.
+    """
+    checkpoint_root(rows.sparkSession)
+    dropped = dropped.select(key).distinct().checkpoint()
+    few = dropped.count() <= MAX_BROADCAST
+    return rows.join(F.broadcast(dropped) if few else dropped, key, "left_anti").select(rows.columns)
