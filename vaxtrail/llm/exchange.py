@@ -24,7 +24,7 @@ from vaxtrail.session import scratch_path
 # Text of a chunk, in bytes; a longer document is a chunk of its own.
 CHUNK_BYTES = 8_000_000
 # Keys that meet in one task, about.
-PART_KEYS = 3_000_000
+PART_KEYS = 1_500_000
 ANSWERS = "chunk long, kind int, part int, answer binary"
 
 

@@ -32,6 +32,10 @@ CELLS = 1 << 20
 BLOCK = 2000
 # Clustered documents whose ids are sent to every task, at most.
 MAX_BROADCAST = 1_000_000
+# Longest part of a path that is compared before the bound is looked at again.
+STRIDE = 48
+# Well-linked documents that every document of a group is compared with first.
+HUBS = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,11 +123,12 @@ class PrefixTree:
             below = []
             for first, end, depth in level:
                 inner = shared[first + 1 : end]
-                to = int(inner.min()) if len(inner) else len(ordered[first])
+                whole = int(inner.min()) if len(inner) else len(ordered[first])
+                to = min(whole, depth + STRIDE)
                 labels.append(ordered[first][depth:to])
                 nodes.append((first, end, at, to - depth, to))
                 at += to - depth
-                cuts = [first, *(np.flatnonzero(inner == to) + first + 1), end] if len(inner) else []
+                cuts = [first, end] if to < whole else [first, *(np.flatnonzero(inner == to) + first + 1), end] if len(inner) else []
                 children.append((len(level), len(below), max(0, len(cuts) - 1)))
                 below += [(a, b, to) for a, b in zip(cuts, cuts[1:], strict=False)]
             done = len(nodes)
@@ -135,12 +140,22 @@ class PrefixTree:
         self.least = np.array([self.sizes[a:b].min() for a, b in zip(self.first, self.end, strict=True)])
         self.most = np.array([self.sizes[a:b].max() for a, b in zip(self.first, self.end, strict=True)])
 
-    def similar(self, ranks: np.ndarray, has: np.ndarray) -> np.ndarray:
-        """Numbers of the stored sets similar to ``ranks``; ``has`` flags the ranks it holds."""
+    def similar(self, ranks: np.ndarray, has: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+        """Numbers of the stored sets similar to ``ranks``; ``has`` flags the ranks it holds.
+
+        With ``wanted``, flags of the stored sets, branches without any of
+        them are left out.
+        """
         size = len(ranks)
+        before = None if wanted is None else np.concatenate([[0], np.cumsum(wanted[self.order])])
         nodes, common = np.zeros(1, np.int64), np.zeros(1, np.int64)
         found = []
         while len(nodes):
+            if before is not None:
+                some = before[self.end[nodes]] > before[self.first[nodes]]
+                nodes, common = nodes[some], common[some]
+                if not len(nodes):
+                    break
             length = self.length[nodes]
             ends = np.cumsum(length)
             steps = np.arange(ends[-1]) + np.repeat(self.at[nodes] - ends + length, length)
@@ -160,43 +175,55 @@ class PrefixTree:
             ends = np.cumsum(n)
             common = np.repeat(common, n)
             nodes = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.child[nodes] - ends + n, n)
-        return self.order[np.concatenate(found)]
+        return self.order[np.concatenate([*found, np.empty(0, np.int64)]).astype(np.int64)]
 
 
 def _link(table: pa.Table) -> pa.Table:
-    """Links between a group's asking rows and its stored rows.
+    """Components that links between a group's asking rows and its stored rows make.
 
-    Every row gets the smallest id it is linked to, over any number of links
-    within the group, and its number of links.
+    Every row gets the smallest id of its component within the group, and how
+    many links to it were looked at.  A set is first compared with the
+    best-linked ones; the tree is then searched for the sets that are not in
+    its component yet, as further links inside it would tell nothing new.
     """
     seen: dict[bytes, int] = {}
     ids, asks, stored = (table[c].to_pylist() for c in ("id", "asks", "stored"))
     sets = [shingle_set(t, seen) for t in byte_texts(table["text"].combine_chunks())]
     known, ranks, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    place = np.empty(len(known), np.int64)
-    place[np.argsort(-often, kind="stable")] = np.arange(len(known))
+    place, by_count = np.empty(len(known), np.int64), np.argsort(-often, kind="stable")
+    place[by_count] = np.arange(len(known))
+    ordered = often[by_count]
     sets = [np.sort(x) for x in np.split(place[ranks], np.cumsum([len(s) for s in sets])[:-1])]
-    held = [i for i, s in enumerate(stored) if s]
-    root, degree = list(range(len(ids))), np.zeros(len(ids), np.int64)
+    held = np.flatnonzero(stored)
+    component, degree = np.arange(len(ids)), np.zeros(len(ids), np.int64)
 
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
+    def join(i: int, j: int) -> None:
+        degree[i] += 1
+        degree[j] += 1
+        if component[i] != component[j]:
+            component[component == component[j]] = component[i]
 
-    if held:
+    if len(held):
         tree, has = PrefixTree([sets[i] for i in held]), np.zeros(len(known), np.int64)
-        for i in (i for i, a in enumerate(asks) if a):
+        # The original of many copies has the fewest shingles of its own.
+        own = np.array([(ordered[sets[i]] == 1).mean() for i in held]) if len(held) > HUBS else np.zeros(len(held))
+        hubs = list(held[np.argsort(own, kind="stable")[:HUBS]])
+        for i in np.flatnonzero(asks):
             has[sets[i]] = 1
-            partners = tree.similar(sets[i], has)
+            for j in hubs:
+                if component[i] != component[j] and COMMON * has[sets[j]].sum() >= SIZES * (len(sets[i]) + len(sets[j])):
+                    join(i, j)
+            for j in held[tree.similar(sets[i], has, component[held] != component[i])]:
+                join(i, j)
             has[sets[i]] = 0
-            degree[i] = len(partners)
-            for j in partners:
-                a, b = find(i), find(held[j])
-                if a != b:
-                    root[max(a, b, key=ids.__getitem__)] = min(a, b, key=ids.__getitem__)
-    return pa.table([table["cluster"], table["block"], table["id"], pa.array([ids[find(i)] for i in range(len(ids))], table["id"].type), pa.array(degree)],
+            if len(held) > HUBS:
+                best = held[degree[held].argmax()]
+                if best not in hubs:
+                    hubs = [best, *hubs[: HUBS - 1]]
+    root = [None] * len(ids)
+    for i in sorted(range(len(ids)), key=ids.__getitem__, reverse=True):
+        root[component[i]] = ids[i]
+    return pa.table([table["cluster"], table["block"], table["id"], pa.array([root[c] for c in component], table["id"].type), pa.array(degree)],
                     ["cluster", "block", "id", "root", "degree"])
 
 
@@ -234,9 +261,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     yes, no = F.lit(True), F.lit(False)
     links = linked(texts.withColumns({"asks": yes, "stored": yes}))
-    edges = links.select(F.col("id").alias("a"), F.col("root").alias("b"))
-    wide = texts.where("blocks > 1")
-    if not sizes.where("blocks > 1").isEmpty():
+    # A cluster of one block is settled; the others' links still have to meet.
+    found = links.select(F.col("id").alias("node"), F.col("root").alias("component"), "cluster")
+    large = sizes.where("blocks > 1").select("cluster").checkpoint()
+    if not large.isEmpty():
+        wide = texts.where("blocks > 1")
+        settled, open_links = found.join(large, "cluster", "left_anti"), found.join(large, "cluster", "left_semi")
+        edges = open_links.select(F.col("node").alias("a"), F.col("component").alias("b"))
         everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
 
         def against_all(chosen: DataFrame) -> DataFrame:
@@ -244,17 +275,19 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             asking = wide.join(chosen.select("id"), "id", "left_semi").withColumn("block", everywhere).withColumns({"asks": yes, "stored": no})
             return linked(wide.withColumns({"asks": no, "stored": yes}).unionByName(asking)).select(F.col("id").alias("a"), F.col("root").alias("b"))
 
-        hubs = links.groupBy("cluster", "block").agg(F.max_by("id", F.struct("degree", "id")).alias("id"))
+        hubs = links.join(large, "cluster").groupBy("cluster", "block").agg(F.max_by("id", F.struct("degree", "id")).alias("id"))
         edges = edges.union(against_all(hubs))
-        joined = clusters.join(sizes.where("blocks > 1"), "cluster").join(
+        joined = clusters.join(large, "cluster").join(
             edge_components(edges).withColumnRenamed("node", "id"), "id", "left"
         ).select("id", "cluster", F.coalesce("component", "id").alias("component"))
         largest = joined.groupBy("cluster", "component").count().groupBy("cluster").agg(
             F.max_by("component", F.struct("count", "component")).alias("largest")
         )
-        edges = edges.union(against_all(joined.join(largest, "cluster").where("component <> largest")))
-    found = edge_components(edges)
-    result = rows.join(first, "digest", "left").join(found, F.col("first") == F.col("node"), "left")
+        outside = joined.join(largest, "cluster").where("component <> largest").checkpoint()
+        if not outside.isEmpty():
+            edges = edges.union(against_all(outside))
+        found = settled.select("node", "component").union(edge_components(edges))
+    result = rows.join(first, "digest", "left").join(found.select("node", "component"), F.col("first") == F.col("node"), "left")
     return result.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "first", "id").alias("component_id"))
 
 
