@@ -35,7 +35,7 @@ def edge_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        links = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        links = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = links.groupBy("a").agg(F.min("b").alias("low"))
         joined = links.join(low, "a")
         links = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(low).where("a <> b").distinct().checkpoint()
