@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxtrail.llm.text import byte_texts, read_table
+from vaxtrail.llm.text import byte_texts, read_table, slices
 from vaxtrail.operators.graph import edge_components
 from vaxtrail.session import checkpoint_root
 
@@ -36,12 +36,16 @@ MAX_BROADCAST = 1_000_000
 STRIDE = 48
 # Well-linked documents that every document of a group is compared with first.
 HUBS = 8
+# Word hashes a task remembers.
+REMEMBERED = 200_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_set(text: bytes, seen: dict[bytes, int]) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles; ``seen`` remembers word hashes."""
     words = text.lower().split()
+    if len(seen) > REMEMBERED:
+        seen.clear()
     if not words:
         return np.empty(0, np.uint64)
     for word in words:
@@ -61,8 +65,8 @@ def _shingle_frequencies(docs: DataFrame, text: str) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            seen: dict[bytes, int] = {}
+        seen: dict[bytes, int] = {}
+        for batch in slices(batches):
             for value in byte_texts(batch.column(0)):
                 np.add.at(total, (shingle_set(value, seen) >> np.uint64(44)).astype(np.int64), 1)
         parts = total.reshape(64, -1).astype("<i8")
@@ -82,8 +86,8 @@ def _prefixes(docs: DataFrame, key: str, text: str) -> DataFrame:
     frequency = docs.sparkSession.sparkContext.broadcast(_shingle_frequencies(docs, text))
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: dict[bytes, int] = {}
+        seen: dict[bytes, int] = {}
+        for batch in slices(batches):
             sizes, digests, heads = [], [], []
             for value in byte_texts(batch.column(1)):
                 shingles = shingle_set(value, seen)

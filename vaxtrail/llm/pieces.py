@@ -23,7 +23,7 @@ MARKER = "▁"
 CHUNK = re.compile(" *[^ ]+| +")
 MODEL_FILE = "piece_bpe_32k.model"
 # Distinct chunks a task remembers before it starts a new table.
-TABLE_SIZE = 500_000
+TABLE_SIZE = 200_000
 
 
 def default_model() -> str:

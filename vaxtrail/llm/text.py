@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,13 @@ def joined_hashes(left: Column, right: Column, shift: int, count: Column) -> Col
     return F.zip_with(F.slice(left, 1, keep), F.slice(right, shift + 1, keep), lambda a, b: F.xxhash64(a, b))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, to bound what a task holds in Python."""
+    for batch in batches:
+        for offset in range(0, batch.num_rows, rows):
+            yield batch.slice(offset, rows)
+
+
 def byte_texts(column: pa.Array) -> list[bytes]:
     """An Arrow string column as UTF-8 bytes; null becomes empty.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxtrail.llm.text import fold, read_table
+from vaxtrail.llm.text import fold, read_table, slices
 
 # Letters that a digit or symbol can stand for.
 DISGUISES = {
@@ -41,7 +41,7 @@ MAX_FEATURES = 200_000
 PRIOR_WEIGHT = 4.0
 THRESHOLD = 0.3
 # Words a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def _cell(a: str, b: str, c: str) -> int:
@@ -234,7 +234,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared_model.value, {}
-        for batch in batches:
+        for batch in slices(batches):
             found = [
                 model.summary(value or "", known, own)[0]
                 for value, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
@@ -269,7 +269,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
-        for batch in batches:
+        for batch in slices(batches):
             scores, words = [], []
             for value in batch.column(1).to_pylist():
                 x, found = model.summary(value or "", known)
@@ -290,7 +290,7 @@ def append_score(docs: DataFrame, model: ToxicityModel, name: str, text: str = "
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
-        for batch in batches:
+        for batch in slices(batches):
             scores = [model.probability(model.summary(value or "", known)[0]) for value in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, name])
 
