@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 SPREADSHEET_EPOCH = "1899-12-30"
 
 # A year of four digits, a month and a day of one or two digits, joined by hyphens.
-YMD_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Exactly five digits: a spreadsheet day number.
-SERIAL_SHAPE = r"^[0-9]{5}$"
+SERIAL_SHAPE = r"^[0-9]{5}\z"
 
 # Names of the repair rules, in the order they are tried.
 RULE_PARSED = "parsed"

@@ -95,6 +95,8 @@ def second_dose_follow_up(
     hist = patient_dose_history_frame(t, overflow="ignore")
     two_dose = t.vaccinetype.filter(F.col("doses") == 2).select(F.col("id").alias("vaccinetype1"))
     day = F.lit(as_of).cast("date")
+    # A second dose after ``as_of`` had not come yet on that day.
+    hist = hist.filter(F.col("date1") <= day).withColumn("date2", F.when(F.col("date2") <= day, F.col("date2")))
     gap = F.datediff(F.coalesce(F.col("date2"), day), F.col("date1"))
     status = F.when(F.col("date2").isNotNull(), F.lit("late")).otherwise(F.lit("overdue"))
     return (
@@ -107,7 +109,7 @@ def second_dose_follow_up(
 def booster_due(spark: SparkSession, source, months: int = 6, as_of: str = "2022-07-02") -> DataFrame:
     """People whose latest dose is more than ``months`` months before ``as_of``, per age band and product.
 
-    A person's latest dose is their greatest distinct dose record by date
+    Doses after ``as_of`` do not count.  A person's latest dose is their greatest distinct dose record by date
     (then site), taken with a grouped maximum; its product may be null (no
     session or batch).  Age bands are at ``as_of``; a null band is its own
     group.  Output: agegroup, vaccineid, people.
@@ -115,6 +117,7 @@ def booster_due(spark: SparkSession, source, months: int = 6, as_of: str = "2022
     t = tables_of(spark, source)
     day = F.lit(as_of).cast("date")
     facts = dose_facts_frame(t).select("patientssno", "vaccinationdate", "location", "vaccineid")
+    facts = facts.filter(F.col("vaccinationdate") <= day)
     latest = facts.groupBy("patientssno").agg(
         F.max(F.struct("vaccinationdate", "location", "vaccineid")).alias("__last")
     )

@@ -95,7 +95,7 @@ def staff_exposure_by_day(spark: SparkSession, source) -> DataFrame:
 
 def staff_shift_matrix(spark: SparkSession, source) -> DataFrame:
     """Distinct workers rostered at each station on each weekday (0 if none)."""
-    shifts = tables_of(spark, source).shifts.filter(F.col("weekday").isin(WEEKDAYS))
+    shifts = tables_of(spark, source).shifts
     wide = shifts.groupBy("station").pivot("weekday", WEEKDAYS).agg(F.count_distinct("worker"))
     return wide.fillna(0, subset=WEEKDAYS).select("station", *[F.col(w).cast("long") for w in WEEKDAYS])
 

@@ -100,3 +100,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern and hold a completed write, in name order.
+
+    Spark's own file systems are asked, so this works for any shared storage.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(str(found.getPath().getParent()) for found in system.globStatus(target) or [])
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(target) and system.getFileStatus(target).isDirectory()

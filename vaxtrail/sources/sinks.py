@@ -13,7 +13,8 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from vaxtrail.session import committed_folders
 
 VERSION = "version"
 
@@ -38,10 +39,11 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a versioned table."""
-    versions = spark.read.parquet(path)
-    latest = versions.select(F.max(VERSION)).scalar()
-    return versions.filter(F.col(VERSION) == latest).drop(VERSION)
+    """The newest complete version of a versioned table, with that version's own columns."""
+    versions = committed_folders(spark, os.path.join(path, f"{VERSION}=*"))
+    if not versions:
+        raise FileNotFoundError(f"no complete version below {path}")
+    return spark.read.parquet(versions[-1])
 
 
 def append_table(df: DataFrame, path: str) -> None:

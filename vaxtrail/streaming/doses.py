@@ -18,41 +18,21 @@ from vaxtrail.streaming.engine import (
     write_batch,
 )
 
-# Dose records may arrive this long after records with later dates.
-DOSE_LATENESS = "17 weeks"
 
-
-def stream_dose_dedup(
-    spark: SparkSession, source: str, lateness: str = DOSE_LATENESS, files_per_trigger: int = 1
-) -> DataFrame:
+def stream_dose_dedup(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Write each distinct dose record exactly once to a clean dose table as records stream in.
 
-    Duplicates are dropped by Structured Streaming's stateful de-duplication
-    on the whole record plus its event time; the watermark (``lateness``
-    behind the latest date seen) lets the state of old dates be evicted.
-    The Parquet file sink and the checkpoint make the output exactly-once
-    across restarts.  Returns the clean table's content.
+    A micro-batch's rows are compared with what is already written for the
+    same dates, so a record counts as new or repeated however late it comes.
+    Returns the clean table's content.
     """
     paths = stream_paths(spark, "dose_dedup", source)
-    stream = (
-        read_table_stream(spark, source, "vaccinepatients", files_per_trigger)
-        .withColumn("__event", F.col("vaccinationdate").cast("timestamp"))
-        .withWatermark("__event", lateness)
-        .dropDuplicates([*DOSE_KEY, "__event"])
-        .select(*DOSE_KEY)
-    )
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", paths["result"])
-        .option("checkpointLocation", paths["checkpoint"])
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_result(spark, paths["result"], "vaccinationdate date, location string, patientssno string").select(
-        *DOSE_KEY
-    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append_new_distinct(batch.select(*DOSE_KEY), batch_id, paths["rows"], DOSE_KEY, "vaccinationdate")
+
+    run_until_caught_up(read_table_stream(spark, source, "vaccinepatients", files_per_trigger), paths["checkpoint"], process)
+    return read_result(spark, paths["rows"], "vaccinationdate date, location string, patientssno string").select(*DOSE_KEY)
 
 
 def stream_daily_dose_counts(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:

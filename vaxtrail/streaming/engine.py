@@ -16,7 +16,7 @@ between writing and committing) changes nothing:
 Nothing is ever overwritten or deleted.
 
 Why not a native streaming aggregation: in append mode a day's count is
-emitted only once the watermark passes it, so the last ``lateness`` of days
+emitted only once the watermark passes it, so the last days
 would never be written when the input stops; update mode needs a sink that
 can upsert, which plain Parquet cannot; and distinct-person counts would need
 a second de-duplication per measure.  Replacing touched partitions gives an
@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 
 from vaxtrail.operators.relational import latest_per_key
 from vaxtrail.schema import TABLES
-from vaxtrail.session import scratch_path
+from vaxtrail.session import committed_folders, is_folder, scratch_path
 
 
 def stream_paths(spark: SparkSession, name: str, source: str) -> dict[str, str]:
@@ -63,7 +64,7 @@ def read_table_stream(spark: SparkSession, source: str, table: str, files_per_tr
     """
     path = os.path.join(source, f"{table}.parquet")
     reader = spark.readStream.schema(TABLES[table].raw_ddl).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path) or "://" in source:
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source)
 
@@ -79,12 +80,12 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, process: Callable[[D
     query.awaitTermination()
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def committed_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of all completely written micro-batches at ``path``, or None before the first."""
+    folders = committed_folders(spark, os.path.join(path, "batch_id=*", "attempt=*"))
+    if not folders:
+        return None
+    return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
 
 
 def append_new_distinct(
@@ -102,10 +103,10 @@ def append_new_distinct(
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(keys))
     touched = fresh.select(partition).distinct().checkpoint(eager=True)
-    if table_exists(spark, rows_path):
+    written = committed_rows(spark, rows_path)
+    if written is not None:
         earlier = (
-            spark.read.parquet(rows_path)
-            .filter(F.col("batch_id") < batch_id)
+            written.filter(F.col("batch_id") < batch_id)
             .join(touched, partition, "left_semi")
             .select(*keys)
         )
@@ -116,10 +117,15 @@ def append_new_distinct(
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None = None) -> None:
-    """Write a micro-batch's rows under ``batch_id=<n>`` unless an earlier attempt committed them."""
+    """Write a micro-batch's rows unless an earlier attempt completed.
+
+    Every attempt has a folder of its own; readers skip those that were left
+    half-written.
+    """
     target = os.path.join(path, f"batch_id={batch_id}")
-    if table_exists(df.sparkSession, target):
+    if committed_folders(df.sparkSession, os.path.join(target, "attempt=*")):
         return
+    target = os.path.join(target, f"attempt={uuid.uuid4().hex}")
     writer = df.write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)
@@ -128,7 +134,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None =
 
 def rows_in(spark: SparkSession, rows_path: str, touched: DataFrame, partition: str) -> DataFrame:
     """All rows written so far in the touched partitions."""
-    return spark.read.parquet(rows_path).join(touched, partition, "left_semi").drop("batch_id")
+    return committed_rows(spark, rows_path).join(touched, partition, "left_semi").drop("batch_id")
 
 
 def read_result(spark: SparkSession, path: str, schema: str, partition: str | None = None) -> DataFrame:
@@ -137,9 +143,9 @@ def read_result(spark: SparkSession, path: str, schema: str, partition: str | No
     With ``partition``, every partition value's rows come from the newest
     batch that wrote it (a grouped maximum joined back).
     """
-    if not table_exists(spark, path):
+    rows = committed_rows(spark, path)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
     if partition is None:
         return rows.drop("batch_id")
     return latest_per_key(rows, [partition], "batch_id").drop("batch_id")

@@ -10,12 +10,12 @@ from vaxtrail.plans.facts import REPAIRED_REPORTS_CTE
 from vaxtrail.sources.tables import table_scan
 from vaxtrail.streaming.engine import (
     append_new_distinct,
+    committed_rows,
     read_result,
     read_table_stream,
     rows_in,
     run_until_caught_up,
     stream_paths,
-    table_exists,
     write_batch,
 )
 
@@ -73,8 +73,9 @@ def stream_critical_alerts(spark: SparkSession, source: str, files_per_trigger:
     def process(batch: DataFrame, batch_id: int) -> None:
         reports = batch.select("patient", "symptom", repair_date("reportdate").alias("reportdate"))
         fresh = reports.join(critical, "symptom", "left_semi").dropDuplicates(keys)
-        if table_exists(spark, alerts_path):
-            earlier = spark.read.parquet(alerts_path).filter(F.col("batch_id") < batch_id).select(*keys)
+        written = committed_rows(spark, alerts_path)
+        if written is not None:
+            earlier = written.filter(F.col("batch_id") < batch_id).select(*keys)
             fresh = fresh.join(earlier, [fresh[k].eqNullSafe(earlier[k]) for k in keys], "left_anti")
         alerts = fresh.join(people, "patient", "left").select(
             "patient", "symptom", "reportdate", F.coalesce(F.col("__known"), F.lit(False)).alias("known_patient")
