@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxtrail.llm.text import byte_texts, read_table, slices
@@ -29,7 +29,7 @@ COMMON, SIZES = 9, 4
 # Shingles are counted in this many cells to put frequent ones last.
 CELLS = 1 << 20
 # Documents of a cluster that are compared in one task.
-BLOCK = 2000
+BLOCK = 1000
 # Clustered documents whose ids are sent to every task, at most.
 MAX_BROADCAST = 1_000_000
 # Longest part of a path that is compared before the bound is looked at again.
@@ -246,17 +246,19 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     checkpoint_root(docs.sparkSession)
     rows = _prefixes(docs, key, text).checkpoint()
     kind = rows.schema["id"].dataType.simpleString()
-    first = rows.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
-    heads = rows.join(first, "digest").where("id = first").dropDuplicates(["digest"]).select("id", F.explode("prefix").alias("shingle"))
-    lowest = heads.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    meeting = heads.join(lowest.select("shingle", "low"), "shingle").select(F.col("id").alias("a"), F.col("low").alias("b"))
+    # Rows with one digest have one set, and so one prefix.
+    distinct = rows.where("digest is not null and id is not null").groupBy("digest")
+    first = distinct.agg(F.min("id").alias("first"))
+    heads = distinct.agg(F.min("id").alias("id"), F.first("prefix").alias("prefix")).select("id", F.explode("prefix").alias("shingle"))
+    lowest = F.min("id").over(Window.partitionBy("shingle"))
+    meeting = heads.select(F.col("id").alias("a"), lowest.alias("b")).where("a <> b").distinct()
     clusters = edge_components(meeting).select(F.col("node").alias("id"), F.col("component").alias("cluster")).checkpoint()
 
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     if clusters.count() <= MAX_BROADCAST:
         placed = F.broadcast(placed)
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(placed, "id").dropDuplicates(["id"])
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(placed, "id")
     schema = f"cluster {kind}, block int, id {kind}, root {kind}, degree long"
 
     def linked(members: DataFrame) -> DataFrame:
@@ -291,8 +293,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         if not outside.isEmpty():
             edges = edges.union(against_all(outside))
         found = settled.select("node", "component").union(edge_components(edges))
-    result = rows.join(first, "digest", "left").join(found.select("node", "component"), F.col("first") == F.col("node"), "left")
-    return result.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "first", "id").alias("component_id"))
+    found = found.groupBy("node").agg(F.min("component").alias("component"))
+    result = rows.drop("prefix").join(first, "digest", "left").join(found, F.col("first") == F.col("node"), "left")
+    return result.select(F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id"))
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
