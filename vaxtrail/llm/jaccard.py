@@ -224,6 +224,7 @@ def _link(table: pa.Table) -> pa.Table:
                 best = held[degree[held].argmax()]
                 if best not in hubs:
                     hubs = [best, *hubs[: HUBS - 1]]
+    pa.default_memory_pool().release_unused()
     root = [None] * len(ids)
     for i in sorted(range(len(ids)), key=ids.__getitem__, reverse=True):
         root[component[i]] = ids[i]

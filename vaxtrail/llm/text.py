@@ -41,6 +41,7 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
     for batch in batches:
         for offset in range(0, batch.num_rows, rows):
             yield batch.slice(offset, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def byte_texts(column: pa.Array) -> list[bytes]:
