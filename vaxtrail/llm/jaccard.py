@@ -1,23 +1,26 @@
 """Near copies by the Jaccard similarity of their word shingles, joined in a prefix tree.
 
-Two sets as similar as asked for share one of their first few shingles in any
-fixed order.  Putting shingles of many documents last keeps common passages
-out of these prefixes.  Documents whose prefixes meet form clusters; inside a
-cluster the sets are stored in a tree, common shingles first, so that near
-copies share paths.  A search keeps one overlap for all sets below a node and
+Two sets as similar as asked for differ in few shingles.  Cut by hash range into
+more parts than that, they agree in a whole part, while a passage that many
+documents share hardly ever fills one.  Documents whose parts meet form
+clusters; inside a cluster the sets are stored in a tree, common shingles
+first, so that near copies share paths.  A search keeps one overlap for all sets below a node and
 leaves a branch as soon as what remains cannot reach the similarity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaxtrail.llm.exchange import squeeze, unsqueeze
 from vaxtrail.llm.text import byte_texts, read_table, slices
 from vaxtrail.operators.graph import edge_components
 from vaxtrail.session import checkpoint_root
@@ -26,8 +29,8 @@ SHINGLE = 5
 # Similarity 0.8 as whole numbers: 100 * common >= 80 * union, that is
 # 9 * common >= 4 * (one size + other size).
 COMMON, SIZES = 9, 4
-# Shingles are counted in this many cells to put frequent ones last.
-CELLS = 1 << 20
+# Text whose keys meet in one task, in bytes.
+RANGE_BYTES = 16_000_000
 # Documents of a cluster that are compared in one task.
 BLOCK = 1000
 # Clustered documents whose ids are sent to every task, at most.
@@ -39,18 +42,27 @@ HUBS = 8
 # Word hashes a task remembers.
 REMEMBERED = 200_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Least sizes of the levels: similar sets are at most one level apart.
+LEVELS = [1]
+while LEVELS[-1] < 1 << 40:
+    LEVELS.append(-(-5 * LEVELS[-1] // 4))
 
 
-def shingle_set(text: bytes, seen: dict[bytes, int]) -> np.ndarray:
+class WordHashes(dict):
+    """Hashes of words, computed when first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+def shingle_set(text: bytes, seen: WordHashes) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles; ``seen`` remembers word hashes."""
     words = text.lower().split()
     if len(seen) > REMEMBERED:
         seen.clear()
     if not words:
         return np.empty(0, np.uint64)
-    for word in words:
-        if word not in seen:
-            seen[word] = xxhash.xxh3_64_intdigest(word)
     hashes = np.fromiter(map(seen.__getitem__, words), np.uint64, len(words))
     size = min(SHINGLE, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)
@@ -60,51 +72,109 @@ def shingle_set(text: bytes, seen: dict[bytes, int]) -> np.ndarray:
     return np.unique(total)
 
 
-def _shingle_frequencies(docs: DataFrame, text: str) -> np.ndarray:
-    """How many shingles of all documents fall into each cell."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
-        seen: dict[bytes, int] = {}
-        for batch in slices(batches):
-            for value in byte_texts(batch.column(0)):
-                np.add.at(total, (shingle_set(value, seen) >> np.uint64(44)).astype(np.int64), 1)
-        parts = total.reshape(64, -1).astype("<i8")
-        yield pa.RecordBatch.from_arrays([pa.array(range(64)), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, "<i8") for x in table["counts"].to_pylist())
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "part long, counts binary"
-    parts = docs.select(text).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(parts, key=lambda r: r["part"])] or [np.zeros(CELLS, "<i8")])
+def part_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys of a set's parts; two similar sets have at least one key in common.
 
+    Sets of up to ``most`` shingles that are similar differ in at most 2/9 of
+    ``most`` shingles.  Cut by hash range into more parts than that, they
+    agree in a whole part.  Similar sets lie in one level of size or in two
+    neighbouring ones, so each set is cut for both pairs of levels it is in.
+    A set with too few full parts is cut again in another order.
+    """
+    n = len(shingles)
+    level = int(np.searchsorted(LEVELS, n, "right")) - 1
+    found = [np.empty(0, np.uint64)]
+    for lower in range(max(0, level - 1), level + 1) if n else ():
+        most = int(LEVELS[lower + 2]) - 1
+        differ = (n + min(5 * n // 4, most)) // COMMON
+        parts = np.uint64(2 * most // COMMON * 9 // 8 + 2)
+        # One shared sentence can fill a part of one shingle; only tiny sets need these.
+        least = 2 if most >= 15 else 1
+        for turn in count():
+            mixed = np.sort((shingles ^ (shingles >> np.uint64(31))) * np.uint64(2 * turn + 1) * MIX) if turn else shingles
+            place = ((mixed >> np.uint64(32)) * parts) >> np.uint64(32)
+            starts = np.flatnonzero(np.diff(place, prepend=parts))
+            full = np.diff(starts, append=n) >= least
+            kind = np.uint64((lower << 32) + (turn << 40)) + place[starts]
+            keys = ((np.add.reduceat(mixed, starts) ^ (kind * MIX)) * MIX)[full]
+            found.append((keys ^ (keys >> np.uint64(29))) * MIX)
+            if len(keys) > differ:
+                break
+    return np.concatenate(found)
+
+
+def _meetings(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys with their first owner, and distinct pairs of another owner and the first."""
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    first = np.repeat(owners[starts], np.diff(starts, append=len(keys)))
+    pairs = np.unique((owners << 32 | first)[owners != first])
+    return keys[starts], owners[starts], np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
+
+
+def _ranked(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ids in order, and every id's place among them."""
+    known = ids.unique()
+    known = known.take(pc.sort_indices(known))
+    return known, pc.index_in(ids, known).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _marks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Three kinds of rows: sets (``part`` -1), links (-2) and keys by range (from 0).
+
+    Documents of one batch that share a key are linked at once, and the key is
+    sent on for the first of them only: a key that very many documents have
+    costs one entry per batch.
+    """
+    ranges = -(-(docs.agg(F.sum(F.octet_length(text))).first()[0] or 1) // RANGE_BYTES)
+    kind = docs.schema[key].dataType.simpleString()
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
-def _prefixes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per document the size and digest of its set and the shingles of its prefix."""
-    frequency = docs.sparkSession.sparkContext.broadcast(_shingle_frequencies(docs, text))
-
-    def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, int] = {}
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = WordHashes()
         for batch in slices(batches):
-            sizes, digests, heads = [], [], []
+            ids, sizes, digests, keys = batch.column(0), [], [], []
             for value in byte_texts(batch.column(1)):
                 shingles = shingle_set(value, seen)
-                n = len(shingles)
-                often = frequency.value[(shingles >> np.uint64(44)).astype(np.int64)]
-                # A partner holds at least four fifths of the set.
-                first = np.lexsort((shingles, often))[: n - -(-4 * n // 5) + 1]
-                sizes.append(n)
-                digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if n else None)
-                heads.append(shingles[first].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(heads, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "digest", "prefix"],
-            )
-
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key), F.col(text)).mapInArrow(prefix, f"id {kind}, n_shingles long, digest binary, prefix array<long>")
+                sizes.append(len(shingles))
+                digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+                keys.append(part_keys(shingles))
+
+            def rows(part: list[int], ids: pa.Array, **given: pa.Array) -> pa.RecordBatch:
+                columns = {"part": pa.array(part, pa.int32()), "id": ids}
+                empty = {f.name: pa.nulls(len(part), f.type) for f in fields}
+                return pa.RecordBatch.from_pydict(columns | empty | given)
+
+            fields = [pa.field("other", ids.type), pa.field("n_shingles", pa.int64()), pa.field("digest", pa.binary()),
+                      pa.field("keys", pa.binary()), pa.field("places", pa.binary()), pa.field("owners", pa.list_(ids.type))]
+            yield rows([-1] * len(ids), ids, n_shingles=pa.array(sizes, pa.int64()), digest=pa.array(digests, pa.binary()))
+            known, place = _ranked(ids.drop_null())
+            filled = [k for k, there in zip(keys, ids.is_valid().to_pylist(), strict=True) if there]
+            if not sum(map(len, filled)):
+                continue
+            found, owners, (a, b) = _meetings(np.concatenate(filled), np.repeat(place, [len(k) for k in filled]))
+            yield rows([-2] * len(a), known.take(pa.array(a)), other=known.take(pa.array(b)))
+            cuts = np.searchsorted(found, bounds)
+            for part, (k, o) in enumerate(zip(np.split(found, cuts), np.split(owners, cuts), strict=True)):
+                if len(k):
+                    own, places = np.unique(o, return_inverse=True)
+                    yield rows([part], pa.nulls(1, ids.type), keys=pa.array([squeeze(np.diff(k, prepend=np.uint64(0)).view(np.int64))], pa.binary()),
+                               places=pa.array([places.astype("<u2").tobytes()], pa.binary()),
+                               owners=pa.array([known.take(pa.array(own)).to_pylist()], pa.list_(ids.type)))
+
+    schema = f"part int, id {kind}, other {kind}, n_shingles long, digest binary, keys binary, places binary, owners array<{kind}>"
+    return docs.select(F.col(key), F.col(text)).mapInArrow(mark, schema)
+
+
+def _meet(table: pa.Table) -> pa.Table:
+    """Links between the documents whose keys meet in one range."""
+    known, place = _ranked(table["owners"].combine_chunks().flatten())
+    keys = [np.cumsum(unsqueeze(k).view(np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
+    starts = np.cumsum([0, *map(len, table["owners"].to_pylist())])
+    owners = [place[np.frombuffer(p, "<u2") + start] for p, start in zip(table["places"].to_pylist(), starts, strict=False)]
+    _, _, (a, b) = _meetings(np.concatenate(keys), np.concatenate(owners))
+    return pa.table({"a": known.take(pa.array(a)), "b": known.take(pa.array(b))})
 
 
 class PrefixTree:
@@ -190,7 +260,7 @@ def _link(table: pa.Table) -> pa.Table:
     best-linked ones; the tree is then searched for the sets that are not in
     its component yet, as further links inside it would tell nothing new.
     """
-    seen: dict[bytes, int] = {}
+    seen = WordHashes()
     ids, asks, stored = (table[c].to_pylist() for c in ("id", "asks", "stored"))
     sets = [shingle_set(t, seen) for t in byte_texts(table["text"].combine_chunks())]
     known, ranks, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -245,17 +315,18 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     between components is lost and no task holds more than a block and these.
     """
     checkpoint_root(docs.sparkSession)
-    rows = _prefixes(docs, key, text).checkpoint()
-    kind = rows.schema["id"].dataType.simpleString()
-    # Rows with one digest have one set, and so one prefix.
-    distinct = rows.where("digest is not null and id is not null").groupBy("digest")
-    first = distinct.agg(F.min("id").alias("first"))
-    heads = distinct.agg(F.min("id").alias("id"), F.first("prefix").alias("prefix")).select("id", F.explode("prefix").alias("shingle"))
-    lowest = F.min("id").over(Window.partitionBy("shingle"))
-    meeting = heads.select(F.col("id").alias("a"), lowest.alias("b")).where("a <> b").distinct()
-    clusters = edge_components(meeting).select(F.col("node").alias("id"), F.col("component").alias("cluster")).checkpoint()
-
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    marks = _marks(docs, key, text).checkpoint()
+    kind = marks.schema["id"].dataType.simpleString()
+    rows = marks.where("part = -1").select("id", "n_shingles", "digest")
+    first = rows.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
+    meeting = marks.where("part >= 0").select("part", "keys", "places", "owners").groupBy("part").applyInArrow(_meet, f"a {kind}, b {kind}")
+    together = edge_components(meeting.union(marks.where("part = -2").select("id", "other")))
+    # Rows with one digest have one set: the first of them stands for all.
+    clusters = together.join(first.select(F.col("first").alias("node")).distinct(), "node", "left_semi").select(
+        F.col("node").alias("id"), F.col("component").alias("cluster")
+    ).checkpoint()
+
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1").select("cluster", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     if clusters.count() <= MAX_BROADCAST:
         placed = F.broadcast(placed)
@@ -295,7 +366,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             edges = edges.union(against_all(outside))
         found = settled.select("node", "component").union(edge_components(edges))
     found = found.groupBy("node").agg(F.min("component").alias("component"))
-    result = rows.drop("prefix").join(first, "digest", "left").join(found, F.col("first") == F.col("node"), "left")
+    result = rows.join(first, "digest", "left").join(found, F.col("first") == F.col("node"), "left")
     return result.select(F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id"))
 
 
