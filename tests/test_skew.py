@@ -8,9 +8,10 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from vaxtrail.plans import coverage, facts, logistics, safety
+from vaxtrail.plans import coverage, facts, loading, logistics, safety
 from vaxtrail.schema import TABLES
 
 # Made-up programme rows for the test; "HOT" is one person with a third of all doses.
@@ -80,3 +81,16 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_hot_keys_match_reference_sql(spark, hot_folder, query, sql):
     assert_same(query(spark, hot_folder), hot_folder, sql)
+
+
+def test_one_date_is_spread_over_several_tasks(spark):
+    doses = spark.range(20000).select(
+        F.lit(dt.date(2021, 5, 1)).alias("vaccinationdate"), F.lit("Clinic 2").alias("location"), F.col("id").cast("string").alias("patientssno")
+    )
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert loading._clustered("vaccinepatients", doses).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(setting, before)

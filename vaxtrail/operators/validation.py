@@ -59,11 +59,15 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_c
 
 
 def orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row: orphan_rows (repeats counted) and orphan_values (distinct)."""
-    orphans = check_foreign_key(child.select(column), column, parent, parent_column)
-    return orphans.agg(
-        F.count(F.lit(1)).alias("orphan_rows"),
-        F.count_distinct(column).alias("orphan_values"),
+    """One row: orphan_rows (repeats counted) and orphan_values (distinct).
+
+    Rows are counted per value before they meet the parents, so a value that
+    very many rows hold is one row in the join.
+    """
+    values = child.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return check_foreign_key(values, column, parent, parent_column).agg(
+        F.coalesce(F.sum("rows"), F.lit(0).cast("long")).alias("orphan_rows"),
+        F.count(F.lit(1)).alias("orphan_values"),
     )
 
 

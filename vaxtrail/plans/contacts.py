@@ -36,21 +36,34 @@ def _known_shifts(t: Tables) -> DataFrame:
     return t.shifts.select("station", "weekday", "worker").distinct().join(staff, "worker", "left_semi")
 
 
+def _home_slots(t: Tables, frontier: DataFrame) -> DataFrame:
+    """Home site and each weekday worked (``src, site, weekday``) of workers in ``frontier`` (column ``id``)."""
+    staff = t.staffmembers.select("ssno", "hospital")
+    home = frontier.join(staff, frontier["id"] == staff["ssno"]).select(F.col("id").alias("src"), F.col("hospital").alias("site"))
+    days = t.shifts.select(F.col("worker").alias("src"), "weekday").distinct()
+    return home.join(_active_sites(t), "site", "left_semi").join(days, "src")
+
+
+def reached_staff(t: Tables, frontier: DataFrame) -> DataFrame:
+    """Everyone (``id``) with a shift in a slot of the frontier, its own workers included.
+
+    Slots are made distinct before they meet the shifts, so a busy slot is
+    joined once however many frontier workers share it.
+    """
+    slots = _home_slots(t, frontier).select("site", "weekday").distinct()
+    others = _known_shifts(t).select(F.col("station").alias("site"), "weekday", F.col("worker").alias("id"))
+    return slots.join(others, ["site", "weekday"]).select("id").distinct()
+
+
 def contact_step(t: Tables, frontier: DataFrame) -> DataFrame:
-    """Staff contacts of every worker in ``frontier`` (column ``id``).
+    """Staff contacts of every worker in ``frontier`` (column ``id``), for few workers.
 
     A worker's contacts have a shift at exactly the worker's home site on a
     weekday the worker works (at any station), provided the site ever held a
-    session.  The (site, weekday) slots are made distinct before they meet
-    the shifts, so a busy slot is joined once however many frontier workers
-    share it.  Output: ``src`` (frontier worker) and ``id`` (contact); the
+    session.  Output: ``src`` (frontier worker) and ``id`` (contact); the
     frontier worker itself is not its own contact.
     """
-    staff = t.staffmembers.select("ssno", "hospital")
-    home = frontier.join(staff, frontier["id"] == staff["ssno"]).select(F.col("id").alias("src"), F.col("hospital").alias("site"))
-    home = home.join(_active_sites(t), "site", "left_semi")
-    days = t.shifts.select(F.col("worker").alias("src"), "weekday").distinct()
-    slots = home.join(days, "src")
+    slots = _home_slots(t, frontier)
     others = _known_shifts(t).select(F.col("station").alias("site"), "weekday", F.col("worker").alias("id"))
     return slots.join(others, ["site", "weekday"]).filter(F.col("id") != F.col("src")).select("src", "id").distinct()
 
@@ -125,7 +138,7 @@ def contact_exposure_closure(spark: SparkSession, source, worker: str | None = N
     """
     t = tables_of(spark, source)
     start = t.staffmembers.filter(F.col("ssno") == _worker_value(t, worker)).select(F.col("ssno").alias("id"))
-    levels = reachable_levels(start, lambda frontier: contact_step(t, frontier))
+    levels = reachable_levels(start, lambda frontier: reached_staff(t, frontier))
     staff = t.staffmembers.select("ssno", "name")
     return levels.join(staff, levels["id"] == staff["ssno"]).select("ssno", "name", "level")
 

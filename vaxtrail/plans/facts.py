@@ -80,7 +80,8 @@ def store_dose_facts(spark: SparkSession, source, target: str) -> Tables:
     """
     t = tables_of(spark, source)
     facts = dose_facts_frame(t, with_batch_flag=True)
-    clustered = facts.repartitionByRange("vaccinationdate").sortWithinPartitions("vaccinationdate")
+    # The hash splits a date that holds very many doses over several tasks.
+    clustered = facts.repartitionByRange("vaccinationdate", F.xxhash64(*facts.columns)).sortWithinPartitions("vaccinationdate")
     return t.with_frame(STORED_DOSE_FACTS, write_version(clustered, target))
 
 

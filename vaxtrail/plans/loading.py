@@ -49,7 +49,8 @@ def _clustered(table: str, df: DataFrame) -> DataFrame:
     col = CLUSTER_BY_DATE.get(table)
     if col is None:
         return df
-    return df.repartitionByRange(F.col(col)).sortWithinPartitions(col)
+    # The hash splits a date that holds very many rows over several tasks.
+    return df.repartitionByRange(F.col(col), F.xxhash64(*df.columns)).sortWithinPartitions(col)
 MARKER = "_published"
 
 
