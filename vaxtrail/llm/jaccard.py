@@ -4,8 +4,9 @@ Two sets as similar as asked for differ in few shingles.  Cut by hash range into
 more parts than that, they agree in a whole part, while a passage that many
 documents share hardly ever fills one.  Documents whose parts meet form
 clusters; inside a cluster the sets are stored in a tree, common shingles
-first, so that near copies share paths.  A search keeps one overlap for all sets below a node and
-leaves a branch as soon as what remains cannot reach the similarity.
+first, so that near copies share paths.  A search keeps one overlap for all
+sets below a node and leaves a branch as soon as what remains cannot reach the
+similarity.
 """
 
 from __future__ import annotations
