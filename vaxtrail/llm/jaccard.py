@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtrail.llm.exchange import squeeze, unsqueeze
@@ -40,37 +40,67 @@ MAX_BROADCAST = 1_000_000
 STRIDE = 48
 # Well-linked documents that every document of a group is compared with first.
 HUBS = 8
-# Word hashes a task remembers.
-REMEMBERED = 200_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# A code for each byte: A-Z like a-z, and none for white space.
+CODES = np.random.default_rng(5).integers(1, 1 << 64, 256, np.uint64)
+CODES[ord("A") : ord("Z") + 1] = CODES[ord("a") : ord("z") + 1]
+CODES[list(b" \t\n\v\f\r")] = 0
+# Bytes that are hashed at a time, and the powers of MIX and of its inverse up to there.
+PIECE = 1 << 16
+INVERSE = pow(int(MIX), -1, 1 << 64)
+POWERS, INVERSES = (np.multiply.accumulate(np.full(PIECE, x, np.uint64)) for x in (int(MIX), INVERSE))
 # Least sizes of the levels: similar sets are at most one level apart.
 LEVELS = [1]
 while LEVELS[-1] < 1 << 40:
     LEVELS.append(-(-5 * LEVELS[-1] // 4))
 
 
-class WordHashes(dict):
-    """Hashes of words, computed when first asked for."""
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every word of a text, in order; A-Z count as a-z.
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingle_set(text: bytes, seen: WordHashes) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct shingles; ``seen`` remembers word hashes."""
-    words = text.lower().split()
-    if len(seen) > REMEMBERED:
-        seen.clear()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(seen.__getitem__, words), np.uint64, len(words))
-    size = min(SHINGLE, len(words))
-    total = np.full(len(words) - size + 1, size, np.uint64)
+    A word's hash is its part of a running sum over all bytes, moved to the
+    start of the text.
+    """
+    padded = np.frombuffer(b" %b " % text, np.uint8)
+    sums, moves, before = [], [], np.uint64(0)
+    for start in range(0, len(padded) - 1, PIECE):
+        codes = CODES[padded[start : start + PIECE + 1]]
+        inside = codes != 0
+        # The last byte before each word, and the last byte of each word.
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        total = codes[:PIECE]
+        total *= POWERS[: len(total)]
+        if start:
+            total *= np.uint64(pow(int(MIX), start, 1 << 64))
+            total[:1] += before
+        total = np.cumsum(total)
+        before = total[-1]
+        sums.append(total[edges])
+        moves.append(INVERSES[edges] * np.uint64(pow(INVERSE, start, 1 << 64)))
+    found, back = np.concatenate(sums), np.concatenate(moves)
+    return (found[1::2] - found[::2]) * back[::2]
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return np.flatnonzero(first)
+
+
+def shingle_set(text: bytes) -> np.ndarray:
+    """Sorted 64-bit hashes of a text's distinct shingles."""
+    hashes = word_hashes(text)
+    if not len(hashes):
+        return hashes
+    size = min(SHINGLE, len(hashes))
+    total = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
-        total = (total ^ hashes[i : len(words) - size + 1 + i]) * MIX
+        total ^= hashes[i : len(hashes) - size + 1 + i]
+        total *= MIX
         total ^= total >> np.uint64(29)
-    return np.unique(total)
+    total.sort()
+    return total[_starts(total)]
 
 
 def part_keys(shingles: np.ndarray) -> np.ndarray:
@@ -94,8 +124,8 @@ def part_keys(shingles: np.ndarray) -> np.ndarray:
         for turn in count():
             mixed = np.sort((shingles ^ (shingles >> np.uint64(31))) * np.uint64(2 * turn + 1) * MIX) if turn else shingles
             place = ((mixed >> np.uint64(32)) * parts) >> np.uint64(32)
-            starts = np.flatnonzero(np.diff(place, prepend=parts))
-            full = np.diff(starts, append=n) >= least
+            starts = _starts(place)
+            full = np.append(starts[1:], n) - starts >= least
             kind = np.uint64((lower << 32) + (turn << 40)) + place[starts]
             keys = ((np.add.reduceat(mixed, starts) ^ (kind * MIX)) * MIX)[full]
             found.append((keys ^ (keys >> np.uint64(29))) * MIX)
@@ -108,7 +138,7 @@ def _meetings(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Distinct keys with their first owner, and distinct pairs of another owner and the first."""
     order = np.lexsort((owners, keys))
     keys, owners = keys[order], owners[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    starts = _starts(keys)
     first = np.repeat(owners[starts], np.diff(starts, append=len(keys)))
     pairs = np.unique((owners << 32 | first)[owners != first])
     return keys[starts], owners[starts], np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
@@ -133,11 +163,10 @@ def _marks(docs: DataFrame, key: str, text: str) -> DataFrame:
     bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = WordHashes()
         for batch in slices(batches):
             ids, sizes, digests, keys = batch.column(0), [], [], []
             for value in byte_texts(batch.column(1)):
-                shingles = shingle_set(value, seen)
+                shingles = shingle_set(value)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 keys.append(part_keys(shingles))
@@ -261,9 +290,8 @@ def _link(table: pa.Table) -> pa.Table:
     best-linked ones; the tree is then searched for the sets that are not in
     its component yet, as further links inside it would tell nothing new.
     """
-    seen = WordHashes()
     ids, asks, stored = (table[c].to_pylist() for c in ("id", "asks", "stored"))
-    sets = [shingle_set(t, seen) for t in byte_texts(table["text"].combine_chunks())]
+    sets = [shingle_set(t) for t in byte_texts(table["text"].combine_chunks())]
     known, ranks, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     place, by_count = np.empty(len(known), np.int64), np.argsort(-often, kind="stable")
     place[by_count] = np.arange(len(known))
@@ -329,30 +357,35 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1").select("cluster", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    if clusters.count() <= MAX_BROADCAST:
-        placed = F.broadcast(placed)
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(placed, "id")
+    few = clusters.count() <= MAX_BROADCAST
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     schema = f"cluster {kind}, block int, id {kind}, root {kind}, degree long"
+    yes, no = F.lit(True), F.lit(False)
 
-    def linked(members: DataFrame) -> DataFrame:
-        chosen = members.select("cluster", "block", "id", "text", "asks", "stored")
-        return chosen.groupBy("cluster", "block").applyInArrow(_link, schema).checkpoint()
+    def role(block: Column, asks: Column, stored: Column) -> Column:
+        return F.struct(block.alias("block"), asks.alias("asks"), stored.alias("stored"))
 
-    yes, no = F.lit(True), F.lit(False)
-    links = linked(texts.withColumns({"asks": yes, "stored": yes}))
+    def linked(places: DataFrame) -> DataFrame:
+        """Links within the blocks; ``roles`` says where a document takes part, and how."""
+        # Texts are joined last, so that only those of clusters are shuffled.
+        members = texts.join(F.broadcast(places) if few else places, "id").select("cluster", "id", "text", F.inline("roles"))
+        return members.groupBy("cluster", "block").applyInArrow(_link, schema).checkpoint()
+
+    links = linked(placed.select("id", "cluster", F.array(role(F.col("block"), yes, yes)).alias("roles")))
     # A cluster of one block is settled; the others' links still have to meet.
     found = links.select(F.col("id").alias("node"), F.col("root").alias("component"), "cluster")
     large = sizes.where("blocks > 1").select("cluster").checkpoint()
     if not large.isEmpty():
-        wide = texts.where("blocks > 1")
         settled, open_links = found.join(large, "cluster", "left_anti"), found.join(large, "cluster", "left_semi")
         edges = open_links.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        own = F.array(role(F.col("block"), no, yes))
+        everywhere = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: role(block, yes, no))
 
         def against_all(chosen: DataFrame) -> DataFrame:
             """Links of the chosen documents with every block of their cluster."""
-            asking = wide.join(chosen.select("id"), "id", "left_semi").withColumn("block", everywhere).withColumns({"asks": yes, "stored": no})
-            return linked(wide.withColumns({"asks": no, "stored": yes}).unionByName(asking)).select(F.col("id").alias("a"), F.col("root").alias("b"))
+            wide = placed.where("blocks > 1").join(chosen.select("id", yes.alias("asking")), "id", "left")
+            roles = F.when(F.col("asking"), F.concat(own, everywhere)).otherwise(own)
+            return linked(wide.select("id", "cluster", roles.alias("roles"))).select(F.col("id").alias("a"), F.col("root").alias("b"))
 
         hubs = links.join(large, "cluster").groupBy("cluster", "block").agg(F.max_by("id", F.struct("degree", "id")).alias("id"))
         edges = edges.union(against_all(hubs))
