@@ -134,6 +134,15 @@ def test_questions_are_found_with_other_values(spark):
     assert [(r["doc_id"], r["item_id"], r["changed"]) for r in got.collect()] == [(1, 7, True)]
 
 
+def test_letter_case_hides_no_question(spark):
+    item = "A train travels 120 km in 3 hours while Alice reads the long book about old trains and stations"
+    rows = [(1, f"SO. {item.upper()} INDEED"), (2, item.title()), (3, item.upper().replace("120 KM", "90 MILES").replace("ALICE", "BOBBY")), (4, "SOME OTHER WORDS " * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for question in (item, item.upper()):
+        got = contamination.find_questions(docs, spark.createDataFrame([(7, question)], "item_id long, text string"))
+        assert {r["doc_id"]: r["changed"] for r in got.collect()} == {1: False, 2: False, 3: True}
+
+
 def test_surrogates_are_distinct_and_keep_the_format(spark):
     key = b"test"
     numbers = {f"+1 ({a}) 555-{b}" for a in range(200, 240) for b in range(1000, 1040)}

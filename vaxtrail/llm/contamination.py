@@ -3,7 +3,9 @@
 Texts are compared as templates in which numbers, units and capitalised words
 are typed placeholders.  A question counts as found where a run of template
 words agrees and the placeholders' values correspond one to one: the same
-question with new values passes, an accidental likeness does not.
+question with new values passes, an accidental likeness does not.  Letter case
+hides nothing: words that differ in case only agree, so a text in capitals is
+compared word by word.
 """
 
 from __future__ import annotations
@@ -34,13 +36,22 @@ MAX_BROADCAST = 200_000
 
 
 def template_text(text: Column) -> Column:
-    """A text with placeholders: ``N`` a name, ``0`` a number, ``U`` a unit after a number.
+    """A text with placeholders: ``N`` a name, ``0`` a number, ``1`` a unit after a number.
 
     Words keep their number and order, so values can be found by position.
     """
-    text = F.regexp_replace(text, r"\p{Lu}[\p{L}]*", "N")
+    return F.regexp_replace(_without_numbers(text), r"\p{Lu}[\p{L}]*", "N")
+
+
+def _without_numbers(text: Column) -> Column:
+    """A text with placeholders for numbers and units only."""
     text = F.regexp_replace(text, r"[0-9]+", "0")
-    return F.regexp_replace(text, r"(?i)0([ -])(?:" + "|".join(UNITS) + r")(?![\p{L}\p{N}])", "0$1U")
+    return F.regexp_replace(text, r"(?i)0([ -])(?:" + "|".join(UNITS) + r")(?![\p{L}\p{N}])", "0$11")
+
+
+def _folded(text: Column) -> Column:
+    """A text without letter case; upper case first, as some letters become two there."""
+    return F.lower(F.upper(text))
 
 
 def _placed(text: Column, pad: str) -> Column:
@@ -49,23 +60,41 @@ def _placed(text: Column, pad: str) -> Column:
     return F.concat(fill, F.filter(F.split(text, BETWEEN), lambda w: w != ""), fill)
 
 
-def _blocks(words: str, step: int) -> Column:
-    """Position and hash of the blocks of a padded word list."""
-    last = F.size(words) - SIDE - BLOCK + 1
+def _blocks(template: str, cased: str, step: int) -> Column:
+    """Position and hash of the blocks of a padded text, given as template and with its names.
+
+    Every block has a hash without letter case; one with names has another
+    with their placeholders.
+    """
+    last = F.size(template) - SIDE - BLOCK + 1
     places = F.when(last > SIDE, F.sequence(F.lit(SIDE + 1), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, BLOCK)).alias("hash")))
+    same = F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(_folded(F.array_join(F.slice(cased, i, BLOCK), " "))).alias("hash")))
+    named = F.filter(places, lambda i: F.array_contains(F.slice(template, i, BLOCK), "N"))
+    return F.concat(same, F.transform(named, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(template, i, BLOCK)).alias("hash"))))
 
 
 def _around(words: Column | str, at: str) -> Column:
     return F.slice(words, F.col(at) - SIDE, BLOCK + 2 * SIDE)
 
 
+def _longest(flags: str) -> Column:
+    """Length of the longest run of true flags."""
+    start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
+    return F.aggregate(flags, start, lambda acc, same: F.struct(
+        F.when(same, acc["run"] + 1).otherwise(0).alias("run"),
+        F.greatest(acc["best"], F.when(same, acc["run"] + 1).otherwise(0)).alias("best"),
+    ), lambda acc: acc["best"])
+
+
 def question_blocks(benchmark: DataFrame, key: str = "item_id", text: str = "text") -> DataFrame:
     """Every block of every question with the template and the words around it."""
     rows = benchmark.where(F.col(text).isNotNull()).select(F.col(key).alias("item"), F.col(text).alias("text")).distinct()
-    rows = rows.withColumns({"template": _placed(template_text(F.col("text")), "<"), "plain": _placed(F.col("text"), "<")})
+    rows = rows.withColumns({
+        "template": _placed(template_text(F.col("text")), "<"), "cased": _placed(_without_numbers(F.col("text")), "<"),
+        "plain": F.transform(_placed(F.col("text"), "<"), _folded),
+    })
     rows = rows.withColumn("length", F.size("template") - 2 * SIDE).where(F.col("length") >= LEAST)
-    rows = rows.select("*", F.explode(_blocks("template", 1)).alias("b")).select("*", "b.at", "b.hash")
+    rows = rows.select("*", F.explode(_blocks("template", "cased", 1)).alias("b")).select("*", "b.at", "b.hash")
     return rows.select(
         "item", "hash", F.least("length", F.lit(RUN)).alias("needed"),
         _around("template", "at").alias("item_template"), _around("plain", "at").alias("item_plain"),
@@ -81,36 +110,36 @@ def find_questions(
     ``changed`` tells whether every place found has other values than the
     question.  Null and empty texts hold nothing, and questions under eight
     words are not looked for.  Rows with equal keys, null included, count
-    together.  At least two thirds of a run must be plain words.
+    together.  At least two thirds of a run must be plain words, unless the
+    run is the question's own wording.
     """
     questions = question_blocks(benchmark, item, item_text)
     if questions.count() <= MAX_BROADCAST:
         questions = F.broadcast(questions)
     rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = rows.withColumn("template", _placed(template_text(F.col("text")), ">"))
-    blocks = rows.select("key", "text", "template", F.explode(_blocks("template", STEP)).alias("b"))
+    rows = rows.withColumns({"template": _placed(template_text(F.col("text")), ">"), "cased": _placed(_without_numbers(F.col("text")), ">")})
+    blocks = rows.select("key", "text", "template", F.explode(_blocks("template", "cased", STEP)).alias("b"))
     hits = blocks.select("key", "text", "template", "b.at", "b.hash").join(questions, "hash").select(
         "key", "item", "needed", "item_template", "item_plain",
         _around("template", "at").alias("template"), _around(_placed(F.col("text"), ">"), "at").alias("plain"),
     )
-    agree = F.zip_with("template", "item_template", lambda a, b: a == b)
-    start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
-    longest = F.aggregate(agree, start, lambda acc, same: F.struct(
-        F.when(same, acc["run"] + 1).otherwise(0).alias("run"),
-        F.greatest(acc["best"], F.when(same, acc["run"] + 1).otherwise(0)).alias("best"),
-    ), lambda acc: acc["best"])
-    hits = hits.withColumn("run", longest).where("run >= needed")
+    hits = hits.withColumn("plain", F.transform("plain", _folded))
+    hits = hits.withColumn("same", F.zip_with("plain", "item_plain", lambda a, b: a == b))
+    agree = F.zip_with(F.zip_with("template", "item_template", lambda a, b: a == b), "same", lambda a, b: a | b)
+    hits = hits.withColumn("agree", agree).withColumn("run", _longest("agree")).where("run >= needed")
     # Values of the placeholders on which both templates agree.
     slots = F.filter(
         F.arrays_zip("template", "item_template", "plain", "item_plain"),
-        lambda x: (x["template"] == x["item_template"]) & x["template"].isin("N", "0", "U"),
+        lambda x: (x["template"] == x["item_template"]) & x["template"].isin("N", "0", "1"),
     )
     hits = hits.withColumn("slots", slots)
     pairs = F.array_distinct(F.transform("slots", lambda x: F.struct(x["plain"], x["item_plain"])))
     one_to_one = (F.size(pairs) == F.size(F.array_distinct("slots.plain"))) & (F.size(pairs) == F.size(F.array_distinct("slots.item_plain")))
-    plain_enough = 3 * (F.size(F.filter(agree, lambda same: same)) - F.size("slots")) >= 2 * F.col("needed")
+    # The same word on both sides is no placeholder's doing, capital or not.
+    loose = F.filter("slots", lambda x: (x["template"] != "N") | (x["plain"] != x["item_plain"]))
+    plain_enough = 3 * (F.size(F.filter("agree", lambda x: x)) - F.size(loose)) >= 2 * F.col("needed")
     changed = F.exists("slots", lambda x: x["plain"] != x["item_plain"])
-    return hits.where(one_to_one & plain_enough).groupBy("key", "item").agg(
+    return hits.where((one_to_one & plain_enough) | (_longest("same") >= F.col("needed"))).groupBy("key", "item").agg(
         F.max("run").alias("longest_run"), F.every(changed).alias("changed")
     ).select(F.col("key").alias(key), F.col("item").alias(item), "longest_run", "changed")
 
