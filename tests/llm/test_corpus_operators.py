@@ -173,6 +173,18 @@ def test_disguised_words_are_scored(spark):
     assert {r["score"] for r in toxicity.score_toxicity(odd, nothing).collect()} == {0.0}
 
 
+def test_scores_keep_to_the_rate_of_all_labels(spark, monkeypatch):
+    """Made-up labels: a tenth is toxic, and only a quarter of the texts with 'mild' are."""
+    monkeypatch.setattr(toxicity, "MAX_LABELLED", 60)
+    rng = random.Random(4)
+    plain = "the stone under a river seems old and round while many birds rest near it".split()
+    rows = [(i, " ".join(rng.choices(plain, k=12)) + (" mild" if i % 10 < 4 else "")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    scores = [r["score"] for r in toxicity.score_toxicity(docs, model).collect()]
+    assert "mild" not in model.evidence and 0.05 < sum(scores) / len(scores) < 0.15
+
+
 def test_languages_of_mixed_texts(spark):
     parts = {"en": "the house and the water with their other things", "de": "das haus und der wagen nicht mit einer schönen", "ru": "дом и вода с другими вещами"}
     rng = random.Random(2)

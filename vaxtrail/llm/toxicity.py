@@ -183,14 +183,20 @@ class ToxicityModel:
         return [1.0, *top[:3], math.log(max(len(words), 20) / 20)], [w for _, w in ranked]
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> DataFrame:
-    """At most ``MAX_LABELLED`` labelled texts, half of them toxic, picked by a hash of the key."""
+def _labelled(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> tuple[DataFrame, tuple[float, float]]:
+    """At most ``MAX_LABELLED`` labelled texts, up to half of each kind, picked by a hash of the key.
+
+    Also returns how many labels a clean and a toxic one of them stand for.
+    """
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key), F.col(label).cast("int").alias("label"))
     ranked = known.orderBy(F.xxhash64(key))
     half = MAX_LABELLED // 2
+    counts = {r["label"]: r["count"] for r in known.where("label in (0, 1)").groupBy("label").count().collect()}
     sample = ranked.where("label = 1").limit(half).union(ranked.where("label = 0").limit(half))
     # The sample's size has a fixed bound, so it can be sent to every task.
-    return docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(sample), key).select("text", "label")
+    return docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(sample), key).select("text", "label"), (
+        max(1.0, counts.get(0, 0) / half), max(1.0, counts.get(1, 0) / half)
+    )
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
@@ -198,11 +204,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     Evidence of equal texts in a batch counts once.  The last weights come
     from a logistic regression over the same texts, each judged without its
-    own count.  Without both toxic and clean examples nothing is learned and
+    own count.  Where only some labels of a kind are used, each counts for
+    those it stands for, so that scores keep to the rate of toxic texts among
+    all labels.  Without both toxic and clean examples nothing is learned and
     every text scores 0.
     """
     characters = learn_characters(docs, text)
-    rows = _labelled(docs, labels, key, text, label)
+    rows, stands_for = _labelled(docs, labels, key, text, label)
     shared = docs.sparkSession.sparkContext.broadcast(characters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +232,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     # Features that are commoner among clean texts, or rare, are no evidence.
-    kept = sums.where("toxic >= 3 and toxic > clean or feature = ''").orderBy(F.desc("toxic"), "feature").limit(MAX_FEATURES)
+    commoner = F.col("toxic") * stands_for[1] > F.col("clean") * stands_for[0]
+    kept = sums.where((F.col("toxic") >= 3) & commoner | (F.col("feature") == "")).orderBy(F.desc("toxic"), "feature").limit(MAX_FEATURES)
     evidence = {r["feature"]: (r["toxic"], r["clean"]) for r in kept.toLocalIterator()}
     totals = evidence.pop("", (0, 0))
     model = ToxicityModel(characters, evidence, totals, np.zeros(0))
@@ -243,18 +252,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     table = rows.mapInArrow(summarise, "x array<double>, label int").toArrow()
     x, y = np.array(table["x"].to_pylist()), table["label"].to_numpy()
-    model.weights = _logistic(x, y)
+    times = np.array(stands_for)[y]
+    model.weights = _logistic(x, y, times / times.mean())
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
-    """Logistic regression by Newton steps; the first column is the constant."""
+def _logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
+    """Logistic regression by Newton steps; the first column is the constant, and ``times`` weighs the rows."""
     weights = np.zeros(x.shape[1])
     penalty = np.diag([1e-6, *[ridge] * (x.shape[1] - 1)])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (y - p) - penalty @ weights
-        weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, slope)
+        slope = x.T @ (times * (y - p)) - penalty @ weights
+        weights += np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + penalty, slope)
     return weights
 
 
