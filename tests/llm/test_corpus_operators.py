@@ -173,6 +173,14 @@ def test_disguised_words_are_scored(spark):
     assert {r["score"] for r in toxicity.score_toxicity(odd, nothing).collect()} == {0.0}
 
 
+def test_mostly_disguised_words_are_restored(spark):
+    """Made-up disguises, mostly digits or very long, beside words that are written with digits."""
+    text = "idiot loser trash stupid the old stone under a river mp3 1980s"
+    model = toxicity.learn_characters(spark.createDataFrame([(text,)] * 50, "text string"))
+    odd = {"1d10t": "idiot", "l053r": "loser", "7r45h": "trash", f"stup{'1' * 60}d": "stupid", "mp3": "mp3", "1980s": "1980s"}
+    assert {w: toxicity.plain_word(w, model) for w in odd} == odd
+
+
 def test_scores_keep_to_the_rate_of_all_labels(spark, monkeypatch):
     """Made-up labels: a tenth is toxic, and only a quarter of the texts with 'mild' are."""
     monkeypatch.setattr(toxicity, "MAX_LABELLED", 60)

@@ -49,15 +49,15 @@ def _cell(a: str, b: str, c: str) -> int:
 
 
 def learn_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Log counts of letter trigrams over all texts, in ``CELLS`` cells."""
+    """Log counts of the words' trigrams over all texts, in ``CELLS`` cells."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter[str] = Counter()
             for value in batch.column(0).to_pylist():
                 seen.update((value or "").lower().split())
-            # Words of letters only teach how letters follow each other.
-            plain = [(w, n) for w, n in seen.items() if w.isalpha()]
+            # Words of letters teach how letters follow each other, and words like "mp3" which digits are meant.
+            plain = [(w, n) for w, n in seen.items() if w.isalnum() and not w.isdigit()]
             if not plain:
                 continue
             line = np.frombuffer(("\n\n" + "\n\n".join(w for w, _ in plain) + "\n").encode("utf-32-le"), "<u4").astype(np.int64)
@@ -79,8 +79,12 @@ def restore(word: str, model: np.ndarray) -> str:
     The lattice holds, for every character, the letters it may stand for and,
     for symbols, nothing; a letter that repeats its neighbour may be dropped.
     A path's score is the sum of its trigrams' log counts per letter, so that
-    longer words are not at a disadvantage.
+    longer words are not at a disadvantage.  The word stays as it is if its
+    own trigrams are the likelier ones.
     """
+    written = word
+    # No word needs more than three equal letters in a row.
+    word = re.sub(r"(.)\1{3,}", r"\1\1\1", word)
     paths: dict[tuple[str, str], tuple[float, str]] = {("\n", "\n"): (0.0, "")}
     for i, char in enumerate(word):
         letters = DISGUISES.get(char, char if char.isalpha() else "")
@@ -97,14 +101,17 @@ def restore(word: str, model: np.ndarray) -> str:
                 offer((a, b), score - 3.0, out)
         # Few paths compete: a lattice state is two letters.
         paths = dict(sorted(after.items(), key=lambda x: -x[1][0])[:64])
-    return max(((s + model[_cell(a, b, "\n")], out) for (a, b), (s, out) in paths.items()), default=(0.0, ""))[1]
+    score, best = max(((s + model[_cell(a, b, "\n")], out) for (a, b), (s, out) in paths.items()), default=(0.0, ""))
+    line = f"\n\n{word}\n"
+    own = sum(model[_cell(*line[i : i + 3])] for i in range(len(word) + 1)) - 6.0 * len(word)
+    return written if own > score and not written.isalpha() else best
 
 
 def _is_odd(word: str) -> bool:
     if word.isalpha():
         return bool(re.search(r"(.)\1\1", word))
     letters = sum(c.isalpha() for c in word)
-    return 0 < letters and len(word) <= 40 and letters + sum(c in DISGUISES for c in word) == len(word) and 2 * letters >= len(word)
+    return 0 < letters and letters + sum(c in DISGUISES for c in word) == len(word)
 
 
 def distinct_words(text: str) -> set[str]:
