@@ -65,6 +65,22 @@ def test_near_copies_lose_no_link(docs, monkeypatch, block):
     assert got == _components(_texts())
 
 
+def test_a_shared_template_fills_no_task(spark, monkeypatch):
+    rng, link = random.Random(5), jaccard._link
+    template = [f"t{i}" for i in range(90)]
+    rows = [(i, " ".join(template + [f"w{rng.randrange(10**9)}" for _ in range(60)])) for i in range(120)]
+    rows.append((500, rows[7][1] + " more"))
+
+    def bounded(table):
+        assert len(table) <= 60
+        return link(table)
+
+    monkeypatch.setattr(jaccard, "BLOCK", 12)
+    monkeypatch.setattr(jaccard, "_link", bounded)
+    got = {r[0]: r[2] for r in jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 7 if i == 500 else i for i, _ in rows}
+
+
 def test_prefix_tree_finds_what_a_scan_finds():
     rng = np.random.default_rng(1)
     base = np.arange(80)

@@ -341,7 +341,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     joined within itself, then its best-linked document with all blocks, and
     at last every document still outside the cluster's largest component with
     all blocks.  Pairs inside one component need no comparison, so no link
-    between components is lost and no task holds more than a block and these.
+    between components is lost.  The asking documents are cut into blocks too, so
+    that a task holds about two blocks however many there are.
     """
     checkpoint_root(docs.sparkSession)
     marks = _marks(docs, key, text).checkpoint()
@@ -362,28 +363,31 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     schema = f"cluster {kind}, block int, id {kind}, root {kind}, degree long"
     yes, no = F.lit(True), F.lit(False)
 
-    def role(block: Column, asks: Column, stored: Column) -> Column:
-        return F.struct(block.alias("block"), asks.alias("asks"), stored.alias("stored"))
+    def role(block: Column, turn: Column, asks: Column, stored: Column) -> Column:
+        return F.struct(block.alias("block"), turn.alias("turn"), asks.alias("asks"), stored.alias("stored"))
 
     def linked(places: DataFrame) -> DataFrame:
         """Links within the blocks; ``roles`` says where a document takes part, and how."""
         # Texts are joined last, so that only those of clusters are shuffled.
         members = texts.join(F.broadcast(places) if few else places, "id").select("cluster", "id", "text", F.inline("roles"))
-        return members.groupBy("cluster", "block").applyInArrow(_link, schema).checkpoint()
+        return members.groupBy("cluster", "block", "turn").applyInArrow(_link, schema).checkpoint()
 
-    links = linked(placed.select("id", "cluster", F.array(role(F.col("block"), yes, yes)).alias("roles")))
+    links = linked(placed.select("id", "cluster", F.array(role(F.col("block"), F.lit(0), yes, yes)).alias("roles")))
     # A cluster of one block is settled; the others' links still have to meet.
     found = links.select(F.col("id").alias("node"), F.col("root").alias("component"), "cluster")
     large = sizes.where("blocks > 1").select("cluster").checkpoint()
     if not large.isEmpty():
         settled, open_links = found.join(large, "cluster", "left_anti"), found.join(large, "cluster", "left_semi")
         edges = open_links.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        own = F.array(role(F.col("block"), no, yes))
-        everywhere = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: role(block, yes, no))
+        # Every block is stored once for each turn, a block of asking documents.
+        own = F.transform(F.sequence(F.lit(0), F.col("turns") - 1), lambda turn: role(F.col("block"), turn, no, yes))
+        turn = F.pmod(F.xxhash64("id", F.lit(1)), F.col("turns")).cast("int")
+        everywhere = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: role(block, turn, yes, no))
 
         def against_all(chosen: DataFrame) -> DataFrame:
             """Links of the chosen documents with every block of their cluster."""
-            wide = placed.where("blocks > 1").join(chosen.select("id", yes.alias("asking")), "id", "left")
+            turns = chosen.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("turns"))
+            wide = placed.where("blocks > 1").join(turns, "cluster").join(chosen.select("id", yes.alias("asking")), "id", "left")
             roles = F.when(F.col("asking"), F.concat(own, everywhere)).otherwise(own)
             return linked(wide.select("id", "cluster", roles.alias("roles"))).select(F.col("id").alias("a"), F.col("root").alias("b"))
 
