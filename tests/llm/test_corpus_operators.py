@@ -174,6 +174,15 @@ def test_surrogates_are_distinct_and_keep_the_format(spark):
     assert [tuple(r) for r in surrogates.pseudonymise(odd, key).collect()] == [(1, None, []), (1, None, []), (2, "", [])]
 
 
+@pytest.mark.parametrize("before", ['TOKEN = "', 'token="', "token: ", "Password = ", "password=", '"token": "', "PASSWORD: '"])
+def test_secrets_are_found_in_any_spelling(before):
+    """Made-up secrets."""
+    text = f"see {before}9233A8ECxy{before[-1] if before[-1] in chr(34) + chr(39) else ''} there"
+    new, found = surrogates.replace_entities(text, b"test")
+    assert "9233A8ECxy" not in new and new.startswith(f"see {before}") and new.endswith(" there")
+    assert found == [("secret", 4 + len(before), 10)]
+
+
 def test_disguised_words_are_scored(spark):
     """Made-up labels: texts with the word 'stupid' are toxic."""
     rng = random.Random(1)

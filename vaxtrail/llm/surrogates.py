@@ -24,7 +24,8 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']+|(?<=token = \")[^\"\s]+",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?i:password|token)[\"']?[ \t]*(?:[:=]=?|=>)[ \t]*[\"']?"
+    r"(?P<value>(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|[^\s\"']+)",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]|\.\d)",
@@ -32,7 +33,7 @@ PATTERNS = {
 }
 ENTITY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in PATTERNS.items()))
 # A text without any of these has no entity: most texts end here.
-HINT = re.compile(r"@|\d[\d ().-]{5}|AKIA|password=|token = \"|\b(?:" + "|".join(TITLES) + r")\b")
+HINT = re.compile(r"@|\d[\d ().-]{5}|AKIA|(?i:password|token)[\"']?[ \t]*[:=]|\b(?:" + "|".join(TITLES) + r")\b")
 
 # Sets within which characters are exchanged.
 ALPHABETS = [
@@ -143,12 +144,14 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
         return text, []
     out, found, end, size = [], [], 0, 0
     for match in ENTITY.finditer(text):
-        new = surrogate(match[0], match.lastgroup, key)
-        size += match.start() - end
-        out += [text[end : match.start()], new]
+        # Of a secret with its key word, only the value is replaced.
+        start, stop = match.span("value" if match["value"] else 0)
+        new = surrogate(text[start:stop], match.lastgroup, key)
+        size += start - end
+        out += [text[end:start], new]
         found.append((match.lastgroup, size, len(new)))
         size += len(new)
-        end = match.end()
+        end = stop
     return "".join([*out, text[end:]]), found
 
 
