@@ -174,6 +174,16 @@ def test_surrogates_are_distinct_and_keep_the_format(spark):
     assert [tuple(r) for r in surrogates.pseudonymise(odd, key).collect()] == [(1, None, []), (1, None, []), (2, "", [])]
 
 
+def test_later_mentions_of_a_name_fit():
+    """Made-up names."""
+    text = "Dr. Maria Lopez came. Dr. Lopez, Maria and LOPEZ left; Lopez's car and Lopezia stay."
+    new, found = surrogates.replace_entities(text, b"test")
+    parts = [new[start : start + length] for kind, start, length in found if kind == "person"]
+    first, last = parts[0].split(" ")
+    assert parts[1:] == [last, first, last.upper(), last] and first != "Maria" and last != "Lopez"
+    assert new == text.replace("Lopezia", "#").replace("Lopez", last).replace("LOPEZ", last.upper()).replace("Maria", first).replace("#", "Lopezia")
+
+
 @pytest.mark.parametrize("before", ['TOKEN = "', 'token="', "token: ", "Password = ", "password=", '"token": "', "PASSWORD: '"])
 def test_secrets_are_found_in_any_spelling(before):
     """Made-up secrets."""

@@ -4,7 +4,8 @@ A surrogate is the entity's image under a keyed permutation of everything
 with its format: digits stay digits, letters keep case, script and being a
 vowel or not, and punctuation stays in place.  Equal entities get equal
 surrogates wherever they occur, different ones never share one, and no table
-of entities is needed.
+of entities is needed.  Each part of a person's name has its own surrogate,
+also where it stands alone in the same text.
 """
 
 from __future__ import annotations
@@ -83,14 +84,19 @@ def surrogate(entity: str, kind: str, key: bytes) -> str:
         # The last label of the domain is public.
         return _exchange(entity, 0, entity.rindex("."), key, kind)
     if kind == "person":
-        # The last letter often carries the gender.
-        return _exchange(entity, 0, len(entity) - (entity[-1] in "aoeаоеяй"), key, kind)
+        return re.sub(r"[^ -]+", lambda part: _name_part(part[0], key), entity)
     if kind == "card" and _check_digit(entity[:-1]) == entity[-1]:
         changed = _exchange(entity, 0, len(entity) - 1, key, kind + "+")
         return changed[:-1] + _check_digit(changed[:-1])
     return _exchange(entity, fixed, len(entity), key, kind)
 
 
+def _name_part(part: str, key: bytes) -> str:
+    """The surrogate of one part of a name; the last letter stays if it can, as it often carries the gender."""
+    new = _exchange(part, 0, len(part) - (part[-1].lower() in "aoeаоеяй"), key, "person")
+    return new if new != part else _exchange(part, 0, len(part), key, "person")
+
+
 def _moved(number: int, size: int, key: bytes, tweak: str) -> int:
     """A keyed permutation without fixed points: the next number in a keyed order of all numbers."""
     return _permute((_permute_back(number, size, key, tweak) + 1) % size, size, key, tweak)
@@ -138,18 +144,29 @@ def _check_digit(number: str) -> str:
     return str(-(sum(doubled) + sum(digits[-2::-2])) % 10)
 
 
+def _entities(text: str) -> list[tuple[str, int, int]]:
+    """Type, start and end of the entities of a text, in order."""
+    # Of a secret with its key word, only the value counts.
+    found = [(m.lastgroup, *m.span("value" if m["value"] else 0)) for m in ENTITY.finditer(text)]
+    names = {part for kind, start, end in found if kind == "person" for part in re.split("[ -]", text[start:end])}
+    if not names:
+        return found
+    # People named once are meant wherever a part of their name stands, also in capitals.
+    mention = re.compile(r"(?<![^\W_])(?:" + "|".join(sorted(names | {n.upper() for n in names})) + r")(?![^\W_])")
+    gaps = zip([0, *(end for *_, end in found)], [*(start for _, start, _ in found), len(text)], strict=True)
+    return sorted(found + [("person", *m.span()) for gap in gaps for m in mention.finditer(text, *gap)], key=lambda x: x[1])
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """A text with surrogates, and type, start and length of each in the new text."""
     if not HINT.search(text):
         return text, []
     out, found, end, size = [], [], 0, 0
-    for match in ENTITY.finditer(text):
-        # Of a secret with its key word, only the value is replaced.
-        start, stop = match.span("value" if match["value"] else 0)
-        new = surrogate(text[start:stop], match.lastgroup, key)
+    for kind, start, stop in _entities(text):
+        new = surrogate(text[start:stop], kind, key)
         size += start - end
         out += [text[end:start], new]
-        found.append((match.lastgroup, size, len(new)))
+        found.append((kind, size, len(new)))
         size += len(new)
         end = stop
     return "".join([*out, text[end:]]), found
