@@ -29,6 +29,7 @@ CASES = [
     (safety.symptom_count_histogram, safety.SYMPTOM_COUNT_HISTOGRAM_SQL),
     (safety.symptom_rate_tests, safety.SYMPTOM_RATE_TESTS_SQL),
     (coverage.course_completion, coverage.COURSE_COMPLETION_SQL),
+    (coverage.patient_dose_history, coverage.PATIENT_DOSE_HISTORY_SQL),
     (coverage.two_dose_patients, coverage.TWO_DOSE_PATIENTS_SQL),
     (coverage.dose_interval_summary, coverage.DOSE_INTERVAL_SUMMARY_SQL),
     (coverage.row_ordinal_index, coverage.ROW_ORDINAL_INDEX_SQL),

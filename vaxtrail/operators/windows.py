@@ -29,48 +29,25 @@ def first_n_events(
     """The first ``n`` events of each key as one row of numbered struct columns.
 
     ``events`` must hold distinct rows whose ``order`` columns give a strict
-    order within a key.  Output: ``key``, ``count`` (events of the key) and
+    order within a key.  Output: ``key``, ``count`` (of the events taken) and
     ``e1`` .. ``en``, structs of ``order + payload`` (null when absent).
 
-    Each pick is a grouped minimum of structs, i.e. a partial aggregate, so a
-    key holding many events is reduced on the map side instead of being
-    sorted whole in one window task; pick k+1 takes the minimum of the
-    events after pick k.  With ``overflow="error"`` the job fails when a key
-    has more than ``n`` events; with ``"ignore"`` later events are dropped.
+    The events are read once.  The limit on their number is applied before
+    the shuffle too, so a key that holds very many events sends only its
+    first few from each task.  With ``overflow="error"`` the job fails when a
+    key has more than ``n`` events; with ``"ignore"`` later events are dropped.
     """
     if overflow not in ("error", "ignore"):
         raise ValueError("overflow must be 'error' or 'ignore'")
     fields = list(order) + [c for c in payload if c not in order]
-    ev = events.select(key, F.struct(*fields).alias("__e"))
-    out = ev.groupBy(key).agg(F.count(F.lit(1)).alias("count"), F.min("__e").alias("e1"))
+    by_order = Window.partitionBy(key).orderBy(*order)
+    taken = n if overflow == "ignore" else n + 1
+    ranked = events.select(key, *fields).withColumn("__n", F.row_number().over(by_order)).where(F.col("__n") <= taken)
     if overflow == "error":
         too_many = F.raise_error(F.concat(F.lit(f"more than {n} events for key "), F.col(key).cast("string")))
-        out = out.filter(F.when(F.col("count") > n, too_many).otherwise(F.lit(True)))
-    order_ev = F.struct(*[F.col(f"__e.{c}") for c in order])
-    for k in range(2, n + 1):
-        prev = out.filter(F.col(f"e{k - 1}").isNotNull()).select(
-            key, F.struct(*[F.col(f"e{k - 1}.{c}") for c in order]).alias("__prev")
-        )
-        nxt = (
-            ev.join(prev, key, "inner")
-            .filter(order_ev > F.col("__prev"))
-            .groupBy(key)
-            .agg(F.min("__e").alias(f"e{k}"))
-        )
-        out = out.join(nxt, key, "left")
-    return out
-
-
-def first_two_events(
-    events: DataFrame,
-    key: str,
-    order: Sequence[str],
-    payload: Sequence[str],
-    overflow: str = "error",
-) -> DataFrame:
-    """First and second event per key: ``first_n_events`` with n = 2, columns ``n``, ``first``, ``second``."""
-    out = first_n_events(events, key, order, payload, 2, overflow)
-    return out.select(key, F.col("count").alias("n"), F.col("e1").alias("first"), F.col("e2").alias("second"))
+        ranked = ranked.where(F.when(F.col("__n") > n, too_many).otherwise(F.lit(True)))
+    picks = [F.max(F.when(F.col("__n") == k, F.struct(*fields))).alias(f"e{k}") for k in range(1, n + 1)]
+    return ranked.groupBy(key).agg(F.count(F.lit(1)).alias("count"), *picks)
 
 
 def row_ordinal(df: DataFrame, order: str, name: str = "index", partitions: int | None = None) -> DataFrame:

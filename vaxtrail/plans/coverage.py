@@ -9,7 +9,7 @@ from vaxtrail.functions.dates import age_in_years
 from vaxtrail.functions.labels import AGE_COLUMNS, AGE_LABELS, age_group, percent_label
 from vaxtrail.operators.relational import filter_group_size
 from vaxtrail.operators.reshape import crosstab_column_percent, crosstab_count, crosstab_total_percent
-from vaxtrail.operators.windows import first_two_events, row_ordinal, running_sum
+from vaxtrail.operators.windows import first_n_events, row_ordinal, running_sum
 from vaxtrail.plans.facts import DOSE_FACTS_CTE, distinct_doses, dose_facts_frame
 from vaxtrail.session import scratch_path
 from vaxtrail.sources.sinks import write_version
@@ -45,27 +45,27 @@ def course_completion(spark: SparkSession, source) -> DataFrame:
 # ---------------------------------------------------------------- dose histories
 
 
-def patient_dose_history_frame(t: Tables, overflow: str = "error") -> DataFrame:
+def patient_dose_history_frame(t: Tables, overflow: str = "ignore") -> DataFrame:
     facts = dose_facts_frame(t).select("patientssno", "vaccinationdate", "location", "vaccineid")
     people = t.patients.select("ssno")
     known = facts.join(people, facts["patientssno"] == people["ssno"], "left_semi")
-    firsts = first_two_events(known, "patientssno", ["vaccinationdate", "location"], ["vaccineid"], overflow)
+    firsts = first_n_events(known, "patientssno", ["vaccinationdate", "location"], ["vaccineid"], 2, overflow)
     joined = people.join(firsts, people["ssno"] == firsts["patientssno"], "left")
     return joined.select(
         "ssno",
-        F.col("first.vaccinationdate").alias("date1"),
-        F.col("first.vaccineid").alias("vaccinetype1"),
-        F.col("second.vaccinationdate").alias("date2"),
-        F.col("second.vaccineid").alias("vaccinetype2"),
+        F.col("e1.vaccinationdate").alias("date1"),
+        F.col("e1.vaccineid").alias("vaccinetype1"),
+        F.col("e2.vaccinationdate").alias("date2"),
+        F.col("e2.vaccineid").alias("vaccinetype2"),
     )
 
 
-def patient_dose_history(spark: SparkSession, source, overflow: str = "error", target: str | None = None) -> DataFrame:
+def patient_dose_history(spark: SparkSession, source, overflow: str = "ignore", target: str | None = None) -> DataFrame:
     """One row per patient with the date and product of the first and second dose.
 
-    Doses are ordered by date, then site.  With ``overflow="error"`` a
-    patient with a third dose fails the job and nothing is written; with
-    ``"ignore"`` later doses are left out.  The result is stored as a new
+    Doses are ordered by date, then site.  Later doses are left out; with
+    ``overflow="error"`` a patient with a third dose fails the job instead and
+    nothing is written.  The result is stored as a new
     version of the table at ``target`` (default ``derived/patientvaccineinfo``
     below the shared checkpoint folder) and read back from there.
     """
@@ -76,7 +76,7 @@ def patient_dose_history(spark: SparkSession, source, overflow: str = "error", t
 
 def two_dose_patients(spark: SparkSession, source) -> DataFrame:
     """Patients whose first two doses include a second dose with a known product."""
-    hist = patient_dose_history_frame(tables_of(spark, source), overflow="ignore")
+    hist = patient_dose_history_frame(tables_of(spark, source))
     return hist.filter(F.col("vaccinetype2").isNotNull())
 
 
@@ -92,7 +92,7 @@ def second_dose_follow_up(
     date1, date2, gap_days (to the second dose, or to ``as_of``), status.
     """
     t = tables_of(spark, source)
-    hist = patient_dose_history_frame(t, overflow="ignore")
+    hist = patient_dose_history_frame(t)
     two_dose = t.vaccinetype.filter(F.col("doses") == 2).select(F.col("id").alias("vaccinetype1"))
     day = F.lit(as_of).cast("date")
     # A second dose after ``as_of`` had not come yet on that day.
@@ -132,7 +132,7 @@ def booster_due(spark: SparkSession, source, months: int = 6, as_of: str = "2022
 
 def dose_interval_summary(spark: SparkSession, source) -> DataFrame:
     """Days between first and second dose per (first product, second product) pair."""
-    hist = patient_dose_history_frame(tables_of(spark, source), overflow="ignore")
+    hist = patient_dose_history_frame(tables_of(spark, source))
     gap = F.datediff("date2", "date1")
     return (
         hist.filter(F.col("date1").isNotNull() & F.col("date2").isNotNull())
@@ -346,7 +346,7 @@ history AS (
   GROUP BY p.ssno
 )"""
 
-PATIENT_DOSE_HISTORY_IGNORE_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history"
+PATIENT_DOSE_HISTORY_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history"
 
 TWO_DOSE_PATIENTS_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history WHERE vaccinetype2 IS NOT NULL"
 
@@ -367,7 +367,7 @@ WITH {DOSE_FACTS_CTE},
 latest AS (
   SELECT patientssno, arg_max_null(vaccineid, (vaccinationdate, location)) AS vaccineid,
          max(vaccinationdate) AS last_date
-  FROM dose_facts GROUP BY patientssno
+  FROM dose_facts WHERE vaccinationdate <= DATE '2022-07-02' GROUP BY patientssno
 )
 SELECT b.agegroup, l.vaccineid, CAST(count(*) AS BIGINT) AS people
 FROM latest l JOIN banded b ON b.ssno = l.patientssno
