@@ -7,12 +7,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from vaxtrail.llm import (
     contamination, divergence, interpolation, jaccard, language, pieces, repeats, surrogates, toxicity, urls,
 )
+from vaxtrail.llm.exchange import squeeze
 from vaxtrail.llm.text import words
 
 SCHEMA = "doc_id long, text string, lang string, spans string"
@@ -58,9 +60,11 @@ def _components(rows):
     return {i: (len(sets[i]), lowest[i]) for i in sets}
 
 
-@pytest.mark.parametrize("block", [2000, 3])
-def test_near_copies_lose_no_link(docs, monkeypatch, block):
+# Blocks of all documents, and of about three; keys in one range, and in many.
+@pytest.mark.parametrize("block,keys", [(80_000, 16_000_000), (120, 500)])
+def test_near_copies_lose_no_link(docs, monkeypatch, block, keys):
     monkeypatch.setattr(jaccard, "BLOCK", block)
+    monkeypatch.setattr(jaccard, "RANGE_BYTES", keys)
     got = {r[0]: (r[1], r[2]) for r in jaccard.near_copies(docs).collect()}
     assert got == _components(_texts())
 
@@ -75,12 +79,36 @@ def test_a_shared_template_fills_no_task(spark, monkeypatch):
         assert len(table) <= 60
         return link(table)
 
-    monkeypatch.setattr(jaccard, "BLOCK", 12)
+    monkeypatch.setattr(jaccard, "BLOCK", 12 * 146)
     monkeypatch.setattr(jaccard, "_link", bounded)
     got = {r[0]: r[2] for r in jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {i: 7 if i == 500 else i for i, _ in rows}
 
 
+def test_links_follow_the_size_of_a_group(monkeypatch):
+    """Near copies share most keys; still their number of links does not grow with the number of ranges."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(base[:at] + ["new"] + base[at:]).encode() for at in rng.sample(range(300), 100)]
+    keys = [np.unique(jaccard.part_keys(jaccard.shingle_set(t))) for t in texts]
+    ranges, links = 64, 0
+    joined = np.arange(len(texts))
+    for part in range(ranges):
+        start, end = (part << 64) // ranges, ((part + 1) << 64) // ranges - 1
+        inside = [k[(k >= np.uint64(start)) & (k <= np.uint64(end))] for k in keys]
+        found = jaccard._meet(pa.table({
+            "owners": pa.array([[i] for i in range(len(texts))], pa.list_(pa.int64())),
+            "keys": [squeeze(np.diff(k, prepend=np.uint64(0)).view(np.int64)) for k in inside],
+            "places": [np.zeros(len(k), "<u2").tobytes() for k in inside],
+            "sketches": [jaccard._sketch(k).tobytes() for k in keys],
+            "start": pa.array([start] * len(texts), pa.decimal128(20)),
+        }))
+        links += len(found)
+        joined = jaccard._joined(joined, found["a"].to_numpy(), found["b"].to_numpy())
+    assert (joined == 0).all()
+    assert links < 3 * len(texts)
+
+
 def test_prefix_tree_finds_what_a_scan_finds():
     rng = np.random.default_rng(1)
     base = np.arange(80)

@@ -32,10 +32,12 @@ SHINGLE = 5
 COMMON, SIZES = 9, 4
 # Text whose keys meet in one task, in bytes.
 RANGE_BYTES = 16_000_000
-# Documents of a cluster that are compared in one task.
-BLOCK = 1000
-# Clustered documents whose ids are sent to every task, at most.
-MAX_BROADCAST = 1_000_000
+# Shingles of a cluster's documents that are stored in one tree, and those that ask it.
+BLOCK = 250_000
+# Clustered documents whose places, some 100 bytes each, are sent to every task, at most.
+MAX_BROADCAST = 500_000
+# Smallest keys of a document that go with it to every range.
+SKETCH = 4
 # Longest part of a path that is compared before the bound is looked at again.
 STRIDE = 48
 # Well-linked documents that every document of a group is compared with first.
@@ -144,6 +146,27 @@ def _meetings(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[starts], owners[starts], np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
 
 
+def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest label of each number's component once ``a`` and ``b`` are linked too."""
+    while True:
+        one, other = labels[a], labels[b]
+        apart = one != other
+        if not apart.any():
+            return labels
+        a, b, low = a[apart], b[apart], np.minimum(one, other)[apart]
+        labels = labels.copy()
+        np.minimum.at(labels, one[apart], low)
+        np.minimum.at(labels, other[apart], low)
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+
+
+def _sketch(keys: np.ndarray) -> np.ndarray:
+    """The smallest distinct keys of a document, filled up with the largest number there is."""
+    least = np.unique(keys)[:SKETCH]
+    return np.pad(least, (0, SKETCH - len(least)), constant_values=np.iinfo(np.uint64).max)
+
+
 def _ranked(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct ids in order, and every id's place among them."""
     known = ids.unique()
@@ -177,12 +200,15 @@ def _marks(docs: DataFrame, key: str, text: str) -> DataFrame:
                 return pa.RecordBatch.from_pydict(columns | empty | given)
 
             fields = [pa.field("other", ids.type), pa.field("n_shingles", pa.int64()), pa.field("digest", pa.binary()),
-                      pa.field("keys", pa.binary()), pa.field("places", pa.binary()), pa.field("owners", pa.list_(ids.type))]
+                      pa.field("keys", pa.binary()), pa.field("places", pa.binary()), pa.field("owners", pa.list_(ids.type)), pa.field("sketches", pa.binary()), pa.field("start", pa.decimal128(20))]
             yield rows([-1] * len(ids), ids, n_shingles=pa.array(sizes, pa.int64()), digest=pa.array(digests, pa.binary()))
             known, place = _ranked(ids.drop_null())
+            # Of rows with one id any sketch will do: each holds keys of that id.
+            sketches = np.empty((len(known), SKETCH), np.uint64)
             filled = [k for k, there in zip(keys, ids.is_valid().to_pylist(), strict=True) if there]
             if not sum(map(len, filled)):
                 continue
+            sketches[place] = [_sketch(k) for k in filled]
             found, owners, (a, b) = _meetings(np.concatenate(filled), np.repeat(place, [len(k) for k in filled]))
             yield rows([-2] * len(a), known.take(pa.array(a)), other=known.take(pa.array(b)))
             cuts = np.searchsorted(found, bounds)
@@ -191,20 +217,34 @@ def _marks(docs: DataFrame, key: str, text: str) -> DataFrame:
                     own, places = np.unique(o, return_inverse=True)
                     yield rows([part], pa.nulls(1, ids.type), keys=pa.array([squeeze(np.diff(k, prepend=np.uint64(0)).view(np.int64))], pa.binary()),
                                places=pa.array([places.astype("<u2").tobytes()], pa.binary()),
-                               owners=pa.array([known.take(pa.array(own)).to_pylist()], pa.list_(ids.type)))
+                               owners=pa.array([known.take(pa.array(own)).to_pylist()], pa.list_(ids.type)),
+                               sketches=pa.array([sketches[own].tobytes()], pa.binary()),
+                               start=pa.array([int(bounds[part - 1]) if part else 0], pa.decimal128(20)))
 
-    schema = f"part int, id {kind}, other {kind}, n_shingles long, digest binary, keys binary, places binary, owners array<{kind}>"
+    schema = f"part int, id {kind}, other {kind}, n_shingles long, digest binary, keys binary, places binary, owners array<{kind}>, sketches binary, start decimal(20)"
     return docs.select(F.col(key), F.col(text)).mapInArrow(mark, schema)
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Links between the documents whose keys meet in one range."""
+    """Links that the keys of one range add between documents.
+
+    Near copies share many keys, so nearly every range could link them.
+    Documents that share a key of a lower range are linked there already.  Where
+    their sketches tell so, they count as one here, and only a spanning forest
+    of what is still apart is returned.
+    """
     known, place = _ranked(table["owners"].combine_chunks().flatten())
     keys = [np.cumsum(unsqueeze(k).view(np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
     starts = np.cumsum([0, *map(len, table["owners"].to_pylist())])
     owners = [place[np.frombuffer(p, "<u2") + start] for p, start in zip(table["places"].to_pylist(), starts, strict=False)]
+    sketches = np.frombuffer(b"".join(table["sketches"].to_pylist()), np.uint64)
+    below = sketches < np.uint64(int(table["start"][0].as_py()))
+    _, _, (a, b) = _meetings(sketches[below], np.repeat(place, SKETCH)[below])
+    before = _joined(np.arange(len(known)), a, b)
     _, _, (a, b) = _meetings(np.concatenate(keys), np.concatenate(owners))
-    return pa.table({"a": known.take(pa.array(a)), "b": known.take(pa.array(b))})
+    after = _joined(before, a, b)
+    new = np.flatnonzero((before == np.arange(len(known))) & (after != before))
+    return pa.table({"a": known.take(pa.array(new)), "b": known.take(pa.array(after[new]))})
 
 
 class PrefixTree:
@@ -337,7 +377,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     ``component_id`` is the smallest key that a row reaches over links.  Rows
     without words, null texts included, have no shingles and only themselves;
     rows with a null key get no component.  Rows with equal sets are compared
-    once.  Clusters of over ``BLOCK`` documents are cut into blocks: each is
+    once.  Clusters of over ``BLOCK`` shingles are cut into blocks: each is
     joined within itself, then its best-linked document with all blocks, and
     at last every document still outside the cluster's largest component with
     all blocks.  Pairs inside one component need no comparison, so no link
@@ -348,15 +388,14 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     marks = _marks(docs, key, text).checkpoint()
     kind = marks.schema["id"].dataType.simpleString()
     rows = marks.where("part = -1").select("id", "n_shingles", "digest")
-    first = rows.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
-    meeting = marks.where("part >= 0").select("part", "keys", "places", "owners").groupBy("part").applyInArrow(_meet, f"a {kind}, b {kind}")
+    first = rows.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n"))
+    meeting = marks.where("part >= 0").select("part", "keys", "places", "owners", "sketches", "start").groupBy("part").applyInArrow(_meet, f"a {kind}, b {kind}")
     together = edge_components(meeting.union(marks.where("part = -2").select("id", "other")))
     # Rows with one digest have one set: the first of them stands for all.
-    clusters = together.join(first.select(F.col("first").alias("node")).distinct(), "node", "left_semi").select(
-        F.col("node").alias("id"), F.col("component").alias("cluster")
-    ).checkpoint()
+    length = first.groupBy(F.col("first").alias("node")).agg(F.max("n").alias("n"))
+    clusters = together.join(length, "node").select(F.col("node").alias("id"), F.col("component").alias("cluster"), "n").checkpoint()
 
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1").select("cluster", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).where("rows > 1").select("cluster", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     few = clusters.count() <= MAX_BROADCAST
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -366,13 +405,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     def role(block: Column, turn: Column, asks: Column, stored: Column) -> Column:
         return F.struct(block.alias("block"), turn.alias("turn"), asks.alias("asks"), stored.alias("stored"))
 
-    def linked(places: DataFrame) -> DataFrame:
+    def linked(places: DataFrame, roles: Column) -> DataFrame:
         """Links within the blocks; ``roles`` says where a document takes part, and how."""
         # Texts are joined last, so that only those of clusters are shuffled.
-        members = texts.join(F.broadcast(places) if few else places, "id").select("cluster", "id", "text", F.inline("roles"))
+        members = texts.join(F.broadcast(places) if few else places, "id").select("cluster", "id", "text", F.inline(roles))
         return members.groupBy("cluster", "block", "turn").applyInArrow(_link, schema).checkpoint()
 
-    links = linked(placed.select("id", "cluster", F.array(role(F.col("block"), F.lit(0), yes, yes)).alias("roles")))
+    links = linked(placed.select("id", "cluster", "block"), F.array(role(F.col("block"), F.lit(0), yes, yes)))
     # A cluster of one block is settled; the others' links still have to meet.
     found = links.select(F.col("id").alias("node"), F.col("root").alias("component"), "cluster")
     large = sizes.where("blocks > 1").select("cluster").checkpoint()
@@ -386,10 +425,11 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
         def against_all(chosen: DataFrame) -> DataFrame:
             """Links of the chosen documents with every block of their cluster."""
-            turns = chosen.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("turns"))
+            sized = clusters.select("id", "n").join(chosen.select("id", "cluster"), "id")
+            turns = sized.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("turns"))
             wide = placed.where("blocks > 1").join(turns, "cluster").join(chosen.select("id", yes.alias("asking")), "id", "left")
             roles = F.when(F.col("asking"), F.concat(own, everywhere)).otherwise(own)
-            return linked(wide.select("id", "cluster", roles.alias("roles"))).select(F.col("id").alias("a"), F.col("root").alias("b"))
+            return linked(wide.select("id", "cluster", "block", "blocks", "turns", "asking"), roles).select(F.col("id").alias("a"), F.col("root").alias("b"))
 
         hubs = links.join(large, "cluster").groupBy("cluster", "block").agg(F.max_by("id", F.struct("degree", "id")).alias("id"))
         edges = edges.union(against_all(hubs))
