@@ -31,13 +31,13 @@ SHINGLE = 5
 # 9 * common >= 4 * (one size + other size).
 COMMON, SIZES = 9, 4
 # Text whose keys meet in one task, in bytes.
-RANGE_BYTES = 16_000_000
+RANGE_BYTES = 48_000_000
 # Shingles of a cluster's documents that are stored in one tree, and those that ask it.
 BLOCK = 250_000
 # Clustered documents whose places, some 100 bytes each, are sent to every task, at most.
 MAX_BROADCAST = 500_000
 # Smallest keys of a document that go with it to every range.
-SKETCH = 4
+SKETCH = 2
 # Longest part of a path that is compared before the bound is looked at again.
 STRIDE = 48
 # Well-linked documents that every document of a group is compared with first.
