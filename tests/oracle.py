@@ -14,7 +14,7 @@ from vaxtrail.schema import TABLE_ORDER
 
 def run_sql(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in TABLE_ORDER:
+    for name in (*TABLE_ORDER, "productlimits", "reportreceipts"):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()

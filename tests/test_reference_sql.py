@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same
-from vaxtrail.plans import approx, contacts, coverage, facts, loading, logistics, quality, safety
+from vaxtrail.plans import approx, contacts, coverage, facts, histories, loading, logistics, quality, repair, reporting, safety
 from vaxtrail.streaming import doses as dose_streams
 from vaxtrail.streaming import reports as report_streams
 
@@ -80,6 +80,14 @@ CASES = [
     (approx.approx_top_symptoms, approx.APPROX_TOP_SYMPTOMS_SQL),
     (quality.required_value_violations, quality.REQUIRED_VALUE_VIOLATIONS_SQL),
     (quality.key_violations, quality.KEY_VIOLATIONS_SQL),
+    (reporting.symptom_signals, reporting.SYMPTOM_SIGNALS_SQL),
+    (reporting.reporting_delay, reporting.REPORTING_DELAY_SQL),
+    (reporting.report_nowcast, reporting.REPORT_NOWCAST_SQL),
+    (repair.repair_references, repair.REPAIR_REFERENCES_SQL),
+    (histories.vaccination_certificates, histories.VACCINATION_CERTIFICATES_SQL),
+    (histories.risk_window_rates, histories.RISK_WINDOW_RATES_SQL),
+    (histories.spoiled_batch_recall, histories.SPOILED_BATCH_RECALL_SQL),
+    (histories.session_batch_whereabouts, histories.SESSION_BATCH_WHEREABOUTS_SQL),
     (dose_streams.stream_dose_dedup, dose_streams.STREAM_DOSE_DEDUP_SQL),
     (dose_streams.stream_daily_dose_counts, dose_streams.STREAM_DAILY_DOSE_COUNTS_SQL),
     (dose_streams.stream_session_overuse, dose_streams.STREAM_SESSION_OVERUSE_SQL),

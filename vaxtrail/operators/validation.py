@@ -42,6 +42,10 @@ def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     first (combined map-side), then the much smaller distinct rows are
     grouped by key, instead of a distinct count per key.
     """
+    if set(keys) == set(df.columns):
+        # The key is the whole row: one grouping tells all.
+        grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).withColumn("distinct_rows", F.lit(1).cast("long"))
+        return grouped.filter((F.col("rows") >= 2) | rows_with_nulls(grouped, keys))
     whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     grouped = whole.groupBy(*keys).agg(
         F.sum("__copies").alias("rows"),

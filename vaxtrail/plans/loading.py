@@ -29,8 +29,8 @@ from vaxtrail.functions.dates import repair_date
 from vaxtrail.functions.labels import flag_to_boolean
 from vaxtrail.plans.quality import row_rules
 from vaxtrail.schema import REFERENCES, TABLE_ORDER, TABLES
-from vaxtrail.session import scratch_path
-from vaxtrail.sources.tables import tables_of
+from vaxtrail.session import committed_folders, scratch_path
+from vaxtrail.sources.tables import Tables, tables_of
 
 # Tables whose rows are all loaded as they are; violations are only reported.
 EXEMPT_TABLES = {"diagnosis"}
@@ -51,11 +51,13 @@ def _clustered(table: str, df: DataFrame) -> DataFrame:
         return df
     # The hash splits a date that holds very many rows over several tasks.
     return df.repartitionByRange(F.col(col), F.xxhash64(*df.columns)).sortWithinPartitions(col)
+
+
 MARKER = "_published"
 
 
-def typed(table: str, df: DataFrame) -> DataFrame:
-    """Clean types: flags become booleans, raw report dates become dates."""
+def typed(table: str, df: DataFrame, *others: str) -> DataFrame:
+    """Clean types: flags become booleans, raw report dates become dates; ``others`` stay as they are."""
     spec = TABLES[table]
     cols = []
     for c in spec.column_names():
@@ -65,31 +67,45 @@ def typed(table: str, df: DataFrame) -> DataFrame:
             cols.append(repair_date(c).alias(c))
         else:
             cols.append(F.col(c))
-    return df.select(*cols)
+    return df.select(*cols, *others)
 
 
 def _reason(cond: Column, text: str) -> Column:
     return F.when(cond, F.lit(text))
 
 
-def check_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Distinct typed rows with a ``__reasons`` array (empty when the row loads)."""
+def own_reasons(table: str, raw: DataFrame) -> DataFrame:
+    """Typed rows with the reasons that lie in a row itself (``__own``) and its raw flags (``__flags``).
+
+    Distinct raw rows stay distinct even when typing makes them equal, as two
+    invalid flags that both become null; the raw flags tell them apart.
+    """
+    spec = TABLES[table]
+    flags = F.array(*[F.col(c).cast("int") for c in spec.flag_columns]).cast("array<int>")
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.column_names()])
+    reasons = [_reason(any_null, "missing value")]
+    for name, rule in row_rules(table).items():
+        reasons.append(_reason(F.coalesce(~rule, F.lit(False)), f"rule {name}"))
+    own = F.filter(F.array(*reasons), lambda x: x.isNotNull())
+    kept = raw.select("*", flags.alias("__flags"))
+    typed_rows = typed(table, kept, "__flags")
+    return typed_rows.select("*", own.alias("__own"))
+
+
+def check_table(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows of ``own_reasons`` with all their ``__reasons`` (none when the row loads)."""
     spec = TABLES[table]
-    # Exact repeats of raw rows collapse; distinct raw rows stay distinct
-    # even when typing makes them equal (two invalid flags both become null).
-    rows = typed(table, raw.distinct())
     cols = spec.column_names()
+    rows = rows.dropDuplicates([*cols, "__flags"])
     reasons = []
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    reasons.append(_reason(any_null, "missing value"))
-    # Key uniqueness: a grouped count joined back (skew-safe partial aggregate).
-    key_counts = rows.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("__key_rows"))
-    rows = rows.join(key_counts, [rows[k].eqNullSafe(key_counts[k]) for k in spec.key], "left").select(
-        rows["*"], key_counts["__key_rows"]
-    )
-    reasons.append(_reason(F.col("__key_rows") > 1, "duplicate key"))
-    for rule_name, rule in row_rules(table).items():
-        reasons.append(_reason(F.coalesce(~rule, F.lit(False)), f"rule {rule_name}"))
+    # Distinct rows whose key is the whole row cannot share a key.
+    if set(spec.key) != set(cols):
+        # Key uniqueness: a grouped count joined back (skew-safe partial aggregate).
+        key_counts = rows.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("__key_rows"))
+        rows = rows.join(key_counts, [rows[k].eqNullSafe(key_counts[k]) for k in spec.key], "left").select(
+            rows["*"], key_counts["__key_rows"]
+        )
+        reasons.append(_reason(F.col("__key_rows") > 1, "duplicate key"))
     for i, ref in enumerate(r for r in REFERENCES if r.child_table == table):
         parent = parents[ref.parent_table]
         flag = f"__ref{i}"
@@ -97,37 +113,39 @@ def check_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Da
         rows = rows.join(keys, rows[ref.child_column] == keys[flag], "left").drop(flag)
         orphan = F.col(ref.child_column).isNotNull() & F.col(f"{flag}_ok").isNull()
         reasons.append(_reason(orphan, f"orphan {ref.child} -> {ref.parent}"))
-    reason_list = F.filter(F.array(*reasons), lambda x: x.isNotNull())
-    return rows.select(*cols, reason_list.alias("__reasons"))
+    related = F.filter(F.array(*reasons), lambda x: x.isNotNull()) if reasons else F.array().cast("array<string>")
+    return rows.select(*cols, "__flags", "__own", F.concat("__own", related).alias("__reasons"))
 
 
-def load_vaccine_tables(spark: SparkSession, source, target: str | None = None) -> DataFrame:
-    """Validate and publish the twelve tables; one row per table: table_name, loaded, rejected.
+def load_run(spark: SparkSession, source, root: str, previous: str | None = None, delivery: str = "") -> str:
+    """Validate and publish the rows of ``source``, added to those of a ``previous`` run; return the run's folder.
 
-    ``target`` (default ``vaccine_tables`` below the shared checkpoint folder)
-    receives ``runs/<run id>/<table>`` for clean tables,
-    ``runs/<run id>/_quarantine`` for rejected rows and their reasons, and
-    a ``_published/<run id>`` marker once the run is complete.  Exact repeated rows
-    collapse to one and count nowhere; diagnosis rows all load (repeats and
-    nulls included) with 0 rejected.
+    Of the previous run, the checked rows are read and not the raw tables: what
+    lies in a row itself is not judged again, only its key and its references,
+    as new rows can repeat a key or bring a missing parent.
     """
     t = tables_of(spark, source)
-    root = target or scratch_path(spark, "vaccine_tables")
-    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     run_dir = os.path.join(root, "runs", run_id)
     quarantine_dir = os.path.join(run_dir, "_quarantine")
     loaded: dict[str, DataFrame] = {}
     for table in TABLE_ORDER:
         path = os.path.join(run_dir, table)
         if table in EXEMPT_TABLES:
-            _clustered(table, typed(table, t[table])).write.mode("errorifexists").parquet(path)
+            rows = typed(table, t[table])
+            if previous:
+                rows = rows.unionByName(spark.read.parquet(os.path.join(previous, table)))
+            _clustered(table, rows).write.mode("errorifexists").parquet(path)
         else:
+            rows = own_reasons(table, t[table])
+            if previous:
+                rows = rows.unionByName(spark.read.parquet(os.path.join(previous, "_checked", table)).drop("__reasons"))
             # The check (joins to parents and key counts) runs once; clean
             # rows and rejects are then split from its written result.
             checked_path = os.path.join(run_dir, "_checked", table)
-            check_table(table, t[table], loaded).write.mode("errorifexists").parquet(checked_path)
+            check_table(table, rows, loaded).write.mode("errorifexists").parquet(checked_path)
             checked = spark.read.parquet(checked_path)
-            clean = checked.filter(F.size("__reasons") == 0).drop("__reasons")
+            clean = checked.filter(F.size("__reasons") == 0).select(*TABLES[table].column_names())
             _clustered(table, clean).write.mode("errorifexists").parquet(path)
             rejected = checked.filter(F.size("__reasons") > 0).select(
                 F.lit(table).alias("table_name"),
@@ -138,9 +156,66 @@ def load_vaccine_tables(spark: SparkSession, source, target: str | None = None)
         loaded[table] = spark.read.parquet(path)
     # Publish: a run's marker is written only after all its tables; the newest
     # marker names the published run.  Markers are only ever added.
-    marker = spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("published_at"))
+    marker = spark.range(1).select(
+        F.lit(run_id).alias("run_id"), F.current_timestamp().alias("published_at"), F.lit(delivery).alias("delivery")
+    )
     marker.write.mode("errorifexists").json(os.path.join(root, MARKER, run_id))
-    return load_summary(spark, run_dir)
+    return run_dir
+
+
+def load_vaccine_tables(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Validate and publish the twelve tables; one row per table: table_name, loaded, rejected.
+
+    ``target`` (default ``vaccine_tables`` below the shared checkpoint folder)
+    receives ``runs/<run id>/<table>`` for clean tables,
+    ``runs/<run id>/_quarantine`` for rejected rows and their reasons, and
+    a ``_published/<run id>`` marker once the run is complete.  Exact repeated rows
+    collapse to one and count nowhere; diagnosis rows all load (repeats and
+    nulls included) with 0 rejected.
+    """
+    return load_summary(spark, load_run(spark, source, target or scratch_path(spark, "vaccine_tables")))
+
+
+def load_delivery(spark: SparkSession, source, target: str, delivery: str) -> str:
+    """Add a named delivery of raw rows to what ``target`` publishes; return the folder of its run.
+
+    Afterwards the published and the rejected rows are those of one load of
+    everything delivered so far: a row is released once its parent arrives, and
+    withdrawn when a later row repeats its key or its parent is withdrawn.
+    All tables change together.  A delivery that was stopped is taken in again
+    from the start; one that is complete is left as it is.
+    """
+    marked = committed_folders(spark, os.path.join(target, MARKER, "*"))
+    runs = spark.read.json(marked).orderBy("run_id").collect() if marked else []
+    for run in runs:
+        if run["delivery"] == delivery:
+            return os.path.join(target, "runs", run["run_id"])
+    previous = os.path.join(target, "runs", runs[-1]["run_id"]) if runs else None
+    return load_run(spark, source, target, previous, delivery)
+
+
+def load_deliveries(spark: SparkSession, deliveries: list, target: str) -> DataFrame:
+    """Take in deliveries one after the other; per delivery (from 1) and table: loaded, rejected."""
+    states = [
+        load_summary(spark, load_delivery(spark, source, target, str(number))).select(F.lit(number).alias("delivery"), "*")
+        for number, source in enumerate(deliveries, 1)
+    ]
+    return reduce(DataFrame.unionByName, states)
+
+
+def published_tables(spark: SparkSession, run_dir: str) -> Tables:
+    """The clean tables of a run, for every analysis that takes a folder of raw tables.
+
+    Analyses expect the raw layout, so flags are served as 1 and 0 and dates of
+    reports as text.  No raw table can be reached through the result.
+    """
+    frames = {}
+    for table in TABLE_ORDER:
+        spec = TABLES[table]
+        types = {c: "int" for c in spec.flag_columns} | {c: "string" for c in spec.date_text_columns}
+        clean = spark.read.parquet(os.path.join(run_dir, table))
+        frames[table] = clean.select(*[F.col(c).cast(types[c]).alias(c) if c in types else c for c in spec.column_names()])
+    return Tables.from_frames(spark, frames)
 
 
 def published_run(spark: SparkSession, target: str) -> str:
@@ -153,10 +228,7 @@ def published_run(spark: SparkSession, target: str) -> str:
 def load_summary(spark: SparkSession, run_dir: str) -> DataFrame:
     """Per table: rows written and distinct rows rejected in a run folder."""
     quarantine_dir = os.path.join(run_dir, "_quarantine")
-    try:
-        rejected = spark.read.parquet(quarantine_dir).groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected"))
-    except Exception:
-        rejected = None
+    rejected = spark.read.parquet(quarantine_dir).groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected"))
     frames = [
         spark.read.parquet(os.path.join(run_dir, table)).agg(F.count(F.lit(1)).alias("loaded")).select(
             F.lit(table).alias("table_name"), "loaded"
@@ -164,11 +236,7 @@ def load_summary(spark: SparkSession, run_dir: str) -> DataFrame:
         for table in TABLE_ORDER
     ]
     summary = reduce(lambda a, b: a.unionByName(b), frames)
-    if rejected is not None:
-        summary = summary.join(rejected, "table_name", "left")
-    else:
-        summary = summary.withColumn("rejected", F.lit(0))
-    return summary.select(
+    return summary.join(rejected, "table_name", "left").select(
         "table_name",
         F.col("loaded").cast("long"),
         F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"),

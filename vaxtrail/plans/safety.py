@@ -24,6 +24,10 @@ from vaxtrail.sources.tables import Tables, tables_of
 DEFAULT_AFTER = "2021-05-10"
 
 
+# Names under which a Tables object serves the stored dose histories and symptom reports.
+STORED_HISTORY, STORED_SYMPTOMS = "patient_dose_history", "patient_symptoms"
+
+
 def _dated_reports(t: Tables) -> DataFrame:
     """Reports whose repaired date is known; others never meet a date condition."""
     return repaired_reports(t).filter(F.col("reportdate").isNotNull())
@@ -68,6 +72,9 @@ def critical_patient_doses(spark: SparkSession, source, after: str = DEFAULT_AFT
 
 
 def patient_symptoms_frame(t: Tables) -> DataFrame:
+    """Reports with their reporter's demographics; read from the stored table where ``t`` serves it."""
+    if t.has(STORED_SYMPTOMS):
+        return t[STORED_SYMPTOMS]
     people = t.patients.select(F.col("ssno").alias("__ssno"), "gender", "dateofbirth")
     reports = repaired_reports(t)
     joined = reports.join(people, reports["patient"] == people["__ssno"], "left")
@@ -375,7 +382,12 @@ def single_dose_cohort(t: Tables) -> DataFrame:
     """Patients with exactly one distinct dose, that dose's date and product, and their later reports.
 
     Output: ssno, date1, vaccinetype1, count_ (reports on or after date1).
+    Where ``t`` serves stored dose histories and reports, only these are read.
     """
+    if t.has(STORED_HISTORY) and t.has(STORED_SYMPTOMS):
+        cohort = t[STORED_HISTORY].where("date1 is not null and date2 is null").select("ssno", "date1", "vaccinetype1")
+        reports = t[STORED_SYMPTOMS].where("diagnosisdate is not null").select(F.col("ssno").alias("patient"), F.col("diagnosisdate").alias("reportdate"))
+        return _later_reports(cohort, reports)
     facts = dose_facts_frame(t)
     per_person = facts.groupBy("patientssno").agg(
         F.count(F.lit(1)).alias("__n"),
@@ -386,7 +398,11 @@ def single_dose_cohort(t: Tables) -> DataFrame:
     cohort = people.join(per_person.filter(F.col("__n") == 1), people["ssno"] == per_person["patientssno"]).select(
         "ssno", "date1", "vaccinetype1"
     )
-    reports = _dated_reports(t).select("patient", "reportdate")
+    return _later_reports(cohort, _dated_reports(t).select("patient", "reportdate"))
+
+
+def _later_reports(cohort: DataFrame, reports: DataFrame) -> DataFrame:
+    """The cohort with everyone's number of reports on or after their dose."""
     later = on_or_after_join(cohort, reports, "ssno", "patient", "date1", "reportdate", how="left")
     return later.groupBy("ssno", "date1", "vaccinetype1").agg(F.count("patient").alias("count_"))
 
