@@ -234,14 +234,14 @@ def _meet(table: pa.Table) -> pa.Table:
     of what is still apart is returned.
     """
     known, place = _ranked(table["owners"].combine_chunks().flatten())
-    keys = [np.cumsum(unsqueeze(k).view(np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
+    keys = np.concatenate([np.cumsum(unsqueeze(k).view(np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()])
     starts = np.cumsum([0, *map(len, table["owners"].to_pylist())])
-    owners = [place[np.frombuffer(p, "<u2") + start] for p, start in zip(table["places"].to_pylist(), starts, strict=False)]
+    owners = np.concatenate([place[np.frombuffer(p, "<u2") + start] for p, start in zip(table["places"].to_pylist(), starts, strict=False)])
     sketches = np.frombuffer(b"".join(table["sketches"].to_pylist()), np.uint64)
     below = sketches < np.uint64(int(table["start"][0].as_py()))
     _, _, (a, b) = _meetings(sketches[below], np.repeat(place, SKETCH)[below])
     before = _joined(np.arange(len(known)), a, b)
-    _, _, (a, b) = _meetings(np.concatenate(keys), np.concatenate(owners))
+    _, _, (a, b) = _meetings(keys, owners)
     after = _joined(before, a, b)
     new = np.flatnonzero((before == np.arange(len(known))) & (after != before))
     return pa.table({"a": known.take(pa.array(new)), "b": known.take(pa.array(after[new]))})
