@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaxtrail.llm import (
-    contamination, divergence, interpolation, jaccard, language, pieces, repeats, surrogates, toxicity, urls,
+    contamination, divergence, exchange, interpolation, jaccard, language, pieces, repeats, surrogates, toxicity, urls,
 )
 from vaxtrail.llm.exchange import squeeze
 from vaxtrail.llm.text import words
@@ -121,9 +121,9 @@ def test_prefix_tree_finds_what_a_scan_finds():
         assert sorted(tree.similar(s, has)) == want
 
 
-def test_repeats_match_a_byte_by_byte_search(docs):
+def _without_repeats(rows):
     seen, want = set(), {}
-    for i, text, *_ in _texts():
+    for i, text, *_ in rows:
         data = (text or "").encode()
         windows, gone = [data[k : k + 50] for k in range(len(data) - 49)], bytearray(len(data))
         for k, window in enumerate(windows):
@@ -131,8 +131,30 @@ def test_repeats_match_a_byte_by_byte_search(docs):
                 gone[k : k + 50] = b"\1" * 50
         seen.update(windows)
         want[i] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), bytes(c for c, g in zip(data, gone, strict=True) if not g))
+    return want
+
+
+# All documents in one chunk and key range, and in many.
+@pytest.mark.parametrize("size,keys", [(4_000_000, 1_500_000), (900, 200)])
+def test_repeats_match_a_byte_by_byte_search(docs, monkeypatch, size, keys):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", size)
+    monkeypatch.setattr(exchange, "PART_KEYS", keys)
     got = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in repeats.remove_repeats(docs).collect()}
-    assert got == want
+    assert got == _without_repeats(_texts())
+
+
+def test_repeats_in_texts_longer_than_a_segment(spark):
+    rng = random.Random(5)
+    long = "".join(rng.choices("abcdefgh ", k=repeats.SEGMENT + 5000))
+    rows = [(0, long), (1, "shifted " + long[:100] + "X" + long[200:]), (2, long[-3000:] + "new")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found.collect()} == _without_repeats(rows)
+
+
+def test_questions_to_key_ranges_follow_the_number_of_keys():
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 20, np.uint64))
+    rows = [len(list(exchange._cut(1, [(1, keys, np.zeros((20, 1), np.int64))], parts))) for parts in (1, 1000, 100_000)]
+    assert rows[0] == 1 and max(rows) <= 20
 
 
 def test_scores_count_every_token(docs):

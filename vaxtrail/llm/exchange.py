@@ -3,8 +3,8 @@
 Joining every n-gram of every document with a table of n-grams would shuffle
 one row for each word.  Instead, documents are packed into chunks, a chunk
 sends each of its distinct keys once, as sorted arrays cut by key range, and
-gets one combined value back for each.  A frequent key costs one entry per
-chunk, so no range grows hot, and the traffic is a few bytes per key.
+gets one answer back for each.  A frequent key costs one entry per chunk, not
+one per use, and the traffic is a few bytes per key.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from vaxtrail.session import scratch_path
 CHUNK_BYTES = 8_000_000
 # Keys that meet in one task, about.
 PART_KEYS = 1_500_000
+CHUNK = pa.schema([("chunk", pa.int64()), ("role", pa.int32()), ("keys", pa.int64()), ("data", pa.binary())])
+CHUNK_COLUMNS = "chunk long, role int, keys long, data binary"
 ANSWERS = "chunk long, kind int, part int, answer binary"
 
 
@@ -48,11 +50,11 @@ def unpack(data: bytes) -> object:
     return pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True))
 
 
-def chunked(rows: DataFrame, build: Callable[[list, list[str | None], list[int]], tuple[object, int]]) -> DataFrame:
+def chunked(rows: DataFrame, build: Callable[[list, list[str | None]], tuple[object, int]], size: int | None = None) -> DataFrame:
     """Pack rows ``id, text, role`` into a table of chunks, each of one role.
 
-    ``build(ids, texts, ...)`` gives what a chunk keeps and its number of
-    keys.  The table is written to the shared folder: a task that fails later
+    ``build(ids, texts)`` gives what a chunk keeps and its number of keys;
+    ``size`` is the text of a chunk, in bytes.  The table is written to the shared folder: a task that fails later
     reads the same chunks again.
     """
 
@@ -62,28 +64,26 @@ def chunked(rows: DataFrame, build: Callable[[list, list[str | None], list[int]]
             ids, texts, roles = (c.to_pylist() for c in batch.columns)
             for role in sorted(set(roles)):
                 mine = [i for i, r in enumerate(roles) if r == role]
-                ends = np.cumsum([len(texts[i] or "") for i in mine]) // CHUNK_BYTES
+                ends = np.cumsum([len(texts[i] or "") for i in mine]) // (size or CHUNK_BYTES)
                 for piece in np.split(np.array(mine), np.flatnonzero(np.diff(ends)) + 1):
                     data, keys = build([ids[i] for i in piece], [texts[i] for i in piece])
                     number += 1
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([number]), pa.array([role], pa.int32()), pa.array([keys]), pa.array([pack(data)], pa.binary())],
-                        ["chunk", "role", "keys", "data"],
-                    )
+                    yield pa.RecordBatch.from_pylist([{"chunk": number, "role": role, "keys": keys, "data": pack(data)}], CHUNK)
 
     path = scratch_path(rows.sparkSession, f"chunks-{uuid.uuid4().hex}")
-    rows.mapInArrow(make, "chunk long, role int, keys long, data binary").write.parquet(path)
+    rows.mapInArrow(make, CHUNK_COLUMNS).write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
 def _cut(chunk: int, asked: Iterator[tuple[int, np.ndarray, np.ndarray]], parts: int) -> Iterator[dict]:
-    """Rows of a chunk's questions, one for each kind and key range."""
+    """Rows of a chunk's questions, one for each kind and key range that has keys."""
     bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
     for kind, keys, values in asked:
-        cuts = np.searchsorted(keys, bounds)
-        for part, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts), strict=True)):
-            steps = np.diff(k, prepend=np.uint64(0)).view(np.int64)
-            yield {"chunk": chunk, "kind": kind, "part": part, "keys": squeeze(steps), "values": squeeze(v.reshape(-1))}
+        edges = [0, *np.searchsorted(keys, bounds), len(keys)]
+        for part in np.flatnonzero(np.diff(edges)):
+            mine = slice(edges[part], edges[part + 1])
+            steps = np.diff(keys[mine], prepend=np.uint64(0)).view(np.int64)
+            yield {"chunk": chunk, "kind": kind, "part": part, "keys": squeeze(steps), "values": squeeze(values[mine].reshape(-1))}
 
 
 ASKED = pa.schema([("chunk", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())])
@@ -94,17 +94,22 @@ def part_count(chunks: DataFrame) -> int:
     return max(1, -(-(chunks.agg(F.sum("keys")).first()[0] or 0) // PART_KEYS))
 
 
+def _combined(_own: np.ndarray, combined: np.ndarray, _chunks: np.ndarray) -> np.ndarray:
+    return combined
+
+
 def answer(
-    chunks: DataFrame, ask: Callable[..., Iterator[tuple[int, np.ndarray, np.ndarray]]], combine: np.ufunc,
-    answers: DataFrame | None = None,
+    chunks: DataFrame, ask: Callable[[int, object], Iterator[tuple[int, np.ndarray, np.ndarray]]], combine: np.ufunc,
+    reply: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] = _combined,
 ) -> DataFrame:
     """Combine the values of equal keys over all chunks.
 
     ``ask(role, data)`` yields (kind, sorted distinct keys, values); values
-    have one row per key.  With earlier ``answers`` it gets these as well.
-    The result has, per chunk, kind and part, the combined values in the
-    order asked, and a row for chunk -1 with the sum of the combined values
-    of all keys and how many keys have a value.
+    have one row per key.  ``reply`` makes a chunk's answer from its own
+    values, the combined ones and the number of chunks that hold each key;
+    small numbers travel at almost no cost.  The result has, per chunk, kind
+    and part, the answers in the order asked, and a row for chunk -1 with the
+    sum of the combined values of all keys and how many keys have a value.
     """
     parts = part_count(chunks)
 
@@ -116,13 +121,18 @@ def answer(
 
     def merge(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(unsqueeze(k).view(np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
-        sizes = np.array([len(k) for k in keys])
+        ends = np.cumsum([len(k) for k in keys])[:-1]
         known, place = np.unique(np.concatenate(keys), return_inverse=True)
-        values = np.concatenate([unsqueeze(v) for v in table["values"].to_pylist()]).reshape(len(place), -1) if len(place) else np.zeros((0, 1), np.int64)
+        del keys
+        values = np.concatenate([unsqueeze(v) for v in table["values"].to_pylist()]).reshape(len(place), -1)
         order = np.argsort(place, kind="stable")
-        starts = np.searchsorted(place[order], np.arange(len(known)))
-        merged = combine.reduceat(values[order], starts) if len(known) else values
-        back = [squeeze(merged[p].reshape(-1)) for p in np.split(place, np.cumsum(sizes)[:-1])]
+        chunks_of = np.bincount(place)
+        merged = combine.reduceat(values[order], np.cumsum(chunks_of) - chunks_of)
+        del order, known
+        back = [
+            squeeze(reply(own, merged[p], chunks_of[p]).reshape(-1))
+            for own, p in zip(np.split(values, ends), np.split(place, ends), strict=True)
+        ]
         totals = np.array([*merged.sum(0), merged.any(1).sum()])
         n = len(back) + 1
         return pa.table({
@@ -130,17 +140,26 @@ def answer(
             "part": pa.array([table["part"][0].as_py()] * n, pa.int32()), "answer": pa.array([*back, squeeze(totals)], pa.binary()),
         })
 
-    if answers is None:
-        asked = chunks.select("chunk", "role", "data").mapInArrow(send, ASKED_COLUMNS)
-    else:
-        # The chunk's number comes with the rows, so questions are cut here.
-        again = lambda chunk, role, data, given: pa.Table.from_pylist([*_cut(chunk, ask(role, data, given), parts)], ASKED)
-        asked = _meet(chunks, answers, again, ASKED_COLUMNS)
+    asked = chunks.select("chunk", "role", "data").mapInArrow(send, ASKED_COLUMNS)
     path = scratch_path(chunks.sparkSession, f"answers-{uuid.uuid4().hex}")
     asked.groupBy("kind", "part").applyInArrow(merge, ANSWERS).write.parquet(path)
     return chunks.sparkSession.read.parquet(path)
 
 
+def totals(answers: DataFrame, kind: int, width: int) -> list[int]:
+    """Sums over all keys of a kind: each of the ``width`` combined values, and the keys that have a value."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in unsqueeze(data)], names)
+
+    names = [f"n{i}" for i in range(width + 1)]
+    sums = answers.where((F.col("chunk") == -1) & (F.col("kind") == kind)).select("answer")
+    found = sums.mapInArrow(read, ", ".join(f"{n} long" for n in names)).agg(*[F.sum(n) for n in names]).first()
+    return [x or 0 for x in found]
+
+
 def _meet(chunks: DataFrame, answers: DataFrame, use: Callable[..., pa.Table], schema: str) -> DataFrame:
     def run(own: pa.Table, given: pa.Table) -> pa.Table:
         parts: dict[int, list] = {}
@@ -157,3 +176,15 @@ def _meet(chunks: DataFrame, answers: DataFrame, use: Callable[..., pa.Table], s
 def with_answers(chunks: DataFrame, answers: DataFrame, use: Callable[[int, object, dict[int, np.ndarray]], pa.Table], schema: str) -> DataFrame:
     """Run ``use(role, data, answers by kind)`` for every chunk."""
     return _meet(chunks, answers, lambda chunk, role, data, given: use(role, data, given), schema)
+
+
+def rebuilt(chunks: DataFrame, answers: DataFrame, build: Callable[[object, dict[int, np.ndarray]], tuple[object, int]]) -> DataFrame:
+    """The chunks with what ``build(data, answers by kind)`` makes of them, and their new number of keys."""
+
+    def run(chunk: int, role: int, data: object, given: dict[int, np.ndarray]) -> pa.Table:
+        new, keys = build(data, given)
+        return pa.Table.from_pylist([{"chunk": chunk, "role": role, "keys": keys, "data": pack(new)}], CHUNK)
+
+    path = scratch_path(chunks.sparkSession, f"chunks-{uuid.uuid4().hex}")
+    _meet(chunks, answers, run, CHUNK_COLUMNS).write.parquet(path)
+    return chunks.sparkSession.read.parquet(path)

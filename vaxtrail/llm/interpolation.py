@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxtrail.llm.exchange import answer, chunked, unsqueeze, with_answers
+from vaxtrail.llm.exchange import answer, chunked, totals, with_answers
 from vaxtrail.llm.text import fold, read_table
 
 HELD_OUT, DELETED, TRAIN = 0, 1, 2
@@ -105,8 +105,7 @@ def score_texts(rows: DataFrame, key_type: str) -> DataFrame:
     """
     chunks = chunked(rows, _tokens)
     answers = answer(chunks, _ask, np.add)
-    totals = [unsqueeze(r["answer"]) for r in answers.where("chunk = -1 and kind = 1").select("answer").collect()]
-    kept, deleted, distinct = (int(x) for x in np.sum(totals, 0)) if totals else (0, 0, 0)
+    kept, deleted, distinct = totals(answers, 1, 2)
     roles = {r["role"]: r["n"] for r in rows.groupBy("role").agg(F.count("*").alias("n")).collect()}
     n, texts = kept + deleted, (roles.get(TRAIN, 0), roles.get(TRAIN, 0) + roles.get(DELETED, 0))
 

@@ -11,12 +11,14 @@ their windows put in order and looked up one by one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxtrail.llm.exchange import answer, chunked, with_answers
+from vaxtrail.llm.exchange import answer, chunked, rebuilt, with_answers
 from vaxtrail.llm.text import read_table
 
 WINDOW = 50
@@ -25,6 +27,9 @@ TRIGGER = 20
 PLACES = WINDOW - TRIGGER + 1
 FACTOR = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+# Windows of a text that are hashed at a time, and text of a chunk in bytes.
+SEGMENT = 1 << 18
+CHUNK_BYTES = 4_000_000
 # Rows without an id come after all others.
 LAST = 1 << 62
 
@@ -51,75 +56,146 @@ def _hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _mix(trigger), _mix(window)
 
 
-def parse(text: bytes) -> tuple[np.ndarray, ...]:
-    """Window hashes, and of each phrase the first and last window, trigger hash and own hash."""
-    if len(text) < WINDOW:
-        return tuple(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.uint64, np.uint64))
-    trigger, window = _hashes(np.frombuffer(text, np.uint8))
-    # The least hash with its place; on a tie the first place wins.
-    least = (trigger & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(trigger), dtype=np.uint64)
-    size = 1
-    while 2 * size <= PLACES:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    rest = PLACES - size
-    least = np.minimum(least[: len(least) - rest], least[rest:])
-    at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    last = np.append(first[1:], len(at)) - 1
-    shape = ((last - first) * 64 + at[first] - first).astype(np.uint64)
-    # A phrase is shorter than two windows: its first and last one cover it.
-    return window, first, last, trigger[at[first]], _mix(_mix(window[first] + shape) * np.uint64(3) + window[last])
-
-
-def _owners(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the smallest and, negated, the largest id of each."""
+def parse(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of the phrases in each segment of a text: first and last window, trigger hash and own hash.
+
+    A phrase that crosses the end of a segment is cut in two; each window
+    still belongs to one phrase.
+    """
+    raw = np.frombuffer(text, np.uint8)
+    for start in range(0, len(raw) - WINDOW + 1, SEGMENT):
+        trigger, window = _hashes(raw[start : start + SEGMENT + WINDOW - 1])
+        # The least hash with its place; on a tie the first place wins.
+        least = (trigger & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(trigger), dtype=np.uint64)
+        size = 1
+        while 2 * size <= PLACES:
+            least = np.minimum(least[:-size], least[size:])
+            size *= 2
+        rest = PLACES - size
+        least = np.minimum(least[: len(least) - rest], least[rest:])
+        at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        last = np.append(first[1:], len(at)) - 1
+        shape = ((last - first) * 64 + at[first] - first).astype(np.uint64)
+        # A phrase is shorter than two windows: its first and last one cover it.
+        phrase = _mix(_mix(window[first] + shape) * np.uint64(3) + window[last])
+        yield first + start, last + start, trigger[at[first]], phrase
+
+
+def _phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Of all phrases of a chunk: number of the text, first and last window, trigger hash and own hash."""
+    none = tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    found = [(np.full(len(part[0]), i), *part) for i, text in enumerate(texts) for part in parse(text)]
+    return tuple(np.concatenate(column) for column in zip(none, *found, strict=True))
+
+
+def _holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the smallest and the largest id of each."""
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1])) if len(keys) else np.empty(0, np.int64)
-    ends = np.append(starts[1:], len(keys)) - 1
-    return keys[starts], np.stack([ids[starts], -ids[ends]], 1) if len(keys) else np.zeros((0, 2), np.int64)
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], ids[starts], ids[np.append(starts[1:], len(keys))[: len(starts)] - 1]
 
 
-def _build(ids: list, texts: list[str | None]) -> tuple[object, int]:
-    data = [(t or "").encode() for t in texts]
-    return (ids, data), sum(map(len, data)) // 8
+# Answers: an earlier text holds the key; another chunk does.
+EARLIER, SHARED = 1, 2
 
 
-def _phrases(data: tuple) -> tuple[np.ndarray, list, np.ndarray, np.ndarray]:
-    """Ids, parsed texts, and all phrases' trigger and own hashes with their ids."""
-    ids = np.array([LAST if i is None else i for i in data[0]], np.int64)
-    parsed = [parse(text) for text in data[1]]
-    counts = [len(p[1]) for p in parsed]
-    return np.repeat(ids, counts), parsed, np.concatenate([p[3] for p in parsed]), np.concatenate([p[4] for p in parsed])
+def _reply(own: np.ndarray, smallest: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    return (smallest < own)[:, 0] * EARLIER + (chunks > 1) * SHARED
 
 
-def _ask_phrases(_role: int, data: tuple):
-    ids, _, triggers, phrases = _phrases(data)
-    yield 1, *_owners(triggers, ids)
-    yield 2, *_owners(phrases, ids)
+def _held_earlier(keys: np.ndarray, ids: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """Whether a text with a smaller id holds each key, in this chunk or another."""
+    known, smallest, _ = _holders(keys, ids)
+    at = np.searchsorted(known, keys)
+    return (answers[at] & EARLIER > 0) | (smallest[at] < ids)
 
 
-def _open_phrases(data: tuple, given: dict[int, np.ndarray]) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Parsed texts; per phrase whether it is a repeat or open; windows of the open ones and their ids."""
-    ids, parsed, triggers, phrases = _phrases(data)
-    met = given[1].reshape(-1, 2)[np.unique(triggers, return_inverse=True)[1]]
-    own = given[2].reshape(-1, 2)[np.unique(phrases, return_inverse=True)[1]]
-    repeat = own[:, 0] < ids
-    # A trigger seen in one document only has nothing to repeat.
-    undecided = ~repeat & (met[:, 0] < -met[:, 1])
-    windows, owners, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
-    for window, first, last, _, _ in parsed:
-        for k in np.flatnonzero(undecided[at : at + len(first)]):
-            windows.append(window[first[k] : last[k] + 1])
-            owners.append(np.full(last[k] - first[k] + 1, ids[at + k]))
-        at += len(first)
-    return parsed, repeat, undecided, np.concatenate(windows), np.concatenate(owners)
+def _numbers(ids: list) -> np.ndarray:
+    return np.array([LAST if i is None else i for i in ids], np.int64)
 
 
-def _ask_windows(_role: int, data: tuple, given: dict[int, np.ndarray]):
-    *_, windows, ids = _open_phrases(data, given)
-    yield 3, *_owners(windows, ids)
+def _build(ids: list, texts: list[str | None]) -> tuple[object, int]:
+    data = [(t or "").encode() for t in texts]
+    # One phrase and one trigger for each 16 bytes, about.
+    return (ids, data), sum(map(len, data)) // 8
+
+
+def _ask_phrases(_role: int, data: tuple) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    ids, texts = data
+    numbers, _, _, triggers, phrases = _phrases(texts)
+    known = np.unique(triggers)
+    yield 1, known, np.zeros((len(known), 1), np.int64)
+    known, smallest, _ = _holders(phrases, _numbers(ids)[numbers])
+    yield 2, known, smallest[:, None]
+
+
+def _runs(numbers: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Rows of text number, first and last window; neighbours are joined."""
+    starts = np.flatnonzero(np.append(True, (numbers[1:] != numbers[:-1]) | (first[1:] != last[:-1] + 1))[: len(numbers)])
+    ends = np.append(starts[1:], len(numbers))[: len(starts)] - 1
+    return np.stack([numbers[starts], first[starts], last[ends]], 1)
+
+
+def _settle(data: tuple, given: dict[int, np.ndarray]) -> tuple[object, int]:
+    """Runs of windows that are repeats, and of those still open, with the number of the latter."""
+    ids, texts = data
+    numbers, first, last, triggers, phrases = _phrases(texts)
+    owners, none = _numbers(ids)[numbers], np.empty(0, np.int64)
+    repeat = _held_earlier(phrases, owners, given.get(2, none))
+    known, smallest, largest = _holders(triggers, owners)
+    # A trigger seen in one text only has nothing to repeat.
+    shared = (given.get(1, none) & SHARED > 0) | (smallest < largest)
+    undecided = ~repeat & shared[np.searchsorted(known, triggers)]
+    settled, unsettled = (_runs(numbers[x], first[x], last[x]) for x in (repeat, undecided))
+    return (ids, texts, settled, unsettled), int((unsettled[:, 2] - unsettled[:, 1] + 1).sum())
+
+
+def _open_windows(texts: list[bytes], runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place and hash of all windows in runs."""
+    sizes = runs[:, 2] - runs[:, 1] + 1
+    before = np.cumsum(sizes) - sizes
+    places = np.arange(sizes.sum()) + np.repeat(runs[:, 1] - before, sizes)
+    hashes = [np.empty(0, np.uint64)]
+    # The bytes of many runs are hashed in one go; windows across two runs are left out.
+    pieces = np.cumsum(sizes + WINDOW - 1) // SEGMENT
+    for part in np.split(np.arange(len(runs)), np.flatnonzero(np.diff(pieces)) + 1):
+        if len(part):
+            joined = b"".join(texts[i][first : last + WINDOW] for i, first, last in runs[part].tolist())
+            gaps = np.repeat(np.arange(len(part)) * (WINDOW - 1), sizes[part])
+            hashes.append(_hashes(np.frombuffer(joined, np.uint8))[1][np.arange(len(gaps)) + gaps])
+    return np.repeat(runs[:, 0], sizes), places, np.concatenate(hashes)
+
+
+def _ask_windows(_role: int, data: tuple) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    ids, texts, _, runs = data
+    numbers, _, windows = _open_windows(texts, runs)
+    known, smallest, _ = _holders(windows, _numbers(ids)[numbers])
+    yield 3, known, smallest[:, None]
+
+
+RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+
+
+def _cut(_role: int, data: tuple, given: dict[int, np.ndarray]) -> pa.Table:
+    """The texts of a chunk without the bytes that repeated windows cover."""
+    ids, texts, runs, unsettled = data
+    numbers, places, windows = _open_windows(texts, unsettled)
+    found = _held_earlier(windows, _numbers(ids)[numbers], given.get(3, np.empty(0, np.int64)))
+    runs = np.concatenate([runs, np.stack([numbers, places, places], 1)[found]])
+    runs = runs[np.argsort(runs[:, 0], kind="stable")]
+    edges = np.searchsorted(runs[:, 0], np.arange(len(texts) + 1))
+    rows = []
+    for i, (key, text) in enumerate(zip(ids, texts, strict=True)):
+        mine = runs[edges[i] : edges[i + 1]]
+        steps = np.zeros(len(text) + 1, np.int64)
+        np.add.at(steps, mine[:, 1], 1)
+        np.add.at(steps, mine[:, 2] + WINDOW, -1)
+        gone = np.cumsum(steps)[:-1] > 0
+        kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if len(mine) else text
+        rows.append((key, len(text), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), kept))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), RESULT.types, strict=True)], schema=RESULT)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -129,38 +205,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     a document with a smaller key; windows are judged on the texts as given.
     ``kept`` is binary, as a cut may fall inside a character.  Keys are whole
     numbers; rows without one come last, and rows with equal keys do not
-    shorten each other.  Null and short texts lose nothing.
+    shorten each other.  Null and short texts lose nothing.  Other columns
+    are not read.  A text of any length is parsed in segments, but must fit
+    into a task's memory a few times over.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.lit(0).alias("role"))
-    chunks = chunked(rows, _build)
-    phrases = answer(chunks, _ask_phrases, np.minimum)
-    windows = answer(chunks, _ask_windows, np.minimum, phrases)
-
-    def cut(_role: int, data: tuple, given: dict[int, np.ndarray]) -> pa.Table:
-        parsed, repeat, undecided, hashes, owners = _open_phrases(data, given)
-        found = given[3].reshape(-1, 2)[np.unique(hashes, return_inverse=True)[1], 0] < owners if len(hashes) else np.empty(0, bool)
-        result, at, used = [], 0, 0
-        for i, raw, (window, first, last, _, _) in zip(*data, parsed, strict=True):
-            n = len(first)
-            length = last - first + 1
-            flags = np.repeat(repeat[at : at + n], length)
-            unsure = np.repeat(undecided[at : at + n], length)
-            flags[unsure] = found[used : used + unsure.sum()]
-            used += unsure.sum()
-            at += n
-            starts = np.flatnonzero(flags)
-            steps = np.zeros(len(raw) + 1, np.int64)
-            np.add.at(steps, starts, 1)
-            np.add.at(steps, starts + WINDOW, -1)
-            gone = np.cumsum(steps)[:-1] > 0
-            kept = np.frombuffer(raw, np.uint8)[~gone].tobytes() if len(starts) else raw
-            result.append((i, len(raw), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), kept))
-        names = ("id", "n_bytes", "n_removed", "n_spans")
-        columns = list(zip(*result, strict=True))
-        return pa.table({**{name: pa.array(c, pa.int64()) for name, c in zip(names, columns, strict=False)}, "kept": pa.array(columns[4], pa.binary())})
-
+    chunks = chunked(rows, _build, CHUNK_BYTES)
+    settled = rebuilt(chunks, answer(chunks, _ask_phrases, np.minimum, _reply), _settle)
+    windows = answer(settled, _ask_windows, np.minimum, _reply)
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return with_answers(chunks, phrases.union(windows), cut, schema).withColumnRenamed("id", key)
+    return with_answers(settled, windows, _cut, schema).withColumnRenamed("id", key)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
