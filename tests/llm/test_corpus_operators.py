@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -243,6 +244,37 @@ def test_secrets_are_found_in_any_spelling(before):
     assert found == [("secret", 4 + len(before), 10)]
 
 
+def test_ordinary_words_stay():
+    """Made-up names."""
+    new, found = surrogates.replace_entities("Mr. Will Brown said it will rain. Will we go? The Brown bag. Brown left.", b"test")
+    assert [f[0] for f in found] == ["person", "person"]
+    assert new[new.index(" said") :].startswith(" said it will rain. Will we go? The Brown bag. ") and not new.endswith("Brown left.")
+    assert surrogates.replace_entities("Token: the unit of text", b"test") == ("Token: the unit of text", [])
+
+
+def test_numbers_of_persons_and_accounts_are_replaced():
+    """Made-up numbers."""
+    new, found = surrogates.replace_entities("123-45-6789, DE89 3704 0044 0532 0130 00", b"test")
+    assert [f[0] for f in found] == ["social", "iban"]
+    assert re.fullmatch(r"\d{3}-\d{2}-\d{4}, DE\d\d( \d{4}){4} \d\d", new) and "3704" not in new
+
+
+def test_long_secrets_change_throughout():
+    """Made-up secrets: equal in all but one place, which is in the first, a middle or the last block."""
+    secret = "abcDEF123" * 60
+    made = [surrogates.surrogate(s, "secret", b"test") for s in (secret, "x" + secret[1:], secret[:250] + "9" + secret[251:], secret[:-1] + "9")]
+    assert len(set(made)) == 4
+    assert all(made[0][i : i + 20] != secret[i : i + 20] for i in range(0, 540, 20))
+
+
+@pytest.mark.parametrize("text", ["x" * 200_000 + " @", "a." * 100_000 + "@", "1 " * 100_000, "token=" + "aB3" * 70_000])
+def test_time_follows_the_length_of_a_text(text):
+    start = time.process_time()
+    surrogates.replace_entities(text, b"test")
+    # A quadratic pattern would take minutes.
+    assert time.process_time() - start < 10
+
+
 def test_disguised_words_are_scored(spark):
     """Made-up labels: texts with the word 'stupid' are toxic."""
     rng = random.Random(1)

@@ -24,15 +24,19 @@ from vaxtrail.llm.text import read_table, slices
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra Sr Don Doña г-н г-жа".split()
 NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    # Each run of characters is read once; addresses joined by "+" are one entity.
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++(?:\+[\w.+-]*+@[\w-]++(?:\.[\w-]++)++)*+",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?i:password|token)[\"']?[ \t]*(?:[:=]=?|=>)[ \t]*[\"']?"
-    r"(?P<value>(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|[^\s\"']+)",
+    r"(?P<value>(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|(?:(?<==)|(?<== )|(?![a-zA-Z]{1,5}(?![^\s,;.])))[^\s\"']+)",
+    "iban": r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b",
+    "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]|\.\d)",
     "person": "(?:" + "|".join(rf"(?<=\b{t}{dot} )" for t in TITLES for dot in ("", r"\.")) + f"){NAME}(?:[ -]{NAME}){{0,2}}",
 }
 ENTITY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in PATTERNS.items()))
+ARTICLES = "".join(rf"(?<!\b{a} )" for word in ("the", "a", "an") for a in (word, word.capitalize()))
 # A text without any of these has no entity: most texts end here.
 HINT = re.compile(r"@|\d[\d ().-]{5}|AKIA|(?i:password|token)[\"']?[ \t]*[:=]|\b(?:" + "|".join(TITLES) + r")\b")
 
@@ -43,6 +47,8 @@ ALPHABETS = [
     "áéíóú", "àèìòù", "äöü", "âêîôû", "ÁÉÍÓÚ", "ÄÖÜ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
 ]
+# Characters that one permutation exchanges, at most.
+BLOCK = 100
 # For examples and tests; real data needs a secret key of its own.
 EXAMPLE_KEY = b"public example key"
 PLACE = {char: (alphabet, i) for alphabet in ALPHABETS for i, char in enumerate(alphabet)}
@@ -80,6 +86,9 @@ def surrogate(entity: str, kind: str, key: bytes) -> str:
         fixed = re.match(r"\+\d{1,3}?(?=[ .(-])|\+", entity).end()
     if kind == "secret" and entity.startswith("AKIA"):
         fixed = 4
+    if kind == "iban":
+        # The country stays.
+        fixed = 2
     if kind == "email":
         # The last label of the domain is public.
         return _exchange(entity, 0, entity.rindex("."), key, kind)
@@ -119,22 +128,35 @@ def _permute_back(value: int, size: int, key: bytes, tweak: str) -> int:
 
 
 def _exchange(entity: str, start: int, end: int, key: bytes, kind: str) -> str:
-    """Exchange the characters from ``start`` to ``end`` within their alphabets."""
-    places = [PLACE.get(c) for c in entity[start:end]]
+    """Exchange the characters from ``start`` to ``end`` within their alphabets.
+
+    Long entities are exchanged in blocks.  What stood before a block enters
+    its permutation, so different entities still have different surrogates.
+    """
+    out, before = [entity[:start]], hashlib.blake2b(key=key, digest_size=16)
+    for at in range(start, end, BLOCK):
+        block = entity[at : min(at + BLOCK, end)]
+        out.append(_exchange_block(block, key, kind if at == start else f"{kind}|{before.hexdigest()}"))
+        before.update(block.encode())
+    return "".join(out) + entity[end:]
+
+
+def _exchange_block(entity: str, key: bytes, tweak: str) -> str:
+    places = [PLACE.get(c) for c in entity]
     number, size = 0, 1
     for place in places:
         if place:
             number, size = number * len(place[0]) + place[1], size * len(place[0])
     if size < 2:
         return entity
-    number = _moved(number, size, key, kind)
+    number = _moved(number, size, key, tweak)
     out = []
-    for char, place in zip(reversed(entity[start:end]), reversed(places), strict=True):
+    for char, place in zip(reversed(entity), reversed(places), strict=True):
         if place:
             number, i = divmod(number, len(place[0]))
             char = place[0][i]
         out.append(char)
-    return entity[:start] + "".join(reversed(out)) + entity[end:]
+    return "".join(reversed(out))
 
 
 def _check_digit(number: str) -> str:
@@ -151,8 +173,13 @@ def _entities(text: str) -> list[tuple[str, int, int]]:
     names = {part for kind, start, end in found if kind == "person" for part in re.split("[ -]", text[start:end])}
     if not names:
         return found
-    # People named once are meant wherever a part of their name stands, also in capitals.
-    mention = re.compile(r"(?<![^\W_])(?:" + "|".join(sorted(names | {n.upper() for n in names})) + r")(?![^\W_])")
+    # People named once are meant wherever a part of their name stands, also in capitals; but not after
+    # an article, and not where the text also has the part as an ordinary word.
+    lower = {n.lower(): n for n in names}
+    names -= {lower[w] for w in set(re.findall(r"[^\W\d_]+", text)) & lower.keys()}
+    if not names:
+        return found
+    mention = re.compile(ARTICLES + r"(?<![^\W_])(?:" + "|".join(sorted(names | {n.upper() for n in names})) + r")(?![^\W_])")
     gaps = zip([0, *(end for *_, end in found)], [*(start for _, start, _ in found), len(text)], strict=True)
     return sorted(found + [("person", *m.span()) for gap in gaps for m in mention.finditer(text, *gap)], key=lambda x: x[1])
 
@@ -172,14 +199,16 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
     return "".join([*out, text[end:]]), found
 
 
-def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
+def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", entities: str = "entities") -> DataFrame:
     """All rows with surrogates in ``text`` and a new column ``entities`` (type, start, length).
 
     Null texts stay null with no entities; all other columns and repeated
-    rows are kept.  An older column ``entities`` is replaced.  ``key`` (up to
-    64 bytes) must stay secret: it alone links surrogates to entities.
+    rows are kept.  An older column of the name in ``entities`` is replaced.
+    The time for a text grows with its length, also without white space.
+    ``key`` (up to 64 bytes) must stay secret: it alone links surrogates to
+    entities.
     """
-    names = [c for c in docs.columns if c != "entities"]
+    names = [c for c in docs.columns if c.lower() != entities.lower()]
     at = names.index(text)
     found = pa.list_(pa.struct([("type", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
 
@@ -189,11 +218,11 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
             columns = list(batch.columns)
             columns[at] = pa.array([t for t, _ in results], pa.string())
             spans = [[{"type": k, "start": s, "length": n} for k, s, n in e] for _, e in results]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, found)], [*names, "entities"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, found)], [*names, entities])
 
     rows = docs.select(*[F.col(f"`{c}`") for c in names])
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(replace, f"{fields}, entities array<struct<type:string,start:int,length:int>>")
+    return rows.mapInArrow(replace, f"{fields}, `{entities}` array<struct<type:string,start:int,length:int>>")
 
 
 def document_surrogates(spark: SparkSession, sf_dir: str, key: bytes = EXAMPLE_KEY) -> DataFrame:

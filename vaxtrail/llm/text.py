@@ -18,6 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A column name that the rows do not have yet: ``name``, with underscores if need be."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fold(key: str, folds: int) -> Column:
     """A stable fold number of a row: crc32 of its key as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string")) % folds
