@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtrail.llm import contamination, jaccard, pieces, surrogates, toxicity
-from vaxtrail.llm.text import read_table, without
+from vaxtrail.llm.text import free_name, read_table, without
 from vaxtrail.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold, learned from the labels of these documents."""
     model = toxicity.learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.append_score(docs, model, "toxicity_score").where(F.col("toxicity_score") < toxicity.THRESHOLD).drop("toxicity_score")
+    score = free_name(docs, "toxicity_score")
+    return toxicity.append_score(docs, model, score).where(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +36,12 @@ def drop_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data and their new length."""
-    replaced = surrogates.pseudonymise(docs, surrogates.EXAMPLE_KEY).drop("entities")
-    return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, with surrogates for personal data and, where they have ``n_chars``, their new length."""
+    entities = free_name(docs, "entities")
+    replaced = surrogates.pseudonymise(docs, surrogates.EXAMPLE_KEY, entities=entities).drop(entities)
+    if "n_chars" in docs.columns:
+        replaced = replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return replaced.select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
