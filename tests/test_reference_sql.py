@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same
-from vaxtrail.plans import approx, contacts, coverage, facts, histories, loading, logistics, quality, repair, reporting, safety
+from vaxtrail.plans import approx, contacts, coverage, facts, histories, loading, logistics, quality, repair, reporting, safety, stock
 from vaxtrail.streaming import doses as dose_streams
 from vaxtrail.streaming import reports as report_streams
 
@@ -88,6 +88,9 @@ CASES = [
     (histories.risk_window_rates, histories.RISK_WINDOW_RATES_SQL),
     (histories.spoiled_batch_recall, histories.SPOILED_BATCH_RECALL_SQL),
     (histories.session_batch_whereabouts, histories.SESSION_BATCH_WHEREABOUTS_SQL),
+    (coverage.dose_statistics_cube, coverage.DOSE_STATISTICS_CUBE_SQL),
+    (contacts.exposure_chains, contacts.EXPOSURE_CHAINS_SQL),
+    (stock.daily_stock_on_hand, stock.DAILY_STOCK_ON_HAND_SQL),
     (dose_streams.stream_dose_dedup, dose_streams.STREAM_DOSE_DEDUP_SQL),
     (dose_streams.stream_daily_dose_counts, dose_streams.STREAM_DAILY_DOSE_COUNTS_SQL),
     (dose_streams.stream_session_overuse, dose_streams.STREAM_SESSION_OVERUSE_SQL),

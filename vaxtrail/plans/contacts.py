@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from vaxtrail.operators.graph import connected_components, reachable_levels
 from vaxtrail.operators.relational import scalar_value
 from vaxtrail.plans.facts import distinct_doses
+from vaxtrail.plans.logistics import duty_roster_by_date
+from vaxtrail.session import checkpoint_root
 from vaxtrail.sources.tables import Tables, tables_of
 
 DEFAULT_END = "2021-05-15"
@@ -164,6 +166,44 @@ def staff_contact_components(spark: SparkSession, source) -> DataFrame:
     return out.select("ssno", "component", F.col("size").cast("long"))
 
 
+def exposure_chains(
+    spark: SparkSession, source, worker: str | None = None, positive_on: str = "2021-05-15", until: str = "2021-05-31",
+    days: int = DEFAULT_DAYS,
+) -> DataFrame:
+    """Everyone who may have been infected at sessions after a worker's positive test, directly or through others.
+
+    A session is risky if the worker was there in the ``days`` days up to the
+    test, or if someone there had been at a risky session 1 to ``days`` days
+    before.  Risky sessions are found in rounds, each checkpointed; as every
+    link leads to a later day, there are at most as many rounds as days.
+    Output: ssno, staff, first_exposed, last_exposed, sessions.
+    """
+    t = tables_of(spark, source)
+    checkpoint_root(spark)
+    tested = F.lit(positive_on).cast("date")
+    session = ["vaccinationdate", "location"]
+    period = F.col("vaccinationdate").between(F.date_sub(tested, days), F.greatest(tested, F.lit(until).cast("date")))
+    sessions = t.vaccinations.where(period).select(*session).distinct()
+    people = t.vaccinepatients.where(period & F.col("patientssno").isNotNull()).select(*session, F.col("patientssno").alias("ssno"))
+    roster = duty_roster_by_date(spark, t).where(period).select(*session, "ssno")
+    present = people.join(sessions, session, "left_semi").union(roster).distinct().checkpoint()
+    infected = F.col("ssno") == _worker_value(t, worker)
+    known = t.staffmembers.select("ssno").distinct()
+    risky = present.where(infected & (F.col("vaccinationdate") <= tested)).join(known, "ssno", "left_semi").select(*session).distinct().checkpoint()
+    new = risky
+    while not new.isEmpty():
+        carriers = present.join(new, session, "left_semi").select("ssno", F.col("vaccinationdate").alias("met")).distinct()
+        gap = F.datediff("vaccinationdate", "met")
+        later = present.where(F.col("vaccinationdate") <= F.lit(until).cast("date")).join(risky, session, "left_anti")
+        new = later.join(carriers, "ssno").where(gap.between(1, days)).select(*session).distinct().checkpoint()
+        risky = risky.union(new).checkpoint()
+    exposed = present.join(risky, session, "left_semi").where(~infected).groupBy("ssno").agg(
+        F.min("vaccinationdate").alias("first_exposed"), F.max("vaccinationdate").alias("last_exposed"), F.count("*").alias("sessions")
+    )
+    staff = F.coalesce("staff", F.lit(False)).alias("staff")
+    return exposed.join(known.withColumn("staff", F.lit(True)), "ssno", "left").select("ssno", staff, "first_exposed", "last_exposed", "sessions")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _DEFAULT_WORKER_SQL = "(SELECT min(ssno) FROM staffmembers)"
@@ -240,3 +280,25 @@ comp AS (SELECT start AS ssno, min(node) AS component FROM reach GROUP BY start)
 sized AS (SELECT ssno, component, count(*) OVER (PARTITION BY component) AS size FROM comp)
 SELECT s.ssno, z.component, CAST(z.size AS BIGINT) AS size FROM staffmembers s LEFT JOIN sized z ON z.ssno = s.ssno
 """
+
+EXPOSURE_CHAINS_SQL = f"""
+WITH RECURSIVE present AS (
+  SELECT v.vaccinationdate AS day, v.location, p.patientssno AS ssno
+  FROM vaccinations v JOIN vaccinepatients p USING (vaccinationdate, location) WHERE p.patientssno IS NOT NULL
+  UNION
+  SELECT v.vaccinationdate, v.location, st.ssno
+  FROM vaccinations v
+  JOIN shifts sh ON sh.station = v.location AND sh.weekday = dayname(v.vaccinationdate)
+  JOIN staffmembers st ON st.ssno = sh.worker
+),
+near AS (SELECT * FROM present WHERE day BETWEEN DATE '2021-05-05' AND DATE '2021-05-31'),
+risky(day, location) AS (
+  SELECT day, location FROM near WHERE ssno = {_DEFAULT_WORKER_SQL} AND day <= DATE '2021-05-15'
+  UNION
+  SELECT b.day, b.location
+  FROM risky r JOIN near a ON a.day = r.day AND a.location = r.location
+  JOIN near b ON b.ssno = a.ssno AND b.day BETWEEN a.day + 1 AND a.day + 10
+)
+SELECT ssno, ssno IN (SELECT ssno FROM staffmembers) AS staff, min(day) AS first_exposed, max(day) AS last_exposed, count(*) AS sessions
+FROM near JOIN risky USING (day, location) WHERE ssno <> {_DEFAULT_WORKER_SQL} GROUP BY ssno
+"""

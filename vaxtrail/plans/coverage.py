@@ -16,6 +16,7 @@ from vaxtrail.sources.sinks import write_version
 from vaxtrail.sources.tables import Tables, tables_of
 
 DEFAULT_AS_OF = "2021-06-01"
+CUBE_FEATURES = ["month", "location", "vaccineid", "agegroup"]
 PATIENT_COLUMNS = ["ssno", "name", "dateofbirth", "gender"]
 
 
@@ -244,6 +245,30 @@ def cumulative_vaccinations(spark: SparkSession, source, min_doses: int = 2) ->
     return out.select("series", "date", F.col("patients").cast("long"), F.col("cumulative_sum").cast("long"))
 
 
+def dose_statistics_cube(spark: SparkSession, source) -> DataFrame:
+    """Doses and distinct people by month, site, product and age group, with every subtotal.
+
+    ``grouped_by`` names the features a row stands for ('total' for none), so
+    that a null in one of them means unknown.  Ages are those on the day of
+    the dose.  Doses of any grouping add up to the total; people do not, as
+    someone with several doses can be in several rows.
+    """
+    t = tables_of(spark, source)
+    births = t.patients.select(F.col("ssno").alias("patientssno"), "dateofbirth")
+    age = age_in_years("dateofbirth", "vaccinationdate")
+    doses = dose_facts_frame(t).join(births, "patientssno", "left").select(
+        F.trunc("vaccinationdate", "month").alias("month"), "location", "vaccineid", age_group(age).alias("agegroup"), "patientssno"
+    )
+    # Few rows per person are left before each is counted in all sixteen groupings.
+    doses = doses.groupBy(*CUBE_FEATURES, "patientssno").agg(F.count("*").alias("doses"))
+    names = F.concat_ws("+", *[F.when(F.grouping(f) == 0, f) for f in CUBE_FEATURES])
+    cube = doses.cube(*CUBE_FEATURES).agg(
+        names.alias("names"), F.sum("doses").alias("doses"), F.count_distinct("patientssno").alias("people")
+    )
+    grouped_by = F.when(F.col("names") == "", "total").otherwise(F.col("names")).alias("grouped_by")
+    return cube.select(grouped_by, *CUBE_FEATURES, "doses", "people")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _AGE_SQL = (
@@ -401,3 +426,23 @@ SELECT series, date, CAST(patients AS BIGINT) AS patients,
        CAST(sum(patients) OVER (PARTITION BY series ORDER BY date) AS BIGINT) AS cumulative_sum
 FROM daily
 """
+
+DOSE_STATISTICS_CUBE_SQL = f"""
+WITH {DOSE_FACTS_CTE},
+aged AS (
+  SELECT CAST(date_trunc('month', f.vaccinationdate) AS DATE) AS month, f.location, f.vaccineid, f.patientssno,
+    year(f.vaccinationdate) - year(p.dateofbirth)
+      - CASE WHEN strftime(f.vaccinationdate, '%m%d') < strftime(p.dateofbirth, '%m%d') THEN 1 ELSE 0 END AS age
+  FROM dose_facts f LEFT JOIN patients p ON p.ssno = f.patientssno
+),
+banded AS (
+  SELECT *, CASE WHEN age < 0 THEN NULL WHEN age < 10 THEN '0-10' WHEN age < 20 THEN '10-20' WHEN age < 40 THEN '20-40'
+                 WHEN age < 60 THEN '40-60' WHEN age < 200 THEN '60+' END AS agegroup
+  FROM aged
+)
+SELECT CASE WHEN grouping(month, location, vaccineid, agegroup) = 15 THEN 'total'
+  ELSE concat_ws('+', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(location) = 0 THEN 'location' END,
+    CASE WHEN grouping(vaccineid) = 0 THEN 'vaccineid' END, CASE WHEN grouping(agegroup) = 0 THEN 'agegroup' END) END AS grouped_by,
+  month, location, vaccineid, agegroup, count(*) AS doses, count(DISTINCT patientssno) AS people
+FROM banded GROUP BY CUBE (month, location, vaccineid, agegroup)
+"""
