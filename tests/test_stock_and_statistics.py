@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from tests.helpers import d, make_tables
-from vaxtrail.plans import contacts, coverage, odds, stock
+from vaxtrail.plans import contacts, coverage, logistics, odds, stock
 
 
 def test_stock_follows_transport_use_and_expiry(spark):
@@ -86,3 +86,12 @@ def test_every_factor_has_one_reference(spark, sf001):
     assert found.where("odds_ratio = 1 AND low IS NULL AND high IS NULL").count() == 3
     assert found.where("low < odds_ratio AND odds_ratio < high").count() == found.count() - 3
     assert odds.adjusted_report_odds(spark, make_tables(spark)).count() == 0
+
+
+def test_doses_of_unknown_patients_are_used_up(spark):
+    t = make_tables(
+        spark, vaccinebatch=[("B1", 5, "V1", "M", d("2021-03-01"), d("2021-04-01"), "A")], vaccinations=[(d("2021-03-06"), "A", "B1")],
+        vaccinepatients=[(d("2021-03-06"), "A", "P1"), (d("2021-03-06"), "A", None)],
+    )
+    assert logistics.batch_remaining_doses(spark, t).select("used", "remaining").collect() == [(2, 3)]
+    assert logistics.expired_unused_doses(spark, t).select("wasted").collect() == [(3,)]

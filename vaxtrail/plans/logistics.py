@@ -153,20 +153,16 @@ def session_staffing(spark: SparkSession, source) -> DataFrame:
 def batch_remaining_doses(spark: SparkSession, source) -> DataFrame:
     """Per batch: its size, the doses given at sessions that used it, and what remains.
 
-    Doses are distinct dose records with a patient at a session whose batch
-    is this one.  ``remaining`` may be negative when a batch was over-used.
+    Doses are distinct dose records at a session whose batch is this one; a
+    dose whose patient is unknown is used up as well.  ``remaining`` may be
+    negative when a batch was over-used.
     Output: batchid, location, numvaccines, used, remaining, expirationdate.
     """
     t = tables_of(spark, source)
-    attendees = (
-        distinct_doses(t)
-        .filter(F.col("patientssno").isNotNull())
-        .groupBy("vaccinationdate", "location")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    given = distinct_doses(t).groupBy("vaccinationdate", "location").agg(F.count(F.lit(1)).alias("n"))
     used = (
         t.vaccinations.select("vaccinationdate", "location", "batchid")
-        .join(attendees, ["vaccinationdate", "location"])
+        .join(given, ["vaccinationdate", "location"])
         .groupBy("batchid")
         .agg(F.sum("n").alias("used"))
     )
@@ -429,7 +425,7 @@ def reserve_estimate(spark: SparkSession, source, k: float = 1.0) -> DataFrame:
 def sessions_without_attendees(spark: SparkSession, source) -> DataFrame:
     """Sessions at which no dose was recorded (a dose with a null patient still counts)."""
     t = tables_of(spark, source)
-    doses = t.vaccinepatients.select("vaccinationdate", "location")
+    doses = t.vaccinepatients.select("vaccinationdate", "location").distinct()
     return t.vaccinations.join(doses, ["vaccinationdate", "location"], "left_anti").select(
         "vaccinationdate", "location", "batchid"
     )
@@ -699,7 +695,7 @@ GROUP BY s.vaccinationdate, s.location
 BATCH_REMAINING_DOSES_SQL = """
 WITH a AS (
   SELECT vaccinationdate, location, count(*) AS n
-  FROM (SELECT DISTINCT * FROM vaccinepatients WHERE patientssno IS NOT NULL) GROUP BY ALL
+  FROM (SELECT DISTINCT * FROM vaccinepatients) GROUP BY ALL
 ),
 u AS (SELECT v.batchid, sum(a.n) AS used FROM vaccinations v
       JOIN a ON a.vaccinationdate = v.vaccinationdate AND a.location = v.location GROUP BY v.batchid)
