@@ -210,6 +210,55 @@ def test_letter_case_hides_no_question(spark):
         assert {r["doc_id"]: r["changed"] for r in got.collect()} == {1: False, 2: False, 3: True}
 
 
+def _found(spark, rows, items):
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]): (r["longest_run"], r["changed"]) for r in contamination.find_questions(docs, benchmark).collect()}
+
+
+@pytest.mark.parametrize("most", [0, contamination.MAX_BROADCAST])
+def test_questions_are_found_like_by_a_scan(spark, monkeypatch, most):
+    """Both ways of joining find every common run, at its true length."""
+    monkeypatch.setattr(contamination, "MAX_BROADCAST", most)
+    rng = random.Random(4)
+    draw = lambda n: [rng.choice("ab cd ef gh ij kl".split()) + rng.choice("xyz") for _ in range(n)]
+    items = [draw(n) for n in (8, 9, 12, 20, 45, 60)]
+    rows = []
+    for i in range(80):
+        item = rng.choice(items)
+        start = rng.randrange(len(item))
+        rows.append(draw(rng.randrange(20)) + item[start : start + rng.randint(5, 60)] + draw(rng.randrange(20)))
+
+    def longest(a, b):
+        best, last = 0, [0] * (len(b) + 1)
+        for x in a:
+            last = [0] + [last[j] + 1 if x == y else 0 for j, y in enumerate(b)]
+            best = max(best, *last)
+        return best
+
+    runs = {(i, j): longest(r, item) for i, r in enumerate(rows) for j, item in enumerate(items)}
+    want = {(i, j): (n, False) for (i, j), n in runs.items() if n >= min(12, len(items[j]))}
+    assert len(want) > 20 and max(want.values())[0] > 40
+    assert _found(spark, [(i, " ".join(r)) for i, r in enumerate(rows)], [(j, " ".join(x)) for j, x in enumerate(items)]) == want
+
+
+def test_a_name_keeps_its_new_value_throughout(spark):
+    item = (
+        "every morning Alice walks down to the old harbour and Alice counts the boats before breakfast then "
+        "at night Alice writes them into a small green book"
+    )
+    rows = [(1, item.replace("Alice", "Bobby")), (2, item.replace("Alice", "Bobby", 1).replace("Alice", "Carla"))]
+    assert _found(spark, rows, [(7, item)]) == {(1, 7): (len(item.split()), True)}
+
+
+def test_short_questions_are_found_as_sentences(spark):
+    items = [(1, "Why?"), (2, "What is 3.5 times 2?"), (3, "Is it so? Who knows?"), (4, "???"), (5, ""), (6, None)]
+    rows = [
+        (1, "That is why we left."), (2, "He left. WHY? Nobody knows."), (3, "Question: what is 3.5 times 2? Seven"),
+        (4, "What is 4.5 times 2?"), (5, "is it so?\nwho knows?"), (6, "Is it so? Nobody knows."), (7, None), (8, "?"),
+    ]
+    assert _found(spark, rows, items) == {(2, 1): (1, False), (3, 2): (6, False), (5, 3): (5, False)}
+
+
 def test_surrogates_are_distinct_and_keep_the_format(spark):
     key = b"test"
     numbers = {f"+1 ({a}) 555-{b}" for a in range(200, 240) for b in range(1000, 1040)}
