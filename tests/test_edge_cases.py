@@ -262,6 +262,36 @@ def test_forecast_repeats_a_steady_weekly_pattern(spark):
         assert r["forecast"] == (5.0 if r["date"].weekday() == 0 else 0.0), r
 
 
+def test_forecast_knows_sites_that_paused_for_months(spark):
+    """Doses of long ago still count: the mean over all weeks is the best profile here."""
+    import datetime as dt
+
+    from vaxtrail.plans import models
+
+    start = d("2022-06-05")
+    days = [start - dt.timedelta(days=6 + 7 * w) for w in (3, 30, 31, 32, 33, 34, 35, 36, 37, 38, 39)]
+    t = make_tables(spark, vaccinations=[(x, SITE, "B1") for x in days],
+                    vaccinepatients=[(x, SITE, f"P{i}") for x in days for i in range(4)])
+    counts = spark.createDataFrame([(SITE, x, 4) for x in days], "location string, date date, n long")
+    first = spark.createDataFrame([(SITE, min(days))], "location string, first_session date")
+    mean = models._long_run_means(counts, first, models.F.lit(start)).collect()
+    assert [(r["location"], r["dow"], r["mean_all"]) for r in mean] == [(SITE, 2, 44 / 40)]
+    assert len(models.attendance_forecast(spark, t).collect()) == 28
+
+
+def test_exposure_counts_a_person_once_a_day(spark):
+    day, other = d("2021-05-03"), "Site 2"  # a Monday
+    t = make_tables(
+        spark,
+        staffmembers=[(w, w, d("1980-01-01"), "1", "nurse", 1, SITE) for w in ("W1", "W2", "W3")],
+        shifts=[(SITE, "Monday", "W1"), (other, "Monday", "W1"), (SITE, "Monday", "W2"), ("Site 3", "Monday", "W3")],
+        vaccinations=[(day, SITE, "B1"), (day, other, "B2"), (day, "Site 3", "B3")],
+        vaccinepatients=[(day, SITE, "A"), (day, SITE, "A"), (day, SITE, "B"), (day, other, "A"), (day, other, "C"), (day, SITE, None)],
+    )
+    got = sorted((r["ssno"], r["sessions"], r["patients"]) for r in logistics.staff_exposure_by_day(spark, t).collect())
+    assert got == [("W1", 2, 3), ("W2", 1, 2), ("W3", 1, 0)]
+
+
 def test_classifier_learns_a_product_effect(spark):
     import datetime as dt
 
@@ -288,6 +318,8 @@ def test_classifier_learns_a_product_effect(spark):
         patients=people,
         diagnosis=reports,
     )
+    with_history = models.CATEGORICAL + models.HISTORY_FEATURES
+    assert models.symptom_report_classifier(spark, t, features=with_history).count() > 0
     scored = models.symptom_report_classifier(spark, t).collect()
     assert scored and all(0.0 <= r["probability"] <= 1.0 for r in scored)
     batch_of = {s[0]: s[2] for s in sessions}

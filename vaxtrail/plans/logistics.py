@@ -82,14 +82,34 @@ def staff_exposure_by_day(spark: SparkSession, source) -> DataFrame:
     weekday (as in ``duty_roster_by_date``); exposure is the number of
     distinct known-or-unknown people (non-null ssno) dosed at those sessions
     that day.  Output: ssno, vaccinationdate, sessions, patients.
+
+    Workers are joined to head counts of sessions, not to people.  Only the
+    few people dosed at several sites on one day are looked up by name, to
+    count them once for a worker rostered at more than one of these sites.
     """
     t = tables_of(spark, source)
-    roster = duty_roster_by_date(spark, t).select("vaccinationdate", "location", "ssno")
+    session, day = ["vaccinationdate", "location"], ["ssno", "vaccinationdate"]
+    roster = duty_roster_by_date(spark, t).select("ssno", *session).distinct()
     doses = distinct_doses(t).filter(F.col("patientssno").isNotNull())
-    exposed = roster.join(doses, ["vaccinationdate", "location"], "left")
-    return exposed.groupBy("ssno", "vaccinationdate").agg(
-        F.count_distinct("location").alias("sessions"),
-        F.count_distinct("patientssno").alias("patients"),
+    heads = doses.groupBy(*session).agg(F.count(F.lit(1)).alias("people"))
+    exposed = roster.join(heads, session, "left").groupBy(*day).agg(
+        F.count(F.lit(1)).alias("sessions"), F.coalesce(F.sum("people"), F.lit(0)).alias("people")
+    )
+    movers = (
+        doses.groupBy("patientssno", "vaccinationdate")
+        .agg(F.collect_set("location").alias("sites"))
+        .filter(F.size("sites") > 1)
+        .select("patientssno", "vaccinationdate", F.explode("sites").alias("location"))
+    )
+    again = (
+        roster.join(movers, session)
+        .groupBy(*day, "patientssno")
+        .agg((F.count(F.lit(1)) - 1).alias("again"))
+        .groupBy(*day)
+        .agg(F.sum("again").alias("again"))
+    )
+    return exposed.join(again, day, "left").select(
+        *day, "sessions", (F.col("people") - F.coalesce("again", F.lit(0))).alias("patients")
     )
 
 

@@ -69,8 +69,23 @@ def _weekday_profiles(history: DataFrame, t0: Column) -> DataFrame:
     )
 
 
+def _long_run_means(counts: DataFrame, locations: DataFrame, t0: Column) -> DataFrame:
+    """Per (location, weekday): mean doses a week from the site's first session until ``t0``.
+
+    Days without doses need no row: the number of weeks is known from the dates.
+    """
+    weeks = F.greatest(F.ceil(F.datediff(t0, F.col("first_session")) / 7), F.lit(1))
+    totals = counts.filter(F.col("date") < t0).groupBy("location", F.dayofweek("date").alias("dow")).agg(F.sum("n").alias("total"))
+    return totals.join(locations, "location").select("location", "dow", (F.col("total") / weeks).alias("mean_all"))
+
+
 # Candidate profiles; on equal back-test error the earlier one wins.
-CANDIDATES = ["mean8", "mean16", "median8", "median16", "mean4", "median4", "last1"]
+CANDIDATES = ["mean8", "mean16", "median8", "median16", "mean4", "median4", "last1", "mean_all"]
+
+
+def _profiles(history: DataFrame, counts: DataFrame, locations: DataFrame, t0: Column) -> DataFrame:
+    """Every candidate forecast per (location, weekday) from what is known before ``t0``."""
+    return _weekday_profiles(history, t0).join(_long_run_means(counts, locations, t0), ["location", "dow"], "left")
 
 
 def attendance_forecast(
@@ -80,7 +95,7 @@ def attendance_forecast(
 
     Only records dated before ``start`` are used.  Several weekday profiles
     (mean and median of the same weekday over the last 16, 8 or 4 weeks,
-    and last week's value) are back-tested on the ``days`` days before
+    last week's value, and the mean over all weeks) are back-tested on the ``days`` days before
     ``start``, each fitted on the weeks before that window; the profile with
     the smallest total absolute error then forecasts the horizon from the
     weeks just before ``start``.  Sites are those with a session before
@@ -90,17 +105,21 @@ def attendance_forecast(
     t_start = F.lit(start).cast("date")
     back_start = F.date_sub(t_start, days)
     history_lo = F.date_sub(back_start, HISTORY_WEEKS * 7)
-    locations = t.vaccinations.filter(F.col("vaccinationdate") < t_start).select("location").distinct()
+    locations = (
+        t.vaccinations.filter(F.col("vaccinationdate") < t_start)
+        .groupBy("location")
+        .agg(F.min("vaccinationdate").alias("first_session"))
+    )
     counts = (
         distinct_doses(t)
-        .filter((F.col("vaccinationdate") < t_start) & (F.col("vaccinationdate") >= history_lo))
+        .filter(F.col("vaccinationdate") < t_start)
         .groupBy("location", F.col("vaccinationdate").alias("date"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     history = _daily_grid(locations, counts, history_lo, HISTORY_WEEKS * 7 + days)
 
     # Back-test every candidate on the window just before the horizon.
-    back_profiles = _weekday_profiles(history, back_start)
+    back_profiles = _profiles(history, counts, locations, back_start)
     actual = history.filter(F.col("date") >= back_start).withColumn("dow", F.dayofweek("date"))
     scored = actual.join(back_profiles, ["location", "dow"], "left")
     errors = scored.agg(
@@ -115,7 +134,7 @@ def attendance_forecast(
     ).filter(F.col("__r") == 1).select("candidate")
 
     # Forecast the horizon with the chosen profile fitted on the latest weeks.
-    profiles = _weekday_profiles(history, t_start).unpivot(["location", "dow"], CANDIDATES, "candidate", "value")
+    profiles = _profiles(history, counts, locations, t_start).unpivot(["location", "dow"], CANDIDATES, "candidate", "value")
     chosen = profiles.join(F.broadcast(best), "candidate")
     horizon = locations.select(
         "location", F.explode(F.sequence(t_start, F.date_add(t_start, days - 1))).alias("date")
@@ -134,7 +153,7 @@ def report_examples(t: Tables, window_days: int = REPORT_WINDOW_DAYS, history: b
 
     Label 1 when the person has a report dated 0 to ``window_days`` days after
     the dose.  Features: product, age band at the dose and gender; with
-    ``history`` also the number of the person's earlier doses (capped at 4)
+    ``history`` also the number of the person's earlier doses
     and whether they reported before the dose.
     """
     doses = batched_doses(t)
@@ -170,7 +189,7 @@ def report_examples(t: Tables, window_days: int = REPORT_WINDOW_DAYS, history: b
         Window.unboundedPreceding, -1
     )
     return (
-        examples.withColumn("prior_doses", F.least(F.count(F.lit(1)).over(earlier), F.lit(4)).cast("string"))
+        examples.withColumn("prior_doses", F.count(F.lit(1)).over(earlier).cast("double"))
         .join(_prior_report_flags(known, reports), ["patientssno", "vaccinationdate", "location"], "left")
         .withColumn("prior_report", F.coalesce(F.col("prior_report"), F.lit("no")))
         .select(*cols, "prior_doses", "prior_report")
@@ -198,6 +217,8 @@ def _prior_report_flags(doses: DataFrame, reports: DataFrame) -> DataFrame:
 # probability on later doses; they are available on request.
 CATEGORICAL = ["age_band", "gender_code", "product"]
 HISTORY_FEATURES = ["prior_doses", "prior_report"]
+# Features used as numbers; the others are categories.
+NUMBERS = ["prior_doses"]
 
 
 def symptom_report_classifier(
@@ -212,22 +233,27 @@ def symptom_report_classifier(
 
     A logistic regression (Spark MLlib) on one-hot features is trained on
     doses dated before ``train_before`` and scores doses dated from
-    ``score_from`` to ``score_to``.  Output per scored dose: patientssno,
+    ``score_from`` to ``score_to``; the number of earlier doses, if asked for,
+    enters as it is.  Output per scored dose: patientssno,
     vaccinationdate, location, probability.
     """
     t = tables_of(spark, source)
-    cats = features or CATEGORICAL
-    examples = report_examples(t, history=any(c in HISTORY_FEATURES for c in cats))
+    features = features or CATEGORICAL
+    cats, numbers = [c for c in features if c not in NUMBERS], [c for c in features if c in NUMBERS]
+    examples = report_examples(t, history=any(c in HISTORY_FEATURES for c in features))
     train = examples.filter(F.col("vaccinationdate") < F.lit(train_before).cast("date"))
     score = examples.filter(
         F.col("vaccinationdate").between(F.lit(score_from).cast("date"), F.lit(score_to).cast("date"))
     )
     stages = [
-        StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_vec" for c in cats], outputCol="features"),
+        VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + numbers, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ]
+    if cats:
+        stages = [
+            StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep"),
+        ] + stages
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(score)
     return scored.select(
