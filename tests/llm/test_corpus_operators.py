@@ -210,6 +210,13 @@ def test_letter_case_hides_no_question(spark):
         assert {r["doc_id"]: r["changed"] for r in got.collect()} == {1: False, 2: False, 3: True}
 
 
+def test_long_words_can_be_common(docs):
+    rows = [(i, "Donaudampfschifffahrt und " * 3 + f"w{i}", "de") for i in range(60)] + [(99, "a b a", "en"), (100, None, "en")]
+    shares, common = divergence.references(docs.sparkSession.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(shares) == 2 and len(common) == divergence.COMMON_WORDS + 2
+    assert common["Donaudampfschifffahrt"] == [3 / 7, 0.0] and common["a"] == [0.0, 2 / 3]
+
+
 def _found(spark, rows, items):
     docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     return {(r["doc_id"], r["item_id"]): (r["longest_run"], r["changed"]) for r in contamination.find_questions(docs, benchmark).collect()}

@@ -23,8 +23,6 @@ CLASSES = {
     "mark": r"#*$%&|<>!@^_=+~/\\\[\]{}`",
 }
 COMMON_WORDS = 50
-# Longest word that can be a common one, in characters.
-COMMON_LENGTH = 5
 # Texts with fewer words vary too much by chance to be compared.
 LEAST_WORDS = 40
 # Largest distance (0 to 1) from the nearest reference that is kept.
@@ -100,18 +98,15 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple
     measured = known.withColumn("rare", rare_characters(F.col("text"))).select("lang", class_shares("rare", "text").alias("s"))
     averages = measured.groupBy("lang").agg(*[F.avg(F.col("s")[i]) for i in range(len(CLASSES) + 1)]).collect()
     classes = {row[0]: list(row[1:]) for row in averages}
-    # Longer words only count towards the total, under the empty word.
-    every = known.select("lang", F.explode(words(F.col("text"))).alias("word"))
-    short = F.when(F.length("word") <= COMMON_LENGTH, F.col("word")).otherwise("")
-    counts = every.groupBy("lang", short.alias("word")).count()
-    by_lang = Window.partitionBy("lang")
-    ranked = counts.withColumns({
-        "total": F.sum("count").over(by_lang),
-        "place": F.row_number().over(by_lang.orderBy(F.col("word") == "", F.desc("count"), "word")),
-    })
+    counts = known.select("lang", F.explode(words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    # Each task first keeps its own most common words of a language, so no
+    # task gets a whole vocabulary.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+    ranked = ranked.join(counts.groupBy("lang").agg(F.sum("count").alias("total")), "lang")
     langs = sorted(classes)
     common: dict[str, list[float]] = {}
-    for row in ranked.where((F.col("place") <= COMMON_WORDS) & (F.col("word") != "")).collect():
+    for row in ranked.collect():
         common.setdefault(row["word"], [0.0] * len(langs))[langs.index(row["lang"])] = row["count"] / row["total"]
     return [classes[x] for x in langs], common
 
