@@ -9,8 +9,10 @@ import tempfile
 import pyarrow.parquet as pq
 
 from tests.oracle import assert_same
+from vaxtrail.session import committed_folders
 from vaxtrail.streaming import doses as dose_streams
 from vaxtrail.streaming import reports as report_streams
+from vaxtrail.streaming.engine import stream_paths
 
 STATIC = ["vaccinations", "vaccinebatch", "symptoms", "patients", "vaccinetype"]
 
@@ -60,3 +62,18 @@ def test_report_streams_over_arriving_files(spark, sf001):
     assert_same(report_streams.stream_critical_alerts(spark, folder), sf001, report_streams.STREAM_CRITICAL_ALERTS_SQL)
     # Rerunning after everything was processed changes nothing.
     assert_same(report_streams.stream_critical_alerts(spark, folder), sf001, report_streams.STREAM_CRITICAL_ALERTS_SQL)
+
+
+def _check_many_small_files(spark, src: str, table: str, job, sql: str, kind: str) -> None:
+    """Small files share a micro-batch, and one file at a time gives the same rows."""
+    folder = _arriving_copy(src, table, 5, extra_repeat=True)
+    assert_same(job(spark, folder), src, sql)
+    written = stream_paths(spark, job.__name__.removeprefix("stream_"), folder)[kind]
+    assert len(committed_folders(spark, os.path.join(written, "batch_id=*", "attempt=*"))) == 1
+    folder = _arriving_copy(src, table, 3, extra_repeat=True)
+    assert_same(job(spark, folder, files_per_trigger=1), src, sql)
+
+
+def test_weekly_reports_take_small_files_together(spark, sf001):
+    job, sql = report_streams.stream_weekly_symptom_reports, report_streams.STREAM_WEEKLY_SYMPTOM_REPORTS_SQL
+    _check_many_small_files(spark, sf001, "diagnosis", job, sql, "rows")

@@ -19,7 +19,7 @@ from vaxtrail.streaming.engine import (
 )
 
 
-def stream_dose_dedup(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_dose_dedup(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """Write each distinct dose record exactly once to a clean dose table as records stream in.
 
     A micro-batch's rows are compared with what is already written for the
@@ -35,7 +35,7 @@ def stream_dose_dedup(spark: SparkSession, source: str, files_per_trigger: int =
     return read_result(spark, paths["rows"], "vaccinationdate date, location string, patientssno string").select(*DOSE_KEY)
 
 
-def stream_daily_dose_counts(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_daily_dose_counts(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-day dose and distinct-person counts current as dose records stream in.
 
     Each micro-batch appends its new distinct records (compared with those
@@ -52,7 +52,7 @@ def stream_daily_dose_counts(spark: SparkSession, source: str, files_per_trigger
         counts = rows.groupBy("vaccinationdate").agg(
             F.count(F.lit(1)).alias("doses"), F.count_distinct("patientssno").alias("patients")
         )
-        write_batch(counts, paths["result"], batch_id, "vaccinationdate")
+        write_batch(counts, paths["result"], batch_id)
 
     run_until_caught_up(read_table_stream(spark, source, "vaccinepatients", files_per_trigger), paths["checkpoint"], process)
     result = read_result(spark, paths["result"], "doses bigint, patients bigint, vaccinationdate date", "vaccinationdate")
@@ -61,7 +61,7 @@ def stream_daily_dose_counts(spark: SparkSession, source: str, files_per_trigger
     )
 
 
-def stream_session_overuse(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_session_overuse(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """Flag sessions whose distinct attendees exceed their batch's size, as dose records stream in.
 
     Sessions and batches are static tables; attendee sets are maintained per
@@ -86,7 +86,7 @@ def stream_session_overuse(spark: SparkSession, source: str, files_per_trigger:
         )
         # Attendee sets only grow, so a flagged session stays flagged: the
         # newest batch that wrote a day holds all of that day's flags.
-        write_batch(flagged, paths["result"], batch_id, "vaccinationdate")
+        write_batch(flagged, paths["result"], batch_id)
 
     run_until_caught_up(read_table_stream(spark, source, "vaccinepatients", files_per_trigger), paths["checkpoint"], process)
     result = read_result(

@@ -9,17 +9,20 @@ between writing and committing) changes nothing:
   written by *earlier* batches, and are written to a folder named by the
   batch id; a replayed batch whose folder was already committed writes
   nothing (Spark only publishes a write's files when the write commits);
-* aggregates are recomputed only for the date partitions a batch touched,
-  from the rows written so far, and written under the batch id; readers take
-  each partition's rows from the newest batch that wrote it.
+* aggregates are recomputed only for the dates a batch touched, from the rows
+  written so far, and written under the batch id; readers take each date's
+  rows from the newest batch that wrote it.
 
-Nothing is ever overwritten or deleted.
+Nothing is ever overwritten or deleted.  A batch looks at what earlier ones
+wrote, so batches are cut by volume: a table of many small files costs no more
+than one of a few large ones.  Rows are not put in a folder per date, which
+would make a file for every date in every task.
 
 Why not a native streaming aggregation: in append mode a day's count is
 emitted only once the watermark passes it, so the last days
 would never be written when the input stops; update mode needs a sink that
 can upsert, which plain Parquet cannot; and distinct-person counts would need
-a second de-duplication per measure.  Replacing touched partitions gives an
+a second de-duplication per measure.  Replacing touched dates gives an
 always-current table with the same exactly-once guarantee.  The plain
 de-duplication stream does use Spark's stateful ``dropDuplicates`` with a
 watermark and the file sink.
@@ -39,12 +42,15 @@ from vaxtrail.operators.relational import latest_per_key
 from vaxtrail.schema import TABLES
 from vaxtrail.session import committed_folders, is_folder, scratch_path
 
+# Files that one micro-batch takes, in bytes, unless their number is given.
+BATCH_BYTES = 1 << 30
+
 
 def stream_paths(spark: SparkSession, name: str, source: str) -> dict[str, str]:
     """Stable folders of one streaming job over one source: progress, rows, results."""
     key = source if "://" in source else os.path.abspath(source)
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
-    base = scratch_path(spark, "streams", name, tag)
+    base = scratch_path(spark, "table_streams", name, tag)
     return {
         "base": base,
         "checkpoint": os.path.join(base, "checkpoint"),
@@ -53,17 +59,20 @@ def stream_paths(spark: SparkSession, name: str, source: str) -> dict[str, str]:
     }
 
 
-def read_table_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<source>/<table>.parquet`` as a stream, files in arrival order.
 
     The table may be one file or a folder that new files arrive in; each
-    micro-batch takes at most ``files_per_trigger`` new files and reads their
-    rows in stored order.  One file per trigger follows the arrival order
-    file by file; a larger value catches up on a backlog in fewer, larger
-    micro-batches (the jobs' results do not depend on it).
+    micro-batch takes the next new files, ``BATCH_BYTES`` of them or at most
+    ``files_per_trigger``, and reads their rows in stored order.  The jobs'
+    results do not depend on it.
     """
     path = os.path.join(source, f"{table}.parquet")
-    reader = spark.readStream.schema(TABLES[table].raw_ddl).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(TABLES[table].raw_ddl)
+    if files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source)
@@ -93,30 +102,30 @@ def append_new_distinct(
     batch_id: int,
     rows_path: str,
     keys: Sequence[str],
-    partition: str,
+    date: str,
 ) -> DataFrame:
-    """Write the batch's rows not yet written by earlier batches; return the touched partitions.
+    """Write the batch's rows not yet written by earlier batches; return the dates it touched.
 
-    Rows are compared on ``keys`` with null equal to null.  Earlier rows are
-    read only from the partitions this batch touches.
+    Rows are compared on ``keys`` with null equal to null.  Only earlier rows
+    of the touched dates are compared.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(keys))
-    touched = fresh.select(partition).distinct().checkpoint(eager=True)
+    touched = batch.select(date).distinct().checkpoint(eager=True)
     written = committed_rows(spark, rows_path)
     if written is not None:
         earlier = (
             written.filter(F.col("batch_id") < batch_id)
-            .join(touched, partition, "left_semi")
+            .join(touched, date, "left_semi")
             .select(*keys)
         )
         cond = [fresh[k].eqNullSafe(earlier[k]) for k in keys]
         fresh = fresh.join(earlier, cond, "left_anti")
-    write_batch(fresh, rows_path, batch_id, partition)
+    write_batch(fresh, rows_path, batch_id)
     return touched
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's rows unless an earlier attempt completed.
 
     Every attempt has a folder of its own; readers skip those that were left
@@ -125,27 +134,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None =
     target = os.path.join(path, f"batch_id={batch_id}")
     if committed_folders(df.sparkSession, os.path.join(target, "attempt=*")):
         return
-    target = os.path.join(target, f"attempt={uuid.uuid4().hex}")
-    writer = df.write.mode("append")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(target)
+    df.write.mode("append").parquet(os.path.join(target, f"attempt={uuid.uuid4().hex}"))
 
 
-def rows_in(spark: SparkSession, rows_path: str, touched: DataFrame, partition: str) -> DataFrame:
-    """All rows written so far in the touched partitions."""
-    return committed_rows(spark, rows_path).join(touched, partition, "left_semi").drop("batch_id")
+def rows_in(spark: SparkSession, rows_path: str, touched: DataFrame, date: str) -> DataFrame:
+    """All rows written so far for the touched dates."""
+    return committed_rows(spark, rows_path).join(touched, date, "left_semi").drop("batch_id")
 
 
-def read_result(spark: SparkSession, path: str, schema: str, partition: str | None = None) -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: str, date: str | None = None) -> DataFrame:
     """The maintained result table, or an empty frame before the first batch.
 
-    With ``partition``, every partition value's rows come from the newest
-    batch that wrote it (a grouped maximum joined back).
+    With ``date``, every date's rows come from the newest batch that wrote it
+    (a grouped maximum joined back).
     """
     rows = committed_rows(spark, path)
     if rows is None:
         return spark.createDataFrame([], schema)
-    if partition is None:
+    if date is None:
         return rows.drop("batch_id")
-    return latest_per_key(rows, [partition], "batch_id").drop("batch_id")
+    return latest_per_key(rows, [date], "batch_id").drop("batch_id")

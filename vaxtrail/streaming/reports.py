@@ -20,7 +20,7 @@ from vaxtrail.streaming.engine import (
 )
 
 
-def stream_weekly_symptom_reports(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_weekly_symptom_reports(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """Weekly report counts per symptom, kept current as reports stream in.
 
     Distinct reports with a repairable date are kept once each (compared with
@@ -41,7 +41,7 @@ def stream_weekly_symptom_reports(spark: SparkSession, source: str, files_per_tr
         counts = rows.groupBy("week_start", "symptom").agg(
             F.count(F.lit(1)).alias("reports"), F.count_distinct("patient").alias("patients")
         )
-        write_batch(counts, paths["result"], batch_id, "week_start")
+        write_batch(counts, paths["result"], batch_id)
 
     run_until_caught_up(read_table_stream(spark, source, "diagnosis", files_per_trigger), paths["checkpoint"], process)
     result = read_result(
@@ -52,7 +52,7 @@ def stream_weekly_symptom_reports(spark: SparkSession, source: str, files_per_tr
     )
 
 
-def stream_critical_alerts(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_critical_alerts(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raise one alert per distinct critical symptom report as reports stream in.
 
     Symptoms and patients are static tables.  Each micro-batch keeps the
