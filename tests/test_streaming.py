@@ -77,3 +77,8 @@ def _check_many_small_files(spark, src: str, table: str, job, sql: str, kind: st
 def test_weekly_reports_take_small_files_together(spark, sf001):
     job, sql = report_streams.stream_weekly_symptom_reports, report_streams.STREAM_WEEKLY_SYMPTOM_REPORTS_SQL
     _check_many_small_files(spark, sf001, "diagnosis", job, sql, "rows")
+
+
+def test_daily_counts_take_small_files_together(spark, sf001):
+    job, sql = dose_streams.stream_daily_dose_counts, dose_streams.STREAM_DAILY_DOSE_COUNTS_SQL
+    _check_many_small_files(spark, sf001, "vaccinepatients", job, sql, "rows")
