@@ -92,3 +92,8 @@ def test_dedup_takes_small_files_together(spark, sf001):
 def test_session_overuse_takes_small_files_together(spark, sf001):
     job, sql = dose_streams.stream_session_overuse, dose_streams.STREAM_SESSION_OVERUSE_SQL
     _check_many_small_files(spark, sf001, "vaccinepatients", job, sql, "rows")
+
+
+def test_critical_alerts_take_small_files_together(spark, sf001):
+    job, sql = report_streams.stream_critical_alerts, report_streams.STREAM_CRITICAL_ALERTS_SQL
+    _check_many_small_files(spark, sf001, "diagnosis", job, sql, "result")
