@@ -6,6 +6,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from vaxtrail.llm import (
 )
 from vaxtrail.llm.exchange import squeeze
 from vaxtrail.llm.text import words
+from vaxtrail.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, spans string"
 
@@ -86,6 +88,21 @@ def test_a_shared_template_fills_no_task(spark, monkeypatch):
     assert got == {i: 7 if i == 500 else i for i, _ in rows}
 
 
+def test_keys_are_not_stored_besides_their_shuffle(spark):
+    """Texts without near copies leave little more than a digest each among the checkpoints."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(2000))) for i in range(100)]
+
+    def stored():
+        root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+
+    checkpoint_root(spark)
+    before = stored()
+    assert jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).where("component_id <> doc_id").count() == 0
+    assert stored() - before < 200_000
+
+
 def test_links_follow_the_size_of_a_group(monkeypatch):
     """Near copies share most keys; still their number of links does not grow with the number of ranges."""
     rng = random.Random(8)

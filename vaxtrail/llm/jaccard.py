@@ -174,8 +174,22 @@ def _ranked(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return known, pc.index_in(ids, known).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _marks(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Three kinds of rows: sets (``part`` -1), links (-2) and keys by range (from 0).
+def _sizes(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Every row's ``id``, number of shingles and a digest of its set; rows without shingles have none."""
+    kind = docs.schema[key].dataType.simpleString()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [shingle_set(value) for value in byte_texts(batch.column(1))]
+            digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest"])
+
+    return docs.select(F.col(key), F.col(text)).mapInArrow(measure, f"id {kind}, n_shingles long, digest binary")
+
+
+def _ranges(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Keys by range (``part``), with links ``a, b`` that are known already.
 
     Documents of one batch that share a key are linked at once, and the key is
     sent on for the first of them only: a key that very many documents have
@@ -187,21 +201,8 @@ def _marks(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, sizes, digests, keys = batch.column(0), [], [], []
-            for value in byte_texts(batch.column(1)):
-                shingles = shingle_set(value)
-                sizes.append(len(shingles))
-                digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                keys.append(part_keys(shingles))
-
-            def rows(part: list[int], ids: pa.Array, **given: pa.Array) -> pa.RecordBatch:
-                columns = {"part": pa.array(part, pa.int32()), "id": ids}
-                empty = {f.name: pa.nulls(len(part), f.type) for f in fields}
-                return pa.RecordBatch.from_pydict(columns | empty | given)
-
-            fields = [pa.field("other", ids.type), pa.field("n_shingles", pa.int64()), pa.field("digest", pa.binary()),
-                      pa.field("keys", pa.binary()), pa.field("places", pa.binary()), pa.field("owners", pa.list_(ids.type)), pa.field("sketches", pa.binary()), pa.field("start", pa.decimal128(20))]
-            yield rows([-1] * len(ids), ids, n_shingles=pa.array(sizes, pa.int64()), digest=pa.array(digests, pa.binary()))
+            ids = batch.column(0)
+            keys = [part_keys(shingle_set(value)) for value in byte_texts(batch.column(1))]
             known, place = _ranked(ids.drop_null())
             # Of rows with one id any sketch will do: each holds keys of that id.
             sketches = np.empty((len(known), SKETCH), np.uint64)
@@ -210,18 +211,21 @@ def _marks(docs: DataFrame, key: str, text: str) -> DataFrame:
                 continue
             sketches[place] = [_sketch(k) for k in filled]
             found, owners, (a, b) = _meetings(np.concatenate(filled), np.repeat(place, [len(k) for k in filled]))
-            yield rows([-2] * len(a), known.take(pa.array(a)), other=known.take(pa.array(b)))
             cuts = np.searchsorted(found, bounds)
-            for part, (k, o) in enumerate(zip(np.split(found, cuts), np.split(owners, cuts), strict=True)):
-                if len(k):
-                    own, places = np.unique(o, return_inverse=True)
-                    yield rows([part], pa.nulls(1, ids.type), keys=pa.array([squeeze(np.diff(k, prepend=np.uint64(0)).view(np.int64))], pa.binary()),
-                               places=pa.array([places.astype("<u2").tobytes()], pa.binary()),
-                               owners=pa.array([known.take(pa.array(own)).to_pylist()], pa.list_(ids.type)),
-                               sketches=pa.array([sketches[own].tobytes()], pa.binary()),
-                               start=pa.array([int(bounds[part - 1]) if part else 0], pa.decimal128(20)))
-
-    schema = f"part int, id {kind}, other {kind}, n_shingles long, digest binary, keys binary, places binary, owners array<{kind}>, sketches binary, start decimal(20)"
+            parts = [(i, k, o) for i, (k, o) in enumerate(zip(np.split(found, cuts), np.split(owners, cuts), strict=True)) if len(k)]
+            for turn, (part, k, o) in enumerate(parts):
+                own, places = np.unique(o, return_inverse=True)
+                # The batch's links are spread over its ranges.
+                lists = [known.take(pa.array(x)).to_pylist() for x in (own, a[turn :: len(parts)], b[turn :: len(parts)])]
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([part], pa.int32()),
+                    "keys": pa.array([squeeze(np.diff(k, prepend=np.uint64(0)).view(np.int64))], pa.binary()),
+                    "places": pa.array([places.astype("<u2").tobytes()], pa.binary()),
+                    "sketches": pa.array([sketches[own].tobytes()], pa.binary()),
+                    "start": pa.array([int(bounds[part - 1]) if part else 0], pa.decimal128(20)),
+                } | {name: pa.array([x], pa.list_(ids.type)) for name, x in zip(("owners", "a", "b"), lists, strict=True)})
+
+    schema = f"part int, keys binary, places binary, sketches binary, start decimal(20), owners array<{kind}>, a array<{kind}>, b array<{kind}>"
     return docs.select(F.col(key), F.col(text)).mapInArrow(mark, schema)
 
 
@@ -235,8 +239,18 @@ def _meet(table: pa.Table) -> pa.Table:
     """
     known, place = _ranked(table["owners"].combine_chunks().flatten())
     keys = np.concatenate([np.cumsum(unsqueeze(k).view(np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()])
-    starts = np.cumsum([0, *map(len, table["owners"].to_pylist())])
-    owners = np.concatenate([place[np.frombuffer(p, "<u2") + start] for p, start in zip(table["places"].to_pylist(), starts, strict=False)])
+    # Most keys have one owner and link nothing; they are left out before the others are sorted with their owners.
+    ordered = np.sort(keys)
+    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    del ordered
+    met = shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys if len(shared) else np.zeros(len(keys), bool)
+    keys = keys[met]
+    starts = np.cumsum([0, *pc.list_value_length(table["owners"]).to_pylist()])
+    ends = np.cumsum([0, *(len(p) // 2 for p in table["places"].to_pylist())])
+    owners = np.concatenate([
+        place[np.frombuffer(p, "<u2")[met[end : end + len(p) // 2]] + start]
+        for p, start, end in zip(table["places"].to_pylist(), starts, ends, strict=False)
+    ])
     sketches = np.frombuffer(b"".join(table["sketches"].to_pylist()), np.uint64)
     below = sketches < np.uint64(int(table["start"][0].as_py()))
     _, _, (a, b) = _meetings(sketches[below], np.repeat(place, SKETCH)[below])
@@ -247,6 +261,14 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": known.take(pa.array(new)), "b": known.take(pa.array(after[new]))})
 
 
+def _range_links(table: pa.Table) -> pa.Table:
+    """The links of one range, with those that came along."""
+    found = _meet(table)
+    pa.default_memory_pool().release_unused()
+    given = pa.table({c: table[c].combine_chunks().flatten() for c in ("a", "b")})
+    return pa.concat_tables([found.cast(given.schema), given])
+
+
 class PrefixTree:
     """Sets of ranks in ascending order, stored with shared beginnings."""
 
@@ -385,12 +407,11 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     that a task holds about two blocks however many there are.
     """
     checkpoint_root(docs.sparkSession)
-    marks = _marks(docs, key, text).checkpoint()
-    kind = marks.schema["id"].dataType.simpleString()
-    rows = marks.where("part = -1").select("id", "n_shingles", "digest")
+    rows = _sizes(docs, key, text).checkpoint()
+    kind = rows.schema["id"].dataType.simpleString()
     first = rows.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n"))
-    meeting = marks.where("part >= 0").select("part", "keys", "places", "owners", "sketches", "start").groupBy("part").applyInArrow(_meet, f"a {kind}, b {kind}")
-    together = edge_components(meeting.union(marks.where("part = -2").select("id", "other")))
+    # The keys outweigh all else, so they are shuffled once and not stored besides.
+    together = edge_components(_ranges(docs, key, text).groupBy("part").applyInArrow(_range_links, f"a {kind}, b {kind}"))
     # Rows with one digest have one set: the first of them stands for all.
     length = first.groupBy(F.col("first").alias("node")).agg(F.max("n").alias("n"))
     clusters = together.join(length, "node").select(F.col("node").alias("id"), F.col("component").alias("cluster"), "n").checkpoint()
