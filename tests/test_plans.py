@@ -71,3 +71,10 @@ def test_cluster_session_without_checkpoint_dir_is_refused():
     )
     with pytest.raises(RuntimeError):
         checkpoint_root(fake)
+
+
+def test_statistics_cube_shuffles_no_row_for_every_grouping(spark, sf0001):
+    from vaxtrail.plans.coverage import dose_statistics_cube
+
+    plan = dose_statistics_cube(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
