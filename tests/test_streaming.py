@@ -97,3 +97,13 @@ def test_session_overuse_takes_small_files_together(spark, sf001):
 def test_critical_alerts_take_small_files_together(spark, sf001):
     job, sql = report_streams.stream_critical_alerts, report_streams.STREAM_CRITICAL_ALERTS_SQL
     _check_many_small_files(spark, sf001, "diagnosis", job, sql, "result")
+
+
+def test_days_without_new_doses_are_not_counted_again(spark, sf001):
+    folder = _arriving_copy(sf001, "vaccinepatients", 2)
+    dose_streams.stream_daily_dose_counts(spark, folder)
+    data = pq.read_table(os.path.join(sf001, "vaccinepatients.parquet"))
+    pq.write_table(data.slice(0, 500), os.path.join(folder, "vaccinepatients.parquet", "part-9999.parquet"))
+    assert_same(dose_streams.stream_daily_dose_counts(spark, folder), sf001, dose_streams.STREAM_DAILY_DOSE_COUNTS_SQL)
+    result = stream_paths(spark, "daily_dose_counts", folder)["result"]
+    assert spark.read.parquet(os.path.join(result, "batch_id=1", "attempt=*")).count() == 0

@@ -104,25 +104,25 @@ def append_new_distinct(
     keys: Sequence[str],
     date: str,
 ) -> DataFrame:
-    """Write the batch's rows not yet written by earlier batches; return the dates it touched.
+    """Write the batch's rows not yet written by earlier batches; return the dates that got new rows.
 
     Rows are compared on ``keys`` with null equal to null.  Only earlier rows
-    of the touched dates are compared.
+    of the batch's dates are compared.  The returned dates are read from what was
+    written, so a replayed batch returns the same ones.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(keys))
-    touched = batch.select(date).distinct().checkpoint(eager=True)
     written = committed_rows(spark, rows_path)
     if written is not None:
         earlier = (
             written.filter(F.col("batch_id") < batch_id)
-            .join(touched, date, "left_semi")
+            .join(batch.select(date).distinct(), date, "left_semi")
             .select(*keys)
         )
         cond = [fresh[k].eqNullSafe(earlier[k]) for k in keys]
         fresh = fresh.join(earlier, cond, "left_anti")
     write_batch(fresh, rows_path, batch_id)
-    return touched
+    return committed_rows(spark, rows_path).filter(F.col("batch_id") == batch_id).select(date).distinct()
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
