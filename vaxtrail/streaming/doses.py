@@ -78,7 +78,8 @@ def stream_session_overuse(spark: SparkSession, source: str, files_per_trigger:
         attendees = batch.select(*keys).filter(F.col("patientssno").isNotNull())
         touched = append_new_distinct(attendees, batch_id, paths["rows"], keys, "vaccinationdate")
         rows = rows_in(spark, paths["rows"], touched, "vaccinationdate")
-        counts = rows.groupBy("vaccinationdate", "location").agg(F.count_distinct("patientssno").alias("attendees"))
+        # The rows are distinct, so a session's rows are its people.
+        counts = rows.groupBy("vaccinationdate", "location").agg(F.count("patientssno").alias("attendees"))
         flagged = (
             counts.join(session_sizes, ["vaccinationdate", "location"])
             .filter(F.col("attendees") > F.col("numvaccines"))
