@@ -78,3 +78,31 @@ def test_statistics_cube_shuffles_no_row_for_every_grouping(spark, sf0001):
 
     plan = dose_statistics_cube(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan
+
+
+DOSE_SCAN = "ReadSchema: struct<vaccinationdate:date,location:string,patientssno"
+
+
+def _final_plan(df) -> str:
+    """The plan that ran, in which a shuffle that is read twice stands once."""
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
+def test_dose_facts_shuffle_doses_once(spark, sf0001):
+    from vaxtrail.plans.facts import dose_facts
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(dose_facts(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One for the doses, one for the sessions.
+    assert plan.count("Exchange hashpartitioning(vaccinationdate") == 2
+
+
+def test_batch_signals_read_doses_once(spark, sf0001):
+    from vaxtrail.plans.reporting import batch_reaction_signals
+
+    assert _final_plan(batch_reaction_signals(spark, sf0001)).count(DOSE_SCAN) == 1

@@ -15,6 +15,8 @@ from vaxtrail.sources.sinks import write_version
 from vaxtrail.sources.tables import Tables, tables_of
 
 DOSE_KEY = ["vaccinationdate", "location", "patientssno"]
+# Tasks that the doses of one session are spread over, at most.
+SHARES = 8
 # Name under which a Tables object serves stored dose facts.
 STORED_DOSE_FACTS = "dose_facts"
 
@@ -27,13 +29,11 @@ def distinct_doses(t: Tables) -> DataFrame:
 def dose_facts_frame(t: Tables, with_batch_flag: bool = False) -> DataFrame:
     """Every distinct dose with its session's batch, product and course length.
 
-    Doses are de-duplicated first: the distinct is combined map-side and its
-    shuffle is spread by person as well as session, so even a session holding
-    a large share of all doses is split across tasks.  Sessions, batches and
-    products are joined to each other before they meet the doses, so the
-    dose table is joined once, on the session key (vaccinationdate,
-    location); adaptive execution broadcasts the session side when its
-    measured size allows, or splits a hot session key in the sort-merge join.
+    Sessions, batches and products are joined to each other before they meet
+    the doses.  The doses are shuffled once, by session and a share of its
+    people: that is enough to find repeated doses and to look up the session
+    in a hash table, without a sort.  Every session is sent to each of its
+    ``SHARES``, so one holding many doses is split across tasks.
     """
     cols = ["patientssno", "vaccinationdate", "location", "batchid", "vaccineid", "doses_required"]
     if t.has(STORED_DOSE_FACTS):
@@ -46,7 +46,11 @@ def dose_facts_frame(t: Tables, with_batch_flag: bool = False) -> DataFrame:
         .join(batches, "batchid", "left")
         .join(products, "vaccineid", "left")
     )
-    facts = distinct_doses(t).join(sessions, ["vaccinationdate", "location"], "left")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("__share")
+    session = ["vaccinationdate", "location", "__share"]
+    share = F.pmod(F.xxhash64("patientssno"), F.lit(SHARES)).cast("int")
+    doses = t.vaccinepatients.select(*DOSE_KEY, share.alias("__share")).repartition(*session).distinct()
+    facts = doses.join(sessions.select("*", shares).hint("shuffle_hash"), session, "left")
     if with_batch_flag:
         cols.append(F.coalesce(F.col("__batch_known"), F.lit(False)).alias("batch_known"))
     return facts.select(*cols)

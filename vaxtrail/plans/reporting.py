@@ -101,13 +101,17 @@ def batch_reaction_signals(spark: SparkSession, source, days: int = 21) -> DataF
     )
     # One row per product; their sum is the number of batches.
     products = batches.groupBy("vaccineid").agg((F.sum("reacted") / F.sum("doses")).alias("rate"), F.count("*").alias("n"))
-    products = products.select("vaccineid", "rate", F.sum("n").over(Window.partitionBy()).alias("batches"))
+    products = products.select(
+        F.col("vaccineid").alias("product"), "rate", F.sum("n").over(Window.partitionBy()).alias("batches"),
+        F.col("vaccineid").isNotNull().alias("known"),
+    )
     beta = F.reflect(
         F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), F.col("rate"),
         F.col("reacted").cast("double"), (F.col("doses") - F.col("reacted") + 1).cast("double"),
     ).cast("double")
     p_value = F.when((F.col("reacted") == 0) | (F.col("rate") >= 1), F.lit(1.0)).otherwise(beta)
-    found = batches.join(products, "vaccineid").select("*", p_value.alias("p_value"))
+    # Batches without a product are dropped after the join, so that both uses of the batches read one shuffle.
+    found = batches.join(products, F.col("vaccineid").eqNullSafe(F.col("product"))).where("known").select("*", p_value.alias("p_value"))
     return found.select(
         "batchid", "vaccineid", "doses", "reacted", (F.col("doses") * F.col("rate")).alias("expected"), "p_value",
         (F.col("p_value") < 0.05 / F.col("batches")).alias("flagged"),
