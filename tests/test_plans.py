@@ -106,3 +106,8 @@ def test_batch_signals_read_doses_once(spark, sf0001):
     from vaxtrail.plans.reporting import batch_reaction_signals
 
     assert _final_plan(batch_reaction_signals(spark, sf0001)).count(DOSE_SCAN) == 1
+
+
+def test_only_doses_of_critical_patients_look_for_a_session(spark, sf0001):
+    plan = safety.critical_patient_doses(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi, (patientssno" in plan[plan.index("Aggregate [vaccinationdate") :]

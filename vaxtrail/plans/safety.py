@@ -61,8 +61,12 @@ def critical_patient_doses(spark: SparkSession, source, after: str = DEFAULT_AFT
     listed in vaccinetype.
     """
     t = tables_of(spark, source)
-    doses = batched_doses(t).join(t.vaccinetype.select(F.col("id").alias("vaccineid")), "vaccineid", "left_semi")
     crit = critical_patients_frame(t, after)
+    # Few people have critical reports: only their doses look for a session.
+    theirs = t.vaccinepatients.join(crit.select(F.col("patient").alias("patientssno")), "patientssno", "left_semi")
+    doses = batched_doses(t.with_frame("vaccinepatients", theirs)).join(
+        t.vaccinetype.select(F.col("id").alias("vaccineid")), "vaccineid", "left_semi"
+    )
     return crit.join(doses, crit["patient"] == doses["patientssno"], "inner").select(
         "patient", "batchid", "vaccineid", "vaccinationdate", "location"
     )
