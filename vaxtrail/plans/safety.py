@@ -152,7 +152,9 @@ def symptom_frequency_frame(t: Tables) -> DataFrame:
     )
     pairs = dose_days.join(
         report_days,
-        (dose_days["patientssno"] == report_days["patient"])
+        # Null-safe, so that no filter sets these doses apart from those of the
+        # totals: both then read one shuffle.  No report here lacks a patient.
+        dose_days["patientssno"].eqNullSafe(report_days["patient"])
         & (report_days["reportdate"] >= dose_days["vaccinationdate"]),
     )
     counts = pairs.groupBy("vaccineid", "symptom").agg(F.sum(F.col("nd") * F.col("nr")).alias("count"))
@@ -199,7 +201,9 @@ def symptom_frequency_by_age_band(spark: SparkSession, source) -> DataFrame:
     )
     pairs = dose_days.join(
         report_days,
-        (dose_days["patientssno"] == report_days["patient"])
+        # Null-safe, so that no filter sets these doses apart from those of the
+        # totals: both then read one shuffle.  No report here lacks a patient.
+        dose_days["patientssno"].eqNullSafe(report_days["patient"])
         & (report_days["reportdate"] >= dose_days["vaccinationdate"]),
     )
     keys = ["vaccineid", "agegroup"]
