@@ -112,6 +112,10 @@ def test_frequency_by_age_band_reads_doses_once(spark, sf0001):
     assert _final_plan(safety.symptom_frequency_by_age_band(spark, sf0001)).count(DOSE_SCAN) == 1
 
 
+def test_site_mode_reads_doses_once(spark, sf0001):
+    assert _final_plan(safety.symptom_frequency_site_mode(spark, sf0001)).count(DOSE_SCAN) == 1
+
+
 def test_only_doses_of_critical_patients_look_for_a_session(spark, sf0001):
     plan = safety.critical_patient_doses(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi, (patientssno" in plan[plan.index("Aggregate [vaccinationdate") :]

@@ -238,13 +238,15 @@ def symptom_frequency_site_mode_frame(t: Tables) -> DataFrame:
       session takes the suffix sum of those weights from its own date on --
       a running sum over one window per (site, symptom) of aggregated rows.
     """
-    doses = t.vaccinepatients.select("vaccinationdate", "location", "patientssno").distinct()
+    # Doses without a site meet no session.
+    doses = t.vaccinepatients.select("vaccinationdate", "location", "patientssno").where("location is not null").distinct()
+    person_site = doses.groupBy("location", "patientssno").agg(F.count(F.lit(1)).alias("n_site"))
     products = t.vaccinetype.select(F.col("id").alias("vaccineid"))
     batches = t.vaccinebatch.select("batchid", "vaccineid").join(products, "vaccineid", "left_semi")
     sessions = t.vaccinations.select(F.col("vaccinationdate").alias("sdate"), "location", "batchid").join(
         batches, "batchid", "inner"
     )
-    site_doses = doses.groupBy("location").agg(F.count(F.lit(1)).alias("site_doses"))
+    site_doses = person_site.groupBy("location").agg(F.sum("n_site").alias("site_doses"))
 
     # Denominator.
     session_chains = (
@@ -266,9 +268,6 @@ def symptom_frequency_site_mode_frame(t: Tables) -> DataFrame:
     )
 
     # Numerator.
-    person_site = doses.filter(F.col("patientssno").isNotNull()).groupBy("location", "patientssno").agg(
-        F.count(F.lit(1)).alias("n_site")
-    )
     report_days = (
         _dated_reports(t)
         .filter(F.col("patient").isNotNull())
@@ -276,11 +275,13 @@ def symptom_frequency_site_mode_frame(t: Tables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("nr"))
     )
     weights = (
-        person_site.join(report_days, person_site["patientssno"] == report_days["patient"])
+        # Null-safe, so that the site totals above can read the same shuffle.
+        person_site.join(report_days, person_site["patientssno"].eqNullSafe(report_days["patient"]))
         .groupBy("location", "symptom", F.col("reportdate").alias("day"))
         .agg(F.sum(F.col("n_site") * F.col("nr")).alias("w"))
     )
-    site_symptoms = weights.select("location", "symptom").distinct()
+    # With their sums, these groups come from the same shuffle as the weights.
+    site_symptoms = weights.groupBy("location", "symptom").agg(F.sum("w").alias("all")).where("all > 0").drop("all")
     session_rows = (
         sessions.join(site_symptoms, "location")
         .select("location", "symptom", F.col("sdate").alias("day"), "vaccineid", F.lit(None).cast("long").alias("w"))
