@@ -116,6 +116,11 @@ def test_site_mode_reads_doses_once(spark, sf0001):
     assert _final_plan(safety.symptom_frequency_site_mode(spark, sf0001)).count(DOSE_SCAN) == 1
 
 
+def test_running_totals_find_distinct_doses_once(spark, sf0001):
+    plan = logistics.station_daily_running_totals(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "distinct" not in plan
+
+
 def test_only_doses_of_critical_patients_look_for_a_session(spark, sf0001):
     plan = safety.critical_patient_doses(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi, (patientssno" in plan[plan.index("Aggregate [vaccinationdate") :]

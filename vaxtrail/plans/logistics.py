@@ -484,8 +484,9 @@ def product_mix_by_station(spark: SparkSession, source) -> DataFrame:
 def station_daily_running_totals(spark: SparkSession, source) -> DataFrame:
     """Doses and distinct people per site and day, with each site's running dose total."""
     doses = distinct_doses(tables_of(spark, source))
+    # Distinct doses of one site and day are of different people.
     daily = doses.groupBy("location", "vaccinationdate").agg(
-        F.count(F.lit(1)).alias("doses"), F.count_distinct("patientssno").alias("patients")
+        F.count(F.lit(1)).alias("doses"), F.count("patientssno").alias("patients")
     )
     out = running_sum(daily, "vaccinationdate", "doses", ["location"], "running_doses")
     return out.select(
