@@ -124,3 +124,12 @@ def test_running_totals_find_distinct_doses_once(spark, sf0001):
 def test_only_doses_of_critical_patients_look_for_a_session(spark, sf0001):
     plan = safety.critical_patient_doses(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi, (patientssno" in plan[plan.index("Aggregate [vaccinationdate") :]
+
+
+def test_loading_finds_repeated_rows_without_a_sort(spark, sf0001):
+    from vaxtrail.plans.loading import check_table, own_reasons
+    from vaxtrail.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    plan = _plan(check_table("patients", own_reasons("patients", t.patients), {}))
+    assert "SortAggregate" not in plan

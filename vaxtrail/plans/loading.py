@@ -96,7 +96,9 @@ def check_table(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> D
     """Distinct rows of ``own_reasons`` with all their ``__reasons`` (none when the row loads)."""
     spec = TABLES[table]
     cols = spec.column_names()
-    rows = rows.dropDuplicates([*cols, "__flags"])
+    # The own reasons follow from the other columns.  As part of the key they
+    # need no sort, and the key counts below read the same shuffle.
+    rows = rows.distinct()
     reasons = []
     # Distinct rows whose key is the whole row cannot share a key.
     if set(spec.key) != set(cols):
