@@ -133,3 +133,10 @@ def test_loading_finds_repeated_rows_without_a_sort(spark, sf0001):
     t = Tables(spark, sf0001)
     plan = _plan(check_table("patients", own_reasons("patients", t.patients), {}))
     assert "SortAggregate" not in plan
+
+
+def test_report_examples_read_doses_once(spark, sf0001):
+    from vaxtrail.plans.models import report_examples
+    from vaxtrail.sources.tables import Tables
+
+    assert _plan(report_examples(Tables(spark, sf0001))).count(DOSE_SCAN) == 1

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vaxtrail.functions.dates import age_in_years, repair_date
 from vaxtrail.functions.labels import age_group
 from vaxtrail.plans.facts import batched_doses, distinct_doses
+from vaxtrail.session import checkpoint_root
 from vaxtrail.sources.tables import Tables, tables_of
 
 FORECAST_START = "2022-06-05"
@@ -24,6 +25,7 @@ TRAIN_BEFORE = "2022-03-01"
 SCORE_FROM = "2022-03-01"
 SCORE_TO = "2022-06-10"
 REPORT_WINDOW_DAYS = 21
+REGULARISATION = 0.01
 
 
 # ---------------------------------------------------------------- attendance forecast
@@ -159,22 +161,15 @@ def report_examples(t: Tables, window_days: int = REPORT_WINDOW_DAYS, history: b
     doses = batched_doses(t)
     people = t.patients.select(F.col("ssno").alias("patientssno"), "dateofbirth", "gender")
     known = doses.join(people, "patientssno")
-    reports = (
-        t.diagnosis.select(F.col("patient").alias("patientssno"), repair_date("reportdate").alias("reportdate"))
-        .filter(F.col("reportdate").isNotNull())
-        .distinct()
-    )
-    within = (
-        known.select("patientssno", "vaccinationdate", "location")
-        .join(reports, "patientssno")
-        .filter(F.col("reportdate").between(F.col("vaccinationdate"), F.date_add("vaccinationdate", window_days)))
-        .select("patientssno", "vaccinationdate", "location")
-        .distinct()
-        .withColumn("label", F.lit(1.0))
+    reports = t.diagnosis.select(F.col("patient").alias("patientssno"), repair_date("reportdate").alias("reportdate")).filter(
+        F.col("reportdate").isNotNull()
     )
+    # A person's report days meet all their doses at once; there are no more of them than days.
+    days = reports.groupBy("patientssno").agg(F.collect_set("reportdate").alias("__days"))
+    followed = F.exists("__days", lambda day: F.datediff(day, "vaccinationdate").between(0, window_days))
     examples = (
-        known.join(within, ["patientssno", "vaccinationdate", "location"], "left")
-        .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0)))
+        known.join(days, "patientssno", "left")
+        .withColumn("label", F.when(followed, F.lit(1.0)).otherwise(F.lit(0.0)))
         .withColumn(
             "age_band",
             F.coalesce(age_group(age_in_years(F.col("dateofbirth"), F.col("vaccinationdate"))), F.lit("unknown")),
@@ -232,7 +227,7 @@ def symptom_report_classifier(
     """Probability that a dose is followed by a symptom report within 21 days.
 
     A logistic regression (Spark MLlib) on one-hot features is trained on
-    doses dated before ``train_before`` and scores doses dated from
+    doses dated before ``train_before``, counted by features and label, and scores doses dated from
     ``score_from`` to ``score_to``; the number of earlier doses, if asked for,
     enters as it is.  Output per scored dose: patientssno,
     vaccinationdate, location, probability.
@@ -242,12 +237,19 @@ def symptom_report_classifier(
     cats, numbers = [c for c in features if c not in NUMBERS], [c for c in features if c in NUMBERS]
     examples = report_examples(t, history=any(c in HISTORY_FEATURES for c in features))
     train = examples.filter(F.col("vaccinationdate") < F.lit(train_before).cast("date"))
+    # Doses with equal features and label count as one weighted row, so each pass of the training is short.
+    checkpoint_root(spark)
+    train = train.groupBy(*features, "label").agg(F.count("*").cast("double").alias("rows")).checkpoint()
+    total, squares = train.agg(F.sum("rows"), F.sum(F.col("rows") * F.col("rows"))).first()
+    # MLlib divides a feature's variance by another number when rows have weights, and the penalty
+    # depends on the variance; this factor gives the penalty that single rows have.
+    penalty = REGULARISATION * (total - squares / total) / max(total - 1, 1)
     score = examples.filter(
         F.col("vaccinationdate").between(F.lit(score_from).cast("date"), F.lit(score_to).cast("date"))
     )
     stages = [
         VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + numbers, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="rows", regParam=penalty, maxIter=100),
     ]
     if cats:
         stages = [
