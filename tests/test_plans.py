@@ -140,3 +140,7 @@ def test_report_examples_read_doses_once(spark, sf0001):
     from vaxtrail.sources.tables import Tables
 
     assert _plan(report_examples(Tables(spark, sf0001))).count(DOSE_SCAN) == 1
+
+
+def test_dose_histories_read_patients_once(spark, sf0001):
+    assert _plan(coverage.two_dose_patients(spark, sf0001)).count("ReadSchema: struct<ssno:string>") == 1

@@ -51,7 +51,10 @@ def course_completion(spark: SparkSession, source) -> DataFrame:
 def patient_dose_history_frame(t: Tables, overflow: str = "ignore") -> DataFrame:
     facts = dose_facts_frame(t).select("patientssno", "vaccinationdate", "location", "vaccineid")
     people = t.patients.select("ssno")
-    known = facts.join(people, facts["patientssno"] == people["ssno"], "left_semi")
+    known = facts.where("patientssno is not null")
+    if overflow == "error":
+        # Only a known patient's third dose is an error; otherwise the join below is enough.
+        known = known.join(people, known["patientssno"] == people["ssno"], "left_semi")
     firsts = first_n_events(known, "patientssno", ["vaccinationdate", "location"], ["vaccineid"], 2, overflow)
     joined = people.join(firsts, people["ssno"] == firsts["patientssno"], "left")
     return joined.select(
