@@ -53,6 +53,13 @@ def _tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+# Tables beside the raw programme tables, which the reference SQL expects in every folder.
+OTHERS = {
+    "productlimits": "vaccineid string, mininterval int, secondinterval int, transitdays int",
+    "reportreceipts": "receiptid string, patient string, symptom string, reportdate string, receiveddate date",
+}
+
+
 @pytest.fixture(scope="module")
 def hot_folder(spark):
     folder = tempfile.mkdtemp(prefix="vaxtrail-skew-")
@@ -60,6 +67,8 @@ def hot_folder(spark):
     for name, spec in TABLES.items():
         df = spark.createDataFrame(rows.get(name, []), spec.raw_ddl)
         df.repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for name, schema in OTHERS.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
