@@ -88,6 +88,29 @@ def test_a_shared_template_fills_no_task(spark, monkeypatch):
     assert got == {i: 7 if i == 500 else i for i, _ in rows}
 
 
+def test_pages_of_one_template_are_not_compared_and_few_other_texts_move(spark, docs, monkeypatch):
+    rng, compared, link = random.Random(8), spark.sparkContext.accumulator(0), jaccard._link
+    template = [f"t{i}" for i in range(90)]
+    rows = [(i, " ".join(template + [f"w{rng.randrange(10**9)}" for _ in range(60)])) for i in range(120)]
+    rows.append((500, rows[7][1] + " more"))
+
+    def counted(table):
+        compared.add(len(table))
+        return link(table)
+
+    monkeypatch.setattr(jaccard, "BLOCK", 12 * 146)
+    monkeypatch.setattr(jaccard, "MAX_BROADCAST", 0)
+    monkeypatch.setattr(jaccard, "_link", counted)
+    got = {r[0]: r[2] for r in jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 7 if i == 500 else i for i, _ in rows}
+    assert compared.value == 2
+    monkeypatch.setattr(jaccard, "BLOCK", 120)
+    assert {r[0]: (r[1], r[2]) for r in jaccard.near_copies(docs).collect()} == _components(_texts())
+    wanted = spark.range(0, 100_000, 50)
+    kept = jaccard._likely(spark.range(100_000), wanted, wanted.count())
+    assert kept.join(wanted, "id").count() == wanted.count() and kept.count() < 12_000
+
+
 def test_keys_are_not_stored_besides_their_shuffle(spark):
     """Texts without near copies leave little more than a digest each among the checkpoints."""
     rng = random.Random(6)

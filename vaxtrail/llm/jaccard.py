@@ -36,6 +36,8 @@ RANGE_BYTES = 48_000_000
 BLOCK = 250_000
 # Clustered documents whose places, some 100 bytes each, are sent to every task, at most.
 MAX_BROADCAST = 500_000
+# Bits, at most, of the filter that stands for more documents than that.
+FILTER_BITS = 1 << 28
 # Smallest keys of a document that go with it to every range.
 SKETCH = 2
 # Longest part of a path that is compared before the bound is looked at again.
@@ -393,13 +395,62 @@ def _link(table: pa.Table) -> pa.Table:
                     ["cluster", "block", "id", "root", "degree"])
 
 
+def _likely(rows: DataFrame, ids: DataFrame, number: int) -> DataFrame:
+    """Rows whose ``id`` is among the ``number`` ids, and few others.
+
+    Every task gets a bitmap of hashed ids, a few bits for each, so that most
+    other rows are left out before a shuffle.
+    """
+    size = min(FILTER_BITS, 16 * max(number, 1 << 11))
+    # Bitmap functions count from 1.
+    place = F.pmod(F.xxhash64("id"), F.lit(size)) + 1
+    bits = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__bits")
+    )
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("__bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "__bucket")
+    return marked.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns)
+
+
+def _by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """Components ``node, component`` of documents that share one of their rarest shingles.
+
+    At least 4/5 of a set's shingles are in every similar set.  With all
+    shingles in one order, rarest first, two similar sets therefore have one in
+    common among the first fifth and one more of each.  Passages that many
+    pages share stand last in that order and link nothing by themselves.
+    Shingles of one document only are counted but not sorted.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [shingle_set(value) for value in byte_texts(batch.column(1))]
+            sizes = np.array([len(s) for s in sets])
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            # Rows with one id can have different texts.
+            marks = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+            columns = [batch.column(0).take(pa.array(owner)), marks[owner], sizes[owner], np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "mark", "n", "shingle"])
+
+    rows = texts.select("id", "text").mapInArrow(spread, f"id {kind}, mark long, n long, shingle long")
+    often = rows.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    shared = rows.join(often, "shingle").groupBy("id", "mark", "n").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("shared"))
+    first = F.floor(F.col("n") / 5) + 1 - (F.col("n") - F.size("shared"))
+    rare = shared.select("id", F.explode(F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("rare")).select("id", "rare.shingle")
+    least = rare.groupBy("shingle").agg(F.min("id").alias("least"))
+    return edge_components(rare.join(least, "shingle").select(F.col("id").alias("a"), F.col("least").alias("b")))
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of near copies: ``key, n_shingles, component_id`` for every row.
 
     ``component_id`` is the smallest key that a row reaches over links.  Rows
     without words, null texts included, have no shingles and only themselves;
     rows with a null key get no component.  Rows with equal sets are compared
-    once.  Clusters of over ``BLOCK`` shingles are cut into blocks: each is
+    once.  Clusters of over ``BLOCK`` shingles are formed anew from the rarest
+    shingles of their documents; what is still as large is cut into blocks: each is
     joined within itself, then its best-linked document with all blocks, and
     at last every document still outside the cluster's largest component with
     all blocks.  Pairs inside one component need no comparison, so no link
@@ -416,10 +467,23 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     length = first.groupBy(F.col("first").alias("node")).agg(F.max("n").alias("n"))
     clusters = together.join(length, "node").select(F.col("node").alias("id"), F.col("component").alias("cluster"), "n").checkpoint()
 
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    number = clusters.count()
+
+    def with_texts(places: DataFrame) -> DataFrame:
+        """Texts of the documents in ``places``; the other texts are not shuffled."""
+        if number <= MAX_BROADCAST:
+            return texts.join(F.broadcast(places), "id")
+        return _likely(texts, places, number).join(places, "id")
+
+    chained = clusters.groupBy("cluster").agg(F.sum("n").alias("n"), F.count("*").alias("rows")).where(f"n > {BLOCK} and rows > 1").select("cluster").checkpoint()
+    if not chained.isEmpty():
+        # Shared passages chain pages that are no near copies; the larger the input, the longer the chains.
+        again = clusters.join(chained, "cluster", "left_semi")
+        parts = _by_rare_shingles(with_texts(again.select("id"))).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+        clusters = clusters.join(chained, "cluster", "left_anti").unionByName(parts.join(again.select("id", "n"), "id")).checkpoint()
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).where("rows > 1").select("cluster", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    few = clusters.count() <= MAX_BROADCAST
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     schema = f"cluster {kind}, block int, id {kind}, root {kind}, degree long"
     yes, no = F.lit(True), F.lit(False)
 
@@ -429,7 +493,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     def linked(places: DataFrame, roles: Column) -> DataFrame:
         """Links within the blocks; ``roles`` says where a document takes part, and how."""
         # Texts are joined last, so that only those of clusters are shuffled.
-        members = texts.join(F.broadcast(places) if few else places, "id").select("cluster", "id", "text", F.inline(roles))
+        members = with_texts(places).select("cluster", "id", "text", F.inline(roles))
         return members.groupBy("cluster", "block", "turn").applyInArrow(_link, schema).checkpoint()
 
     links = linked(placed.select("id", "cluster", "block"), F.array(role(F.col("block"), F.lit(0), yes, yes)))
