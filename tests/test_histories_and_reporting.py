@@ -147,6 +147,16 @@ def test_the_report_sees_published_rows_only(spark):
     assert stored == {"patient_dose_history": 2, "patient_symptoms": 4, "course_completion": 2}
 
 
+def test_the_scorecard_reads_stored_dose_facts(spark):
+    t = _programme(
+        spark, [(d("2021-03-01"), SITE, "B1")], [(d("2021-03-01"), SITE, "P1")], symptoms=[("faint", 1)],
+        manufacturer=[("M", "FI", "1", "V1")], patients=[("P1", "p", d("1990-01-01"), "F")],
+    )
+    files = reporting.programme_report(spark, t, tempfile.mkdtemp(prefix="vaxtrail-report-")).inputFiles()
+    assert any("/derived/dose_facts/" in f for f in files)
+    assert not any("/vaccinepatients/" in f or "/vaccinations/" in f for f in files)
+
+
 def test_stored_results_give_what_the_analyses_give(spark, sf0001):
     """Stored histories and reports of the same rows lead to the same cohort and counts."""
     from vaxtrail.plans import coverage, safety

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vaxtrail.functions.dates import repair_date
 from vaxtrail.plans.coverage import course_completion, coverage_by_age, patient_dose_history
-from vaxtrail.plans.facts import DOSE_FACTS_CTE, REPAIRED_REPORTS_CTE, batched_doses, dose_facts_frame
+from vaxtrail.plans.facts import DOSE_FACTS_CTE, REPAIRED_REPORTS_CTE, STORED_DOSE_FACTS, batched_doses, dose_facts_frame
 from vaxtrail.plans.loading import load_run, published_tables
 from vaxtrail.plans.logistics import stock_by_station_type
 from vaxtrail.plans.safety import (
@@ -138,13 +138,17 @@ def product_scorecard(t: Tables) -> DataFrame:
     return found.select("vaccineid", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
 
 
-def load_and_store(spark: SparkSession, source, root: str) -> Tables:
+def load_and_store(spark: SparkSession, source, root: str, with_facts: bool = False) -> Tables:
     """Load the raw tables and store dose histories and symptom reports of what was published.
 
     The result serves the published tables and the two stored ones to every
-    analysis, and no raw table.
+    analysis, and no raw table.  ``with_facts`` stores the dose facts too, for
+    callers with several analyses that would each join doses to sessions.
     """
     clean = published_tables(spark, load_run(spark, source, root))
+    if with_facts:
+        facts = write_version(dose_facts_frame(clean, with_batch_flag=True), f"{root}/derived/{STORED_DOSE_FACTS}")
+        clean = clean.with_frame(STORED_DOSE_FACTS, facts)
     history = patient_dose_history(spark, clean, target=f"{root}/derived/{STORED_HISTORY}")
     symptoms = patient_symptoms(spark, clean, target=f"{root}/derived/{STORED_SYMPTOMS}")
     return clean.with_frame(STORED_HISTORY, history).with_frame(STORED_SYMPTOMS, symptoms)
@@ -180,12 +184,12 @@ def stored_result_analyses(spark: SparkSession, source, target: str | None = Non
 def programme_report(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Load the raw tables once, store the analyses of what was published, and give a scorecard per product.
 
-    After the load no raw table is read.  The dose histories, symptom reports,
+    After the load no raw table is read.  The dose facts, dose histories, symptom reports,
     course completion, stock, coverage and symptom frequency are stored as
     versioned tables below ``target``/derived.
     """
     root = target or scratch_path(spark, "vaccine_tables")
-    clean = load_and_store(spark, source, root)
+    clean = load_and_store(spark, source, root, with_facts=True)
     for analysis in (course_completion, stock_by_station_type, coverage_by_age, symptom_frequency):
         write_version(analysis(spark, clean), f"{root}/derived/{analysis.__name__}")
     return product_scorecard(clean)
