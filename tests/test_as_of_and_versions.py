@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaxtrail.cli import _parse_params
 from vaxtrail.functions.dates import SERIAL_SHAPE, YMD_SHAPE
+from vaxtrail.operators import graph
 from vaxtrail.operators.graph import edge_components
 from vaxtrail.plans import logistics
 from vaxtrail.sources.sinks import read_current, write_version
@@ -63,3 +64,22 @@ def test_half_written_batches_are_written_again(spark, tmp_path):
 def test_long_chains_settle(spark):
     edges = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert [tuple(r) for r in edge_components(edges).groupBy("component").count().collect()] == [(0, 300)]
+
+
+def test_components_of_few_links_take_few_jobs(spark):
+    """Links that fit in a task are joined there, however long their chains are."""
+    edges = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
+    spark.sparkContext.setJobGroup("few-links", "components of a chain")
+    edge_components(edges)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-links")) <= 6
+    spark.sparkContext.setJobGroup("others", "")
+
+
+def test_components_of_many_links(spark, monkeypatch):
+    """Links of more than one task give the same components, also for text."""
+    monkeypatch.setattr(graph, "TASK_LINKS", 40)
+    edges = spark.range(1, 400, 1, 5).where("id % 100 <> 0").select(
+        F.format_string("n%03d", F.col("id")).alias("a"), F.format_string("n%03d", F.col("id") - 1).alias("b")
+    )
+    found = edge_components(edges.union(edges.select("b", "a")))
+    assert sorted(map(tuple, found.collect())) == [(f"n{i:03d}", f"n{i // 100}00") for i in range(400)]

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from vaxtrail.llm.exchange import squeeze, unsqueeze
 from vaxtrail.llm.text import byte_texts, read_table, slices
 from vaxtrail.operators.graph import edge_components
+from vaxtrail.operators.graph import joined_labels as _joined
+from vaxtrail.operators.graph import ranked as _ranked
 from vaxtrail.session import checkpoint_root
 
 SHINGLE = 5
@@ -148,34 +150,12 @@ def _meetings(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[starts], owners[starts], np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
 
 
-def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest label of each number's component once ``a`` and ``b`` are linked too."""
-    while True:
-        one, other = labels[a], labels[b]
-        apart = one != other
-        if not apart.any():
-            return labels
-        a, b, low = a[apart], b[apart], np.minimum(one, other)[apart]
-        labels = labels.copy()
-        np.minimum.at(labels, one[apart], low)
-        np.minimum.at(labels, other[apart], low)
-        while (labels[labels] != labels).any():
-            labels = labels[labels]
-
-
 def _sketch(keys: np.ndarray) -> np.ndarray:
     """The smallest distinct keys of a document, filled up with the largest number there is."""
     least = np.unique(keys)[:SKETCH]
     return np.pad(least, (0, SKETCH - len(least)), constant_values=np.iinfo(np.uint64).max)
 
 
-def _ranked(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct ids in order, and every id's place among them."""
-    known = ids.unique()
-    known = known.take(pc.sort_indices(known))
-    return known, pc.index_in(ids, known).to_numpy(zero_copy_only=False).astype(np.int64)
-
-
 def _sizes(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Every row's ``id``, number of shingles and a digest of its set; rows without shingles have none."""
     kind = docs.schema[key].dataType.simpleString()

@@ -9,20 +9,83 @@ lost executor be recovered from the last round instead of from the start.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxtrail.session import checkpoint_root
 
+# Links that one task joins by itself, at most.
+TASK_LINKS = 1_000_000
+
+
+def ranked(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ids in order, and every id's place among them."""
+    known = ids.unique()
+    known = known.take(pc.sort_indices(known))
+    return known, pc.index_in(ids, known).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def joined_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest label of each number's component once ``a`` and ``b`` are linked too."""
+    while True:
+        one, other = labels[a], labels[b]
+        apart = one != other
+        if not apart.any():
+            return labels
+        a, b, low = a[apart], b[apart], np.minimum(one, other)[apart]
+        labels = labels.copy()
+        np.minimum.at(labels, one[apart], low)
+        np.minimum.at(labels, other[apart], low)
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+
+
+def _contracted(links: DataFrame, roots: bool = False) -> DataFrame:
+    """Links ``a, b`` that join the same nodes as the given ones, at most one for each node of a task.
+
+    Every node points at the smallest node that the task's links join it to;
+    with ``roots``, that one points at itself.  A task holds about
+    ``TASK_LINKS`` links at a time.
+    """
+    most = TASK_LINKS
+
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        known, place = ranked(pa.concat_arrays([c for name in ("a", "b") for c in table[name].chunks]))
+        labels = joined_labels(np.arange(len(known)), place[: len(table)], place[len(table) :])
+        nodes = np.arange(len(known)) if roots else np.flatnonzero(labels != np.arange(len(known)))
+        return pa.RecordBatch.from_arrays([known.take(pa.array(nodes)), known.take(pa.array(labels[nodes]))], ["a", "b"])
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows > most:
+                found = stars(held)
+                held, rows = [found], found.num_rows
+                if 2 * rows > most:
+                    yield found
+                    held, rows = [], 0
+        if rows:
+            yield stars(held)
+
+    return links.mapInArrow(contract, ", ".join(f"{c} {t}" for c, t in links.dtypes))
+
 
 def edge_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as edges ``a, b``.
 
     Output: node, component (the smallest node of the component) for every
-    node that has an edge to another.  Each round points the neighbours of a
+    node that has an edge to another.  Each task first joins the links that it
+    has.  If the remaining ones are no more than a task can hold, they are
+    joined at once, without a shuffle.  Otherwise each round points the neighbours of a
     node at the smallest node around it, first the larger ones, then the
     smaller ones, until every node points at its component's smallest node.
     Path lengths shrink by a factor each round, so long chains settle in
@@ -30,7 +93,10 @@ def edge_components(edges: DataFrame) -> DataFrame:
     the joins can be split where one node has very many neighbours.
     """
     checkpoint_root(edges.sparkSession)
-    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    links = _contracted(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")).checkpoint()
+    if links.count() <= TASK_LINKS:
+        return _contracted(links.coalesce(1), roots=True).toDF("node", "component").checkpoint()
+    links = links.distinct().checkpoint()
     before = None
     while True:
         both = links.union(links.select("b", "a"))
