@@ -69,3 +69,34 @@ def test_load_rejects_planted_violations(spark):
     run = loading.published_run(spark, target)
     reasons = {r["reasons"] for r in spark.read.parquet(os.path.join(run, "_quarantine")).collect()}
     assert "rule shelf_life" in reasons and "duplicate key" in reasons
+
+
+def test_doses_are_dealt_once_to_find_repeats_and_unknown_people(spark):
+    """With more people than can be sent to every task, the doses are still shuffled once."""
+    people = spark.range(100_000).select(F.col("id").cast("string").alias("ssno"))
+    sites = spark.range(5).select(F.col("id").cast("string").alias("name"))
+    doses = people.selectExpr("DATE '2021-02-01' AS vaccinationdate", "'1' AS location", "ssno AS patientssno")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        checked = loading.check_table("vaccinepatients", loading.own_reasons("vaccinepatients", doses), {"patients": people, "vaccinationstations": sites})
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the doses, one for the people and one for the sites.
+    assert plan.count("Exchange hashpartitioning") == 3, plan
+
+
+def test_doses_without_a_person_are_rejected_once(spark):
+    """The rows are made up: repeated doses with and without a person, and one of an unknown person."""
+    t = make_tables(
+        spark,
+        vaccinationstations=[("S", "Road", "1")],
+        patients=[("P1", "p", d("1990-01-01"), "F")],
+        vaccinepatients=[(d("2021-02-01"), "S", p) for p in ("P1", "P1", None, None, "P9")] + [(d("2021-02-02"), "S", None)],
+    )
+    rows = loading.own_reasons("vaccinepatients", t.vaccinepatients)
+    found = loading.check_table("vaccinepatients", rows, {n: t[n] for n in ("patients", "vaccinationstations")})
+    assert sorted((r["patientssno"] or "", *r["__reasons"]) for r in found.collect()) == [
+        ("", "missing value"), ("", "missing value"), ("P1",), ("P9", "orphan vaccinepatients.patientssno -> patients.ssno"),
+    ]

@@ -43,6 +43,9 @@ CLUSTER_BY_DATE = {
     "transportationlog": "arrivaldate",
     "diagnosis": "reportdate",
 }
+# Tables whose largest parent is too large to send to every task.  Their rows are dealt by
+# the reference to it, so that repeated rows and missing parents are found in one shuffle.
+DEAL_BY = {"vaccinepatients": "patientssno"}
 
 
 def _clustered(table: str, df: DataFrame) -> DataFrame:
@@ -96,6 +99,11 @@ def check_table(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> D
     """Distinct rows of ``own_reasons`` with all their ``__reasons`` (none when the row loads)."""
     spec = TABLES[table]
     cols = spec.column_names()
+    dealt = DEAL_BY.get(table)
+    if dealt:
+        # Rows without the reference are dealt by all their values instead; no parent is looked up for them.
+        spread = F.concat(F.lit("\0"), F.xxhash64(*cols).cast("string"))
+        rows = rows.withColumn("__dealt", F.coalesce(dealt, spread)).repartition("__dealt")
     # The own reasons follow from the other columns.  As part of the key they
     # need no sort, and the key counts below read the same shuffle.
     rows = rows.distinct()
@@ -112,7 +120,10 @@ def check_table(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> D
         parent = parents[ref.parent_table]
         flag = f"__ref{i}"
         keys = parent.select(F.col(ref.parent_column).alias(flag)).distinct().withColumn(f"{flag}_ok", F.lit(True))
-        rows = rows.join(keys, rows[ref.child_column] == keys[flag], "left").drop(flag)
+        if ref.child_column == dealt:
+            rows = rows.join(keys.hint("shuffle_hash"), rows["__dealt"] == keys[flag], "left").drop(flag)
+        else:
+            rows = rows.join(keys, rows[ref.child_column] == keys[flag], "left").drop(flag)
         orphan = F.col(ref.child_column).isNotNull() & F.col(f"{flag}_ok").isNull()
         reasons.append(_reason(orphan, f"orphan {ref.child} -> {ref.parent}"))
     related = F.filter(F.array(*reasons), lambda x: x.isNotNull()) if reasons else F.array().cast("array<string>")
